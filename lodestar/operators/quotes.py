@@ -51,10 +51,11 @@ def invalid_reason(is_open_day: str = "is_open_day") -> F.Column:
                   F.lit("bad_volume")))
 
 
-def with_validation(kept: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Kept versions with ``invalid_reason`` (null when valid)."""
-    status = F.broadcast(calendar_status(calendar))
-    return (kept.join(status, kept.trade_date == status.cal_date, "left")
+def with_validation(rows: DataFrame, calendar: DataFrame | None = None,
+                    status: DataFrame | None = None) -> DataFrame:
+    """Rows with ``invalid_reason`` (null when valid); ``status`` may be precomputed."""
+    status = F.broadcast(status if status is not None else calendar_status(calendar))
+    return (rows.join(status, rows.trade_date == status.cal_date, "left")
             .withColumn("invalid_reason", invalid_reason())
             .drop("cal_date", "is_open_day"))
 

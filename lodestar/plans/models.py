@@ -92,20 +92,19 @@ def gbt_return_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     return preds
 
 
-def latest_day_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Complete feature rows of the latest trade date among clean quotes."""
-    feats = research.build_daily_features(spark, base_dir)
-    latest = MarketData(spark, base_dir).clean_quotes.agg(F.max("trade_date").alias("trade_date"))
+def latest_day_features(feats: DataFrame) -> DataFrame:
+    """Complete feature rows of the latest trade date (feature rows are clean quotes)."""
+    latest = feats.agg(F.max("trade_date").alias("trade_date"))
     complete = F.lit(True)
     for f in ft.FEATURES:
         complete = complete & F.col(f).isNotNull()
     return feats.join(F.broadcast(latest), "trade_date").where(complete)
 
 
-def score_latest_day(spark: SparkSession, base_dir: str, model_path: str, out_dir: str) -> DataFrame:
+def score_latest_day(spark: SparkSession, feats: DataFrame, model_path: str, out_dir: str) -> DataFrame:
     """Rank the latest day's securities by the saved model's up probability."""
     model = PipelineModel.load(model_path)
-    scored = ml.score_direction(model, latest_day_features(spark, base_dir))
+    scored = ml.score_direction(model, latest_day_features(feats))
     w = Window.partitionBy("trade_date").orderBy(F.desc("prob_up"), F.asc("sec_code"))
     ranked = scored.select("sec_code", "trade_date", "prob_up",
                            F.row_number().over(w).cast("int").alias("rank"))
@@ -119,7 +118,7 @@ def score_latest_day(spark: SparkSession, base_dir: str, model_path: str, out_di
 def score_daily_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "score_daily_predictions")
     paths = train_direction_artifacts(spark, base_dir, f"{out}/direction_model")
-    return score_latest_day(spark, base_dir, paths["model"], out)
+    return score_latest_day(spark, research.build_daily_features(spark, base_dir), paths["model"], out)
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
