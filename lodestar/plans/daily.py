@@ -34,6 +34,55 @@ WHERE trade_date IN (SELECT cal_date FROM open_day)
   AND vol >= 0 AND amount >= 0
 """
 
+# First validation rule a kept quote breaks (columns of the quote, ``is_open_day`` of its date).
+INVALID_REASON_SQL = """
+CASE WHEN trade_date IS NULL THEN 'bad_date'
+     WHEN NOT coalesce(is_open_day, false) THEN 'closed_day'
+     WHEN NOT (coalesce(open > 0, false) AND coalesce(high > 0, false) AND coalesce(low > 0, false)
+               AND coalesce(close > 0, false) AND coalesce(pre_close > 0, false)) THEN 'bad_price'
+     WHEN low > least(open, close) OR high < greatest(open, close) THEN 'high_low'
+     WHEN NOT coalesce(vol >= 0 AND amount >= 0, false) THEN 'bad_volume' END"""
+
+_KEPT_WITH_REASON_SQL = f"""
+WITH parsed AS (
+  SELECT sec_code, {PARSE_DATE_SQL.format(c='trade_date')} AS trade_date,
+         open, high, low, close, pre_close, change, pct_chg, vol, amount, fetched_at
+  FROM daily_quotes),
+kept AS (
+  SELECT * FROM parsed
+  QUALIFY row_number() OVER (PARTITION BY sec_code, trade_date ORDER BY fetched_at DESC) = 1),
+cs AS (SELECT cal_date, max(is_open) = 1 AS is_open_day FROM trade_calendar GROUP BY cal_date)
+SELECT kept.*, cs.cal_date IS NOT NULL AND NOT cs.is_open_day AS closed,
+       {INVALID_REASON_SQL} AS invalid_reason
+FROM kept LEFT JOIN cs ON kept.trade_date = cs.cal_date
+"""
+
+QUOTE_QUARANTINE_SQL = f"""
+SELECT sec_code, trade_date, open, high, low, close, pre_close, change, pct_chg, vol, amount,
+       fetched_at, invalid_reason
+FROM ({_KEPT_WITH_REASON_SQL}) WHERE invalid_reason IS NOT NULL
+"""
+
+QUOTE_QUALITY_REPORT_SQL = f"""
+WITH parsed AS (
+  SELECT sec_code, {PARSE_DATE_SQL.format(c='trade_date')} AS trade_date,
+         open, high, low, close, pre_close, change, pct_chg, vol, amount, fetched_at
+  FROM daily_quotes),
+d AS (SELECT *, count(*) AS copies FROM parsed GROUP BY ALL),
+k AS (SELECT sec_code, trade_date, sum(copies) AS n_rows, count(*) AS n_distinct,
+             sum(CASE WHEN CAST(fetched_at AS DATE) > trade_date + 1 THEN copies ELSE 0 END) AS n_late
+      FROM d GROUP BY sec_code, trade_date),
+kv AS ({_KEPT_WITH_REASON_SQL})
+SELECT k.trade_date, CAST(sum(k.n_rows) AS BIGINT) AS n_rows, count(DISTINCT k.sec_code) AS n_keys,
+       CAST(sum(k.n_rows) - sum(k.n_distinct) AS BIGINT) AS n_repeats,
+       count(CASE WHEN k.n_distinct > 1 THEN 1 END) AS n_corrected,
+       CAST(sum(k.n_late) AS BIGINT) AS n_late,
+       count(CASE WHEN kv.invalid_reason IS NOT NULL THEN 1 END) AS n_invalid,
+       count(CASE WHEN kv.closed THEN 1 END) AS n_closed_day
+FROM k JOIN kv ON k.sec_code = kv.sec_code AND k.trade_date IS NOT DISTINCT FROM kv.trade_date
+GROUP BY k.trade_date
+"""
+
 ADJUSTED_WITH_VOLUME_SQL = f"""
 WITH cq AS ({CLEAN_QUOTES_SQL}),
 af AS (SELECT sec_code, {PARSE_DATE_SQL.format(c='trade_date')} AS trade_date, adj_factor
@@ -194,7 +243,7 @@ def ingest_daily_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantined_daily_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest versions that failed validation, with the reason."""
+    """Latest versions that failed validation, with the first rule they broke."""
     md = MarketData(spark, base_dir)
     return quotes.quarantined_quotes(md.table("daily_quotes"), md.calendar)
 

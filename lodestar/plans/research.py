@@ -190,6 +190,16 @@ SELECT d.cal_date AS trade_date, d.day_no, top.sec_code
 FROM top JOIN od p ON top.trade_date = p.cal_date JOIN od d ON d.day_no = p.day_no + 1
 """
 
+MOMENTUM_HOLDINGS_SQL = f"""
+WITH od AS ({NUMBERED_OPEN_DAYS_SQL}),
+f AS (SELECT sec_code, trade_date, ret_20d FROM ({PANEL_SQL}) WHERE ret_20d IS NOT NULL),
+top AS (SELECT *, row_number() OVER (PARTITION BY trade_date ORDER BY ret_20d DESC, sec_code) AS slot
+        FROM f QUALIFY slot <= 20)
+SELECT d.cal_date AS trade_date, CAST(d.day_no AS INTEGER) AS day_no, top.sec_code,
+       CAST(top.slot AS INTEGER) AS slot
+FROM top JOIN od p ON top.trade_date = p.cal_date JOIN od d ON d.day_no = p.day_no + 1
+"""
+
 BACKTEST_MOMENTUM_TOPK_SQL = f"""
 WITH od AS ({NUMBERED_OPEN_DAYS_SQL}), h AS ({_HOLDINGS_SQL}),
 r AS (SELECT sec_code, trade_date, close / pre_close - 1 AS r FROM ({CLEAN_QUOTES_SQL})),

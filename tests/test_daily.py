@@ -7,6 +7,8 @@ from tests.conftest import compare_with_sql
 
 CASES = [
     (daily.ingest_daily_quotes, daily.CLEAN_QUOTES_SQL, ["sec_code", "trade_date"]),
+    (daily.quarantined_daily_quotes, daily.QUOTE_QUARANTINE_SQL, ["sec_code", "trade_date"]),
+    (daily.quote_quality_report, daily.QUOTE_QUALITY_REPORT_SQL, ["trade_date"]),
     (daily.build_adjusted_bars, daily.ADJUSTED_BARS_SQL, ["sec_code", "trade_date"]),
     (daily.moving_averages, daily.MOVING_AVERAGES_SQL, ["sec_code", "trade_date"]),
     (daily.ma_cross_signals, daily.MA_CROSS_SIGNALS_SQL, ["sec_code", "trade_date"]),

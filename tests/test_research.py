@@ -18,6 +18,7 @@ CASES = [
     (rp.momentum_deciles, rp.MOMENTUM_DECILES_SQL, ["formation_date", "decile"]),
     (rp.naive_direction_metrics, rp.NAIVE_DIRECTION_METRICS_SQL, ["split"]),
     (rp.naive_forecast_metrics, rp.NAIVE_FORECAST_METRICS_SQL, ["year"]),
+    (rp.momentum_holdings, rp.MOMENTUM_HOLDINGS_SQL, ["trade_date", "sec_code"]),
     (rp.backtest_momentum_topk, rp.BACKTEST_MOMENTUM_TOPK_SQL, ["trade_date"]),
     (rp.performance_summary, rp.PERFORMANCE_SUMMARY_SQL, ["n_days"]),
     (rp.portfolio_turnover, rp.PORTFOLIO_TURNOVER_SQL, ["trade_date"]),
