@@ -9,7 +9,7 @@ older version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import parse_trade_date
@@ -29,12 +29,13 @@ def parse_quote_dates(raw: DataFrame) -> DataFrame:
 def latest_versions(parsed: DataFrame) -> DataFrame:
     """One row per (sec_code, trade_date): the version with the greatest fetched_at.
 
-    Rows tied on fetched_at are identical, so ``max_by`` is deterministic.  It
-    is a plain aggregate, so duplicates collapse map-side before the shuffle.
+    Rows tied on fetched_at are identical, so the pick is deterministic.  The
+    rank-1 filter lets Spark drop superseded versions within each partition
+    before the shuffle.
     """
-    return (parsed.groupBy("sec_code", "trade_date")
-            .agg(F.max_by(F.struct(*VALUE_COLUMNS), "fetched_at").alias("v"))
-            .select("sec_code", "trade_date", "v.*"))
+    w = Window.partitionBy("sec_code", "trade_date").orderBy(F.desc("fetched_at"))
+    return (parsed.withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).select(*QUOTE_COLUMNS))
 
 
 def invalid_reason(is_open_day: str = "is_open_day") -> F.Column:

@@ -30,16 +30,18 @@ def bad_prints(raw: DataFrame) -> DataFrame:
 
 
 def good_ticks(raw: DataFrame) -> DataFrame:
-    """One row per tick_id with a good print, stamped with its earliest delivery.
+    """One row per tick_id with a good print: its earliest delivery.
 
-    Grouping by ``tick_id`` spreads evenly (ids are unique per trade) and the
-    aggregate folds redeliveries map-side.
+    Partitioning by ``tick_id`` spreads evenly (ids are unique per trade).
+    The rank-1 filter lets Spark keep only each partition's earliest delivery
+    per id before the shuffle; deliveries tied on (tick_id, recv_time) are
+    copies, so the pick is deterministic.
     """
-    first = F.min_by(F.struct(*TRADE_COLUMNS), F.col("recv_time"))
+    w = Window.partitionBy("tick_id").orderBy("recv_time")
     return (raw.where(~is_bad_print())
-            .groupBy("tick_id")
-            .agg(first.alias("t"), F.min("recv_time").alias("recv_time"))
-            .select("tick_id", *[F.col(f"t.{c}").alias(c) for c in TRADE_COLUMNS], "recv_time"))
+            .withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1)
+            .select(*TICK_COLUMNS))
 
 
 def _order() -> F.Column:

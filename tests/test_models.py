@@ -99,3 +99,20 @@ def test_split_laws(spark, scale):
     keys2 = set(map(tuple, s2[s2.split == "train"][["sec_code", "trade_date"]].values))
     assert set(map(tuple, train1[["sec_code", "trade_date"]].values)) <= keys2
     assert s1[ft.FEATURES + ["label_up"]].notna().all().all()
+
+
+def test_date_ranges_are_consecutive_and_balanced(spark):
+    from lodestar.plans.models import date_ranges
+    # Made-up train rows: 40 dates with an uneven number of rows per date.
+    rows = []
+    start = dt.date(2023, 1, 2)
+    for d in range(40):
+        for s in range(1 + d % 3):
+            rows.append((f"S{s}", start + dt.timedelta(days=d)))
+    df = spark.createDataFrame(rows, "sec_code string, trade_date date")
+    out = date_ranges(df, 4).toPandas()
+    assert len(out) == len(rows)
+    spans = out.groupby("date_range").trade_date.agg(["min", "max", "count"]).sort_index()
+    assert list(spans.index) == [1, 2, 3, 4]
+    assert all(spans["max"].iloc[i] < spans["min"].iloc[i + 1] for i in range(3))
+    assert spans["count"].max() - spans["count"].min() <= 3
