@@ -2,9 +2,10 @@
 
 from lodestar.functions.columns import (
     day_of,
+    minute_start,
     parse_trade_date,
     simple_return,
     yyyymmdd_to_date,
 )
 
-__all__ = ["day_of", "parse_trade_date", "simple_return", "yyyymmdd_to_date"]
+__all__ = ["day_of", "minute_start", "parse_trade_date", "simple_return", "yyyymmdd_to_date"]

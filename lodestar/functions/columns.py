@@ -29,3 +29,10 @@ def day_of(ts: str | Column) -> Column:
     """Calendar date of a timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(c)
+
+
+def minute_start(ts: str | Column) -> Column:
+    """A ``timestamp_ntz`` truncated to the minute, without passing through a time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                F.lit(0))

@@ -217,7 +217,9 @@ def kdj(series: DataFrame, n: int = 9) -> DataFrame:
 def weekly_bars(series: DataFrame) -> DataFrame:
     """ISO-week bars of forward-adjusted prices with summed volume and amount."""
     order = F.col("trade_date")
-    return (series.withColumn("week_start", F.date_trunc("week", "trade_date").cast("date"))
+    # Monday of the ISO week, by date arithmetic (dayofweek: Sunday 1 .. Saturday 7).
+    monday = F.date_sub("trade_date", (F.dayofweek("trade_date") + 5) % 7)
+    return (series.withColumn("week_start", monday)
             .groupBy("sec_code", "week_start")
             .agg(F.min_by("qfq_open", order).alias("open"),
                  F.max("qfq_high").alias("high"), F.min("qfq_low").alias("low"),

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions import minute_start
+
 TICK_COLUMNS = ["tick_id", "sec_code", "trade_time", "price", "volume", "side", "recv_time"]
 TRADE_COLUMNS = ["sec_code", "trade_time", "price", "volume", "side"]
 
@@ -65,7 +67,7 @@ def daily_bars(good: DataFrame) -> DataFrame:
 
 def minute_bars(good: DataFrame) -> DataFrame:
     """One-minute OHLC bars; minutes without ticks give no row."""
-    return (good.groupBy("sec_code", F.date_trunc("minute", "trade_time").alias("bar_start"))
+    return (good.groupBy("sec_code", minute_start("trade_time").alias("bar_start"))
             .agg(*ohlc_aggregates(), F.sum("volume").alias("volume"),
                  F.count(F.lit(1)).alias("n_ticks")))
 
@@ -147,7 +149,7 @@ def with_previous_price(good: DataFrame) -> DataFrame:
     security-minute, tiny next to the ticks).
     """
     t = good.withColumns({"trade_date": F.to_date("trade_time"),
-                          "minute": F.date_trunc("minute", "trade_time")})
+                          "minute": minute_start("trade_time")})
     slice_w = Window.partitionBy("sec_code", "trade_date", "minute").orderBy("trade_time", "tick_id")
     t = t.withColumn("prev_in_slice", F.lag("price").over(slice_w))
     minute_last = (t.groupBy("sec_code", "trade_date", "minute")
@@ -249,7 +251,7 @@ def top_traded(good: DataFrame, k: int = 20) -> DataFrame:
 
 def active_securities_per_minute(good: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct securities trading in each minute."""
-    return (good.groupBy(F.date_trunc("minute", "trade_time").alias("minute"))
+    return (good.groupBy(minute_start("trade_time").alias("minute"))
             .agg(F.count(F.lit(1)).alias("n_ticks"),
                  F.approx_count_distinct("sec_code", rsd).alias("est"))
             .select("minute", "n_ticks", F.least("est", "n_ticks").alias("est_securities")))

@@ -74,3 +74,19 @@ def test_active_securities_per_minute(spark, scale):
         assert row.n_ticks == e.n and row.est_securities <= row.n_ticks
         within += abs(row.est_securities - e.d) <= 0.02 * e.d
     assert within >= 0.95 * len(out)
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kathmandu"])
+def test_results_do_not_depend_on_session_time_zone(spark, zone):
+    from lodestar.plans import daily
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        compare_with_sql(spark, tp.minute_bars, tp.MINUTE_BARS_SQL, ["sec_code", "bar_start"], "sf0.01")
+        compare_with_sql(spark, tp.late_tick_report, tp.LATE_TICK_REPORT_SQL, ["trade_date"], "sf0.01")
+        compare_with_sql(spark, tp.volume_spike_windows, tp.VOLUME_SPIKES_SQL,
+                         ["sec_code", "window_start"], "sf0.01")
+        compare_with_sql(spark, daily.weekly_bars, daily.WEEKLY_BARS_SQL, ["sec_code", "week_start"],
+                         "sf0.01", rel=1e-7)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
