@@ -14,6 +14,7 @@ from lodestar.operators import portfolio as pf
 from lodestar.operators.calendar import open_days
 from lodestar.plans.daily import CLEAN_QUOTES_SQL, PARSE_DATE_SQL, SERIES_SQL
 from lodestar.plans.market import MarketData
+from lodestar.session import run_folder
 from lodestar.plans.universe import NUMBERED_OPEN_DAYS_SQL, OPEN_DAYS_SQL
 
 # --- reference statements ---------------------------------------------------------
@@ -330,14 +331,24 @@ def momentum_holdings(spark: SparkSession, base_dir: str, k: int = 20) -> DataFr
     return pf.top_k_holdings(feats, md.calendar, "ret_20d", k)
 
 
-def backtest_momentum_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_momentum_backtest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the daily holdings side table and the daily return series; return the series."""
     md = MarketData(spark, base_dir)
-    return pf.equal_weight_backtest(momentum_holdings(spark, base_dir), md.clean_quotes,
-                                    md.calendar)
+    momentum_holdings(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/holdings")
+    holdings = spark.read.parquet(f"{out_dir}/holdings")
+    pf.equal_weight_backtest(holdings, md.clean_quotes, md.calendar) \
+        .write.mode("overwrite").parquet(f"{out_dir}/daily")
+    return spark.read.parquet(f"{out_dir}/daily")
+
+
+def backtest_momentum_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_momentum_backtest(spark, base_dir, run_folder(spark, "backtest_momentum_topk"))
 
 
 def performance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pf.performance_summary(backtest_momentum_topk(spark, base_dir))
+    md = MarketData(spark, base_dir)
+    daily = pf.equal_weight_backtest(momentum_holdings(spark, base_dir), md.clean_quotes, md.calendar)
+    return pf.performance_summary(daily)
 
 
 def portfolio_turnover(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from lodestar.functions import simple_return
 from lodestar.operators import ticks as tk
 from lodestar.plans.daily import CLEAN_QUOTES_SQL
 from lodestar.plans.market import MarketData
+from lodestar.session import run_folder
 
 # --- reference statements ---------------------------------------------------------
 
@@ -153,12 +154,33 @@ def good_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return _good(spark, base_dir)
 
 
+def write_daily_bar_table(bars: DataFrame, path: str) -> DataFrame:
+    """Daily bars keyed by (sec_code, trade_date), partitioned by trade month."""
+    (bars.withColumn("month", F.date_format("trade_date", "yyyy-MM"))
+     .repartition("month").sortWithinPartitions("sec_code", "trade_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
+    return bars.sparkSession.read.parquet(path).drop("month")
+
+
+def write_minute_bar_table(bars: DataFrame, path: str) -> DataFrame:
+    """Minute bars partitioned by trade date (a rerun replaces only the days it wrote)."""
+    (bars.withColumn("trade_date", F.to_date("bar_start"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("trade_date").parquet(path))
+    return bars.sparkSession.read.parquet(path).drop("trade_date")
+
+
 def tick_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tk.daily_bars(_good(spark, base_dir))
+    """Daily bars from good ticks, written as a table and read back."""
+    out = run_folder(spark, "tick_daily_bars")
+    return write_daily_bar_table(tk.daily_bars(_good(spark, base_dir)), f"{out}/daily_bars")
 
 
 def minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tk.minute_bars(_good(spark, base_dir))
+    """Minute bars from good ticks, written as a table partitioned by trade date and read back."""
+    out = run_folder(spark, "minute_bars")
+    return write_minute_bar_table(tk.minute_bars(_good(spark, base_dir)), f"{out}/minute_bars")
 
 
 def order_flow_imbalance(spark: SparkSession, base_dir: str) -> DataFrame:
