@@ -1,7 +1,9 @@
 """The daily end-to-end run.
 
 1. apply the quote downloads not yet applied to the curated quote store;
-2. rebuild forward/backward adjusted bars from the curated quotes and factors;
+2. bring the adjusted-bar table up to date: securities whose latest factor
+   (or any stored row) changed get their history rewritten, the others gain
+   their new days;
 3. rebuild the daily feature table;
 4. load the current direction model, training and saving one if none exists;
 5. score the latest day and write its ranked predictions (a rerun replaces
@@ -15,8 +17,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.operators import adjust
 from lodestar.operators import features as ft
+from lodestar.plans.adjusted_table import refresh_adjusted_table
 from lodestar.plans.ingest import QuoteStore, publish_curated, upsert_quotes_incrementally
 from lodestar.plans.market import MarketData
 from lodestar.plans.models import read_json, score_latest_day, train_direction_artifacts
@@ -36,8 +38,7 @@ def run_daily_refresh(spark: SparkSession, base_dir: str, root: str) -> DataFram
     store = QuoteStore(f"{root}/quotes")
     upsert_quotes_incrementally(spark, base_dir, store)
     clean = publish_curated(spark, store, md.calendar)
-    adjust.adjusted_bars(clean, md.table("adj_factors")).write.mode("overwrite") \
-        .parquet(f"{root}/adjusted_bars")
+    refresh_adjusted_table(spark, clean, md.table("adj_factors"), f"{root}/adjusted_bars")
     ft.features(ft.daily_panel(clean, md.table("daily_metrics"), with_labels=False)) \
         .write.mode("overwrite").parquet(f"{root}/features")
     model_dir = f"{root}/direction_model"
