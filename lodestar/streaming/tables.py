@@ -56,3 +56,19 @@ def refresh_keys(spark: SparkSession, target: str, staging: str, affected: DataF
 def read_current(spark: SparkSession, path: str, key_col: str, columns: list[str]) -> DataFrame:
     """Rows of a refreshed table without marker rows."""
     return spark.read.parquet(path).where(F.col(key_col).isNotNull()).select(*columns)
+
+
+def compact_partitions(spark: SparkSession, path: str, dates: list, staging: str,
+                       files_per_partition: int = 1, sort_cols: tuple[str, ...] = ()) -> None:
+    """Rewrite the given trade-date partitions of ``path`` into fewer, sorted files.
+
+    Micro-batch appends leave many small files per day; compacting closed days
+    keeps scans cheap.  Rows are unchanged; the rewrite goes through a staging
+    copy because a job may not overwrite the partitions it reads.
+    """
+    part = spark.read.parquet(path).where(F.col("trade_date").isin(dates))
+    out = part.repartition(files_per_partition * max(1, len(dates)), "trade_date")
+    if sort_cols:
+        out = out.sortWithinPartitions("trade_date", *sort_cols)
+    out.write.mode("overwrite").parquet(staging)
+    overwrite_partitions(spark.read.parquet(staging), path)

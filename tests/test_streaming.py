@@ -86,3 +86,16 @@ def test_registered_stream_job_runs_on_table_folder(spark):
     out = st.ingest_ticks_stream(spark, data_dir("sf0.001"))
     raw = read_table(spark, data_dir("sf0.001"), "ticks")
     assert out.count() == tk.good_ticks(raw).count()
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, deliveries):
+    import glob
+
+    from lodestar.streaming.tables import compact_partitions
+    store = _stream_in_two_runs(spark, deliveries, ())
+    before = _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS)
+    dates = [r[0] for r in spark.read.parquet(store.ticks).select("trade_date").distinct().collect()]
+    n_before = len(glob.glob(f"{store.ticks}/trade_date=*/*.parquet"))
+    compact_partitions(spark, store.ticks, dates, store.staging("compact"), sort_cols=("sec_code", "trade_time"))
+    assert _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS) == before
+    assert len(glob.glob(f"{store.ticks}/trade_date=*/*.parquet")) <= min(n_before, len(dates))
