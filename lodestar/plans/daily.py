@@ -195,6 +195,43 @@ WINDOW w20 AS (PARTITION BY sec_code ORDER BY trade_date ROWS 19 PRECEDING),
        w60 AS (PARTITION BY sec_code ORDER BY trade_date ROWS 59 PRECEDING)
 """
 
+MACD_SQL = f"""
+WITH RECURSIVE s AS (
+  SELECT sec_code, trade_date, qfq_close,
+         row_number() OVER (PARTITION BY sec_code ORDER BY trade_date) AS rn
+  FROM ({SERIES_SQL})),
+r AS (
+  SELECT sec_code, rn, trade_date, qfq_close AS e12, qfq_close AS e26, CAST(0 AS DOUBLE) AS dea
+  FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.sec_code, s.rn, s.trade_date,
+         (2.0 / 13) * s.qfq_close + (1 - 2.0 / 13) * r.e12,
+         (2.0 / 27) * s.qfq_close + (1 - 2.0 / 27) * r.e26,
+         0.2 * (((2.0 / 13) * s.qfq_close + (1 - 2.0 / 13) * r.e12)
+                - ((2.0 / 27) * s.qfq_close + (1 - 2.0 / 27) * r.e26)) + 0.8 * r.dea
+  FROM r JOIN s ON s.sec_code = r.sec_code AND s.rn = r.rn + 1)
+SELECT sec_code, trade_date, e12 - e26 AS dif, dea, 2 * ((e12 - e26) - dea) AS hist FROM r
+"""
+
+KDJ_INDICATOR_SQL = f"""
+WITH RECURSIVE w AS (
+  SELECT sec_code, trade_date, qfq_close,
+         max(qfq_high) OVER v AS h, min(qfq_low) OVER v AS l,
+         row_number() OVER (PARTITION BY sec_code ORDER BY trade_date) AS rn
+  FROM ({SERIES_SQL})
+  WINDOW v AS (PARTITION BY sec_code ORDER BY trade_date ROWS 8 PRECEDING)),
+s AS (SELECT *, CASE WHEN h = l THEN 50.0 ELSE 100 * (qfq_close - l) / (h - l) END AS rsv FROM w),
+r AS (
+  SELECT sec_code, rn, trade_date, 2.0 / 3 * 50 + 1.0 / 3 * rsv AS k,
+         2.0 / 3 * 50 + 1.0 / 3 * (2.0 / 3 * 50 + 1.0 / 3 * rsv) AS d
+  FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.sec_code, s.rn, s.trade_date, 2.0 / 3 * r.k + 1.0 / 3 * s.rsv,
+         2.0 / 3 * r.d + 1.0 / 3 * (2.0 / 3 * r.k + 1.0 / 3 * s.rsv)
+  FROM r JOIN s ON s.sec_code = r.sec_code AND s.rn = r.rn + 1)
+SELECT sec_code, trade_date, k, d, 3 * k - 2 * d AS j FROM r
+"""
+
 MAX_DRAWDOWN_SQL = f"""
 WITH s AS (SELECT sec_code, trade_date, qfq_close,
                   max(qfq_close) OVER (PARTITION BY sec_code ORDER BY trade_date

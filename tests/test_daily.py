@@ -13,6 +13,8 @@ CASES = [
     (daily.moving_averages, daily.MOVING_AVERAGES_SQL, ["sec_code", "trade_date"]),
     (daily.ma_cross_signals, daily.MA_CROSS_SIGNALS_SQL, ["sec_code", "trade_date"]),
     (daily.rsi_14, daily.RSI_14_SQL, ["sec_code", "trade_date"]),
+    (daily.macd, daily.MACD_SQL, ["sec_code", "trade_date"]),
+    (daily.kdj_indicator, daily.KDJ_INDICATOR_SQL, ["sec_code", "trade_date"]),
     (daily.bollinger_bands, daily.BOLLINGER_BANDS_SQL, ["sec_code", "trade_date"]),
     (daily.average_true_range, daily.AVERAGE_TRUE_RANGE_SQL, ["sec_code", "trade_date"]),
     (daily.on_balance_volume, daily.ON_BALANCE_VOLUME_SQL, ["sec_code", "trade_date"]),
