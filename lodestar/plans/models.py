@@ -180,8 +180,12 @@ def walk_forward_retrain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def backtest_model_topk(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """Hold the ``k`` best-scored securities of the previous day from the walk-forward model."""
-    md = MarketData(spark, base_dir)
-    preds = walk_forward_retrain(spark, base_dir)
+    return model_backtest(MarketData(spark, base_dir), walk_forward_retrain(spark, base_dir), k)
+
+
+def model_backtest(md: MarketData, preds: DataFrame, k: int = 20) -> DataFrame:
+    """Equal-weight daily backtest of the top ``k`` predictions of the previous open day,
+    from the first day that has holdings."""
     holdings = pf.top_k_holdings(preds, md.calendar, "prob_up", k)
     first = holdings.agg(F.min("trade_date").alias("first_day"))
     bt = pf.equal_weight_backtest(holdings, md.clean_quotes, md.calendar)

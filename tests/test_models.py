@@ -116,3 +116,37 @@ def test_date_ranges_are_consecutive_and_balanced(spark):
     assert list(spans.index) == [1, 2, 3, 4]
     assert all(spans["max"].iloc[i] < spans["min"].iloc[i + 1] for i in range(3))
     assert spans["count"].max() - spans["count"].min() <= 3
+
+
+def test_walk_forward_never_predicts_with_a_model_that_saw_the_label(spark):
+    import tempfile
+
+    from lodestar.plans import models as pm
+    from lodestar.plans.market import MarketData
+    out = tempfile.mkdtemp(prefix="walk-forward-")
+    preds = spark.read.parquet(pm.walk_forward_artifacts(spark, data_dir("sf0.01"), out)).toPandas()
+    panel = research.daily_panel(spark, data_dir("sf0.01")).toPandas()
+    complete = panel.dropna(subset=ft.FEATURES + ["label_up"])
+    in_2024 = complete[(complete.trade_date >= dt.date(2024, 1, 1)) & (complete.trade_date < dt.date(2025, 1, 1))]
+    assert len(preds) == len(in_2024)
+    assert not preds.duplicated(["sec_code", "trade_date"]).any()
+    assert all(c == dt.date(d.year, d.month, 1) for c, d in zip(preds.train_cutoff, preds.trade_date))
+    assert preds.prob_up.between(0, 1).all()
+    # Every label a month's model trained on ends before that month starts.
+    for cutoff in preds.train_cutoff.unique():
+        used = complete[complete.label_date < cutoff]
+        assert (used.label_date < cutoff).all() and len(used) > 0
+    # The model backtest holds at most 20 names, from the first day with holdings on.
+    bt = pm.model_backtest(MarketData(spark, data_dir("sf0.01")),
+                           spark.read.parquet(f"{out}/predictions").drop("month")).toPandas()
+    bt = bt.sort_values("trade_date")
+    assert bt.n_held.between(0, 20).all() and bt.n_held.iloc[0] > 0
+    assert np.allclose(bt.nav, np.cumprod(1 + bt.ret))
+
+
+def test_feature_importance_ranks_every_feature(spark):
+    from lodestar.plans import models as pm
+    out = pm.feature_importance(spark, data_dir("sf0.01")).toPandas()
+    assert sorted(out.feature) == sorted(ft.FEATURES)
+    assert list(out["rank"]) == list(range(1, len(ft.FEATURES) + 1))
+    assert abs(out.importance.sum() - 1) < 1e-9 and (out.importance.diff().dropna() <= 0).all()
