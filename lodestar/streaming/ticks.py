@@ -92,19 +92,25 @@ def _store_good_ticks(spark: SparkSession, good: DataFrame, dates: list, store:
     new = cmp.where(F.col("stored_recv").isNull())
     corrected = cmp.where(F.col("recv_time") < F.col("stored_recv"))
     fix_dates = [r[0] for r in corrected.select("trade_date").distinct().collect()]
-    if fix_dates:
-        replaced = corrected.select("tick_id")
-        rebuilt = (existing.where(F.col("trade_date").isin(fix_dates))
-                   .join(replaced, "tick_id", "left_anti")
-                   .unionByName(corrected.select(*TICK_COLUMNS, "trade_date"))
-                   .unionByName(new.where(F.col("trade_date").isin(fix_dates))
-                                .select(*TICK_COLUMNS, "trade_date")))
-        rebuilt.write.mode("overwrite").parquet(store.staging("ticks"))
-        overwrite_partitions(spark.read.parquet(store.staging("ticks")), store.ticks)
-    (new.where(~F.col("trade_date").isin(fix_dates)) if fix_dates else new) \
-        .select(*TICK_COLUMNS, "trade_date").write.mode("append") \
-        .partitionBy("trade_date").parquet(store.ticks)
+    if not fix_dates:
+        new.select(*TICK_COLUMNS, "trade_date").write.mode("append") \
+            .partitionBy("trade_date").parquet(store.ticks)
+        cmp.unpersist()
+        return
+    # Everything derived from the stored partitions is staged before any of them is replaced.
+    (new.where(~F.col("trade_date").isin(fix_dates)).select(*TICK_COLUMNS, "trade_date")
+     .write.mode("overwrite").parquet(store.staging("ticks_new")))
+    replaced = corrected.select("tick_id")
+    rebuilt = (existing.where(F.col("trade_date").isin(fix_dates))
+               .join(replaced, "tick_id", "left_anti")
+               .unionByName(corrected.select(*TICK_COLUMNS, "trade_date"))
+               .unionByName(new.where(F.col("trade_date").isin(fix_dates))
+                            .select(*TICK_COLUMNS, "trade_date")))
+    rebuilt.write.mode("overwrite").parquet(store.staging("ticks"))
     cmp.unpersist()
+    overwrite_partitions(spark.read.parquet(store.staging("ticks")), store.ticks)
+    spark.read.parquet(store.staging("ticks_new")).write.mode("append") \
+        .partitionBy("trade_date").parquet(store.ticks)
 
 
 def apply_tick_batch(batch: DataFrame, batch_id: int, store: TickStore,
