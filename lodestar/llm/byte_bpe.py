@@ -67,14 +67,15 @@ class RankQueue:
 class ByteBpe:
     """Encoder and decoder for one set of ranks.
 
-    ``memory`` bounds how many words keep their ids for later batches; the
-    memory is emptied when full, which changes the speed only.
+    ``memory`` bounds how many words keep their ids for later texts; the memory
+    is emptied when full.  Texts are encoded in groups of about ``group_chars``
+    characters.  Both change the speed and the memory used only.
     """
 
     GAP = 1 << 20  # stands between pre-tokens, pairs with nothing
 
-    def __init__(self, ranks: dict[bytes, int], memory: int = 400_000):
-        self.ranks, self.memory = ranks, memory
+    def __init__(self, ranks: dict[bytes, int], memory: int = 200_000, group_chars: int = 2_000_000):
+        self.ranks, self.memory, self.group_chars = ranks, memory, group_chars
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT).findall
         self.words: dict[str, bytes] = {}    # ids of a word and the space before it
@@ -87,7 +88,17 @@ class ByteBpe:
         self.reopening = set(parts[np.tile(self.pair_ranks, 2) < parts].tolist())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers.
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        ids, start, size = [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text)
+            if size >= self.group_chars or i == len(texts) - 1:
+                ids += self._encode(texts[start:i + 1])
+                start, size = i + 1, 0
+        return ids
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        """Encode one group of texts.
 
         No match of the split pattern goes on from another character to a space,
         so a text may be cut before each single space and its words looked up.
