@@ -61,20 +61,25 @@ def daily_panel(clean: DataFrame, metrics: DataFrame, with_labels: bool = True)
     }
     out = [F.col("sec_code"), F.col("trade_date")] + [c.alias(n) for n, c in cols.items()]
     if with_labels:
-        fwd = _compound(1, HORIZON)
-        by_sec = Window.partitionBy("sec_code").orderBy("trade_date")
-        out += [fwd.alias("fwd_ret_5d"),
-                F.when(fwd > 0, 1).when(fwd <= 0, 0).alias("label_up"),
-                F.lead("trade_date", HORIZON).over(by_sec).alias("label_date")]
+        out += _labels()
     return base.select(*out)
 
 
+def _labels() -> list[F.Column]:
+    fwd = _compound(1, HORIZON)
+    by_sec = Window.partitionBy("sec_code").orderBy("trade_date")
+    return [fwd.alias("fwd_ret_5d"),
+            F.when(fwd > 0, 1).when(fwd <= 0, 0).alias("label_up"),
+            F.lead("trade_date", HORIZON).over(by_sec).alias("label_date")]
+
+
 def features(panel: DataFrame) -> DataFrame:
     return panel.select("sec_code", "trade_date", *FEATURES)
 
 
-def labels(panel: DataFrame) -> DataFrame:
-    return panel.select("sec_code", "trade_date", *LABEL_COLUMNS)
+def labels(clean: DataFrame) -> DataFrame:
+    """Forward labels, which need nothing but the clean quotes."""
+    return clean.select("sec_code", "trade_date", simple_return().alias("r")).select("sec_code", "trade_date", *_labels())
 
 
 def split_rows(panel: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:

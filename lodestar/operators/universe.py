@@ -64,19 +64,13 @@ def suspension_runs(clean: DataFrame, calendar: DataFrame) -> DataFrame:
 def filled_panel(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every open day between a security's first and last clean quote, gaps carried forward."""
     numbered = quote_day_numbers(clean.select("sec_code", "trade_date", "close", "vol"), calendar)
-    spans = numbered.groupBy("sec_code").agg(F.min("day_no").alias("lo"),
-                                             F.max("day_no").alias("hi"))
-    grid = spans.select("sec_code", F.explode(F.sequence("lo", "hi")).alias("day_no"))
-    joined = grid.join(numbered.drop("trade_date"), ["sec_code", "day_no"], "left")
-    w = Window.partitionBy("sec_code").orderBy("day_no").rowsBetween(Window.unboundedPreceding, 0)
-    quoted = F.col("close").isNotNull()
-    filled = joined.select(
-        "sec_code", "day_no",
-        F.last("close", ignorenulls=True).over(w).alias("close"),
-        F.when(quoted, F.col("vol")).otherwise(0.0).alias("vol"),
-        (~quoted).alias("is_filled"),
-        (F.col("day_no") - F.last(F.when(quoted, F.col("day_no")), ignorenulls=True).over(w))
-        .cast("int").alias("days_since_quote"))
+    next_day = F.lead("day_no").over(Window.partitionBy("sec_code").orderBy("day_no"))
+    gap = F.coalesce(next_day - F.col("day_no") - 1, F.lit(0)).cast("int")
+    filled = (numbered.withColumn("gap", gap)
+              .withColumn("days_since_quote", F.explode(F.sequence(F.lit(0), F.col("gap"))))
+              .select("sec_code", (F.col("day_no") + F.col("days_since_quote")).cast("int").alias("day_no"), "close",
+                      F.when(F.col("days_since_quote") == 0, F.col("vol")).otherwise(0.0).alias("vol"),
+                      (F.col("days_since_quote") > 0).alias("is_filled"), "days_since_quote"))
     days = F.broadcast(numbered_open_days(calendar))
     return (filled.join(days, "day_no")
             .select("sec_code", F.col("cal_date").alias("trade_date"), "close", "vol",
@@ -176,31 +170,36 @@ def ipo_first_days(securities: DataFrame, clean: DataFrame, calendar: DataFrame)
                     F.when(F.col("n") == 5, F.col("growth") - 1).alias("ret_5")))
 
 
-def limit_hits(clean: DataFrame, master: DataFrame) -> DataFrame:
-    """Clean quotes that closed at the daily up or down price limit."""
+def with_limit_hits(clean: DataFrame, master: DataFrame) -> DataFrame:
+    """Clean quotes with ``direction``, the daily price limit that the close reached, and that limit's price.
+
+    Both are null on other days, on the listing day and for securities without a master row.
+    """
     rate = (F.when(F.col("is_st"), F.lit(0.05))
             .when(F.col("sec_code").endswith(".BJ"), F.lit(0.30))
             .when(F.col("sec_code").startswith("3"), F.lit(0.20))
             .otherwise(F.lit(0.10))).cast("decimal(4,2)")
     pre = F.col("pre_close").cast("decimal(18,2)")
-    up = F.round(pre * (F.lit(1).cast("decimal(4,2)") + rate), 2)
-    down = F.round(pre * (F.lit(1).cast("decimal(4,2)") - rate), 2)
+    one = F.lit(1).cast("decimal(4,2)")
+    up, down = F.round(pre * (one + rate), 2), F.round(pre * (one - rate), 2)
     close2 = F.col("close").cast("decimal(18,2)")
-    q = (clean.join(master.select("sec_code", "list_date", "is_st"), "sec_code")
-         .where(F.col("trade_date") != F.col("list_date"))
-         .withColumns({"up_price": up, "down_price": down, "close2": close2}))
-    direction = (F.when(F.col("close2") >= F.col("up_price"), F.lit("up"))
-                 .when(F.col("close2") <= F.col("down_price"), F.lit("down")))
-    return (q.withColumn("direction", direction).where(F.col("direction").isNotNull())
-            .select("sec_code", "trade_date", "direction", "close",
-                    F.when(F.col("direction") == "up", F.col("up_price"))
-                    .otherwise(F.col("down_price")).cast("double").alias("limit_price")))
-
-
-def market_breadth(clean: DataFrame, limits: DataFrame) -> DataFrame:
+    limited = F.col("trade_date") != F.col("list_date")
+    direction = F.when(limited & (close2 >= up), F.lit("up")).when(limited & (close2 <= down), F.lit("down"))
+    return (clean.join(master.select("sec_code", "list_date", "is_st"), "sec_code", "left")
+            .withColumn("direction", direction)
+            .withColumn("limit_price", F.when(F.col("direction") == "up", up)
+                        .when(F.col("direction") == "down", down).cast("double")))
+
+
+def limit_hits(clean: DataFrame, master: DataFrame) -> DataFrame:
+    """Clean quotes that closed at the daily up or down price limit."""
+    return (with_limit_hits(clean, master).where(F.col("direction").isNotNull())
+            .select("sec_code", "trade_date", "direction", "close", "limit_price"))
+
+
+def market_breadth(clean: DataFrame, master: DataFrame) -> DataFrame:
     """Daily advancing, declining, unchanged and limit-hitting counts."""
-    flagged = clean.join(limits.select("sec_code", "trade_date", "direction"),
-                         ["sec_code", "trade_date"], "left")
+    flagged = with_limit_hits(clean, master)
     return (flagged.groupBy("trade_date")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(F.when(F.col("close") > F.col("pre_close"), 1)).alias("n_up"),

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import adjust
+from lodestar.plans.market import MarketData
+from lodestar.session import run_folder
 from lodestar.streaming.tables import read_optional
 
 VALUE_COLUMNS = [c for c in adjust.ADJUSTED_COLUMNS if c not in ("sec_code", "trade_date")]
@@ -53,6 +55,12 @@ def refresh_adjusted_table(spark: SparkSession, clean: DataFrame, factors: DataF
      .write.mode("overwrite").parquet(staging))
     appended = spark.read.parquet(staging)
     n_appended = appended.count()
+    filled = {r[0] for r in bars.where(F.col("sec_bucket").isin(buckets)).select("sec_bucket").distinct().collect()} \
+        if buckets else set()
+    if filled != set(buckets):
+        # A bucket has lost all its securities: only a full overwrite removes its rows.
+        bars.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sec_bucket").parquet(path)
+        return {"rewritten_buckets": n_buckets, "appended_rows": n_appended}
     if buckets:
         # Recomputed from the sources, never from the table being overwritten.
         (bars.where(F.col("sec_bucket").isin(buckets)).write.mode("overwrite")
@@ -62,5 +70,13 @@ def refresh_adjusted_table(spark: SparkSession, clean: DataFrame, factors: DataF
     return {"rewritten_buckets": len(buckets), "appended_rows": n_appended}
 
 
+def build_adjusted_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the adjusted daily table from clean quotes and factors and read it back."""
+    md = MarketData(spark, base_dir)
+    path = run_folder(spark, "build_adjusted_bars") + "/adjusted_bars"
+    refresh_adjusted_table(spark, md.clean_quotes, md.table("adj_factors"), path)
+    return read_adjusted_table(spark, path)
+
+
 def read_adjusted_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*adjust.ADJUSTED_COLUMNS)

@@ -71,7 +71,8 @@ def publish_curated(spark: SparkSession, store: QuoteStore, calendar: DataFrame)
     current = current_versions(spark, store, calendar).persist()
     (current.where(F.col("invalid_reason").isNull()).select(*quotes.QUOTE_COLUMNS)
      .withColumn("month", F.date_format("trade_date", "yyyy-MM"))
-     .write.mode("overwrite").partitionBy("month").parquet(store.curated))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")  # a month without valid rows goes too
+     .partitionBy("month").parquet(store.curated))
     (current.where(F.col("invalid_reason").isNotNull())
      .write.mode("overwrite").parquet(store.quarantine))
     current.unpersist()
@@ -91,7 +92,7 @@ def batch_rows(raw: DataFrame, label: str) -> DataFrame:
 
 
 def upsert_quotes_incrementally(spark: SparkSession, base_dir: str, store: QuoteStore,
-                                max_batches: int | None = None, parallelism: int = 8) -> int:
+                                parallelism: int = 8) -> int:
     """Apply the fetch-date batches not yet committed, in date order; returns how many ran.
 
     Batches write disjoint folders and the merge does not depend on their
@@ -102,8 +103,6 @@ def upsert_quotes_incrementally(spark: SparkSession, base_dir: str, store: Quote
     labels = sorted(r[0] for r in fetch_batches(raw).select("batch").distinct().collect())
     done = set(applied_batches(spark, store))
     pending = [label for label in labels if label not in done]
-    if max_batches is not None:
-        pending = pending[:max_batches]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(lambda label: apply_quote_batch(batch_rows(raw, label), store, label), pending))
     return len(pending)
@@ -125,6 +124,11 @@ def ingest_daily_quotes_table(spark: SparkSession, base_dir: str, store_root: st
     return publish_curated(spark, store, md.calendar)
 
 
+def ingest_daily_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the whole download into a curated table and a quarantine table; returns the curated rows."""
+    return ingest_daily_quotes_table(spark, base_dir, run_folder(spark, "ingest_daily_quotes"))
+
+
 # --- security master ------------------------------------------------------------------
 
 def upsert_master(spark: SparkSession, securities: DataFrame, master_path: str) -> DataFrame:
@@ -147,6 +151,11 @@ def ingest_security_master_table(spark: SparkSession, base_dir: str, master_path
     return upsert_master(spark, MarketData(spark, base_dir).table("securities"), master_path)
 
 
+def ingest_security_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the download into a master table and return it."""
+    return ingest_security_master_table(spark, base_dir, run_folder(spark, "ingest_security_master") + "/master")
+
+
 # --- financial reports ----------------------------------------------------------------
 
 def ingest_financials_tables(spark: SparkSession, base_dir: str, root: str) -> DataFrame:

@@ -109,7 +109,7 @@ def score_latest_day(spark: SparkSession, feats: DataFrame, model_path: str, out
     ranked = scored.select("sec_code", "trade_date", "prob_up",
                            F.row_number().over(w).cast("int").alias("rank"))
     # Partitioned by day with dynamic overwrite: a rerun replaces only that day.
-    ranked.write.mode("overwrite").partitionBy("trade_date").parquet(f"{out_dir}/daily_predictions")
+    ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(f"{out_dir}/daily_predictions")
     day = ranked.select("trade_date").distinct()
     return (spark.read.parquet(f"{out_dir}/daily_predictions")
             .join(day, "trade_date").select("sec_code", "trade_date", "prob_up", "rank"))
@@ -140,6 +140,11 @@ def _complete_labeled(spark: SparkSession, base_dir: str) -> DataFrame:
     return cut_lineage(panel.where(complete))
 
 
+def known_before(rows: DataFrame, start: dt.date) -> DataFrame:
+    """Rows whose label was fully observed before ``start``: all that a model of that day may learn from."""
+    return rows.where(F.col("label_date") < F.lit(start))
+
+
 def walk_forward_artifacts(spark: SparkSession, base_dir: str, out_dir: str, year: int = 2024,
                            parallelism: int = 4) -> str:
     """Monthly retraining: month M is predicted by a model trained on labels seen before M."""
@@ -149,11 +154,13 @@ def walk_forward_artifacts(spark: SparkSession, base_dir: str, out_dir: str, yea
         start = dt.date(year, month, 1)
         end = dt.date(year + (month == 12), month % 12 + 1, 1)
         target = rows.where((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") < F.lit(end)))
-        train = rows.where(F.col("label_date") < F.lit(start))
+        train = known_before(rows, start)
         if train.limit(1).count() == 0 or target.limit(1).count() == 0:
             return
         model = ml.fit_direction_gbt(train)
         model.write().overwrite().save(f"{out_dir}/models/{start:%Y%m}")
+        write_json(spark, f"{out_dir}/trained_on/{start:%Y%m}",
+                   train.agg(F.count(F.lit(1)).alias("rows"), F.max("label_date").alias("last_label")).first().asDict())
         (ml.score_direction(model, target, keep=("sec_code", "trade_date", "label_up"))
          .select("sec_code", "trade_date", "prob_up", F.lit(start).alias("train_cutoff"), "label_up")
          .write.mode("overwrite").parquet(f"{out_dir}/predictions/month={start:%Y%m}"))
@@ -221,7 +228,6 @@ def hyperparameter_search_table(spark: SparkSession, base_dir: str, out_dir: str
     rows = split_table(spark, base_dir)
     train = cut_lineage(date_ranges(rows.where(F.col("split") == "train")))
     starts = dict(train.groupBy("date_range").agg(F.min("trade_date")).collect())
-    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
     max_rounds = max(GRID_ROUNDS)
 
     def fold_scores(task):
@@ -232,7 +238,9 @@ def hyperparameter_search_table(spark: SparkSession, base_dir: str, out_dir: str
         model = ml.fit_direction_gbt(fit_rows, max_depth=depth, n_rounds=max_rounds)
         margins = ml.tree_margins(model, valid, list(GRID_ROUNDS)).withColumn(
             "label", F.col("label_up").cast("double")).cache()
-        out = {(depth, r, k): evaluator.setRawPredictionCol(f"margin_{r}").evaluate(margins)
+        # An evaluator of its own for each score: folds run at the same time.
+        out = {(depth, r, k): BinaryClassificationEvaluator(
+                   rawPredictionCol=f"margin_{r}", labelCol="label", metricName="areaUnderROC").evaluate(margins)
                for r in GRID_ROUNDS}
         margins.unpersist()
         return out

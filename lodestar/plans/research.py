@@ -250,12 +250,19 @@ def daily_panel(spark: SparkSession, base_dir: str, with_labels: bool = True) ->
     return ft.daily_panel(md.clean_quotes, md.table("daily_metrics"), with_labels)
 
 
+def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the daily features as a table and read it back."""
+    path = run_folder(spark, "build_daily_features") + "/features"
+    build_daily_features(spark, base_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return ft.features(daily_panel(spark, base_dir, with_labels=False))
 
 
 def forward_return_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ft.labels(daily_panel(spark, base_dir))
+    return ft.labels(MarketData(spark, base_dir).clean_quotes)
 
 
 def leakage_free_split(spark: SparkSession, base_dir: str,

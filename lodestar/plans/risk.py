@@ -63,5 +63,4 @@ def return_clustering(spark: SparkSession, base_dir: str, k: int = 8, seed: int
     days = numbered_open_days(md.calendar)
     n_days = days.count()
     vectors = risk.return_vectors(_returns(md), days, n_days)
-    n_sec = vectors.count()
-    return risk.cluster_returns(vectors, k=max(1, min(k, n_sec)), seed=seed)
+    return risk.cluster_returns(vectors, k=k, seed=seed)

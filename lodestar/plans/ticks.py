@@ -154,10 +154,14 @@ def good_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return _good(spark, base_dir)
 
 
+MONTH_FILES = 16
+
+
 def write_daily_bar_table(bars: DataFrame, path: str) -> DataFrame:
     """Daily bars keyed by (sec_code, trade_date), partitioned by trade month."""
     (bars.withColumn("month", F.date_format("trade_date", "yyyy-MM"))
-     .repartition("month").sortWithinPartitions("sec_code", "trade_date")
+     .repartition("month", F.pmod(F.xxhash64("sec_code"), F.lit(MONTH_FILES)))  # several tasks a month
+     .sortWithinPartitions("sec_code", "trade_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
     return bars.sparkSession.read.parquet(path).drop("month")

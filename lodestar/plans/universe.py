@@ -214,8 +214,7 @@ def limit_hit_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
     md = MarketData(spark, base_dir)
-    limits = universe.limit_hits(md.clean_quotes, universe.clean_master(md.table("securities")))
-    return universe.market_breadth(md.clean_quotes, limits)
+    return universe.market_breadth(md.clean_quotes, universe.clean_master(md.table("securities")))
 
 
 def index_membership_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def compact_partitions(spark: SparkSession, path: str, dates: list, staging: str
     copy because a job may not overwrite the partitions it reads.
     """
     part = spark.read.parquet(path).where(F.col("trade_date").isin(dates))
-    out = part.repartition(files_per_partition * max(1, len(dates)), "trade_date")
+    # Rows of a date go to files by content, so a day of any size is rewritten by several tasks.
+    file_no = F.pmod(F.xxhash64(*part.columns), F.lit(files_per_partition))
+    out = part.repartition(files_per_partition * max(1, len(dates)), "trade_date", file_no)
     if sort_cols:
         out = out.sortWithinPartitions("trade_date", *sort_cols)
     out.write.mode("overwrite").parquet(staging)

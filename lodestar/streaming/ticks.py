@@ -25,17 +25,19 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import ticks as tk
 from lodestar.session import run_folder
-from lodestar.sources.tables import SCHEMAS
+from lodestar.sources.tables import SCHEMAS, table_path
 from lodestar.streaming.tables import (overwrite_partitions, read_current, read_optional,
                                        refresh_keys)
 
 TICK_COLUMNS = tk.TICK_COLUMNS
 
 
-def tick_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
+def tick_stream(spark: SparkSession, source_dir: str, glob: str | None = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw tick deliveries from Parquet files landing in ``source_dir``."""
-    reader = spark.readStream.schema(SCHEMAS["ticks"]).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(SCHEMAS["ticks"])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -179,9 +181,21 @@ VOLUME_SPIKES = Derived(
 
 # --- jobs -----------------------------------------------------------------------------
 
+#: Files of a micro-batch, which bounds what one step of a backlog reads and persists.
+FILES_PER_BATCH = 32
+
+
+def table_stream(spark: SparkSession, base_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream over the ``ticks`` table of a base folder, be it one file or a folder of files.
+
+    A file stream must be given a folder or a pattern; the pattern matches the table's own name only.
+    """
+    return tick_stream(spark, table_path(base_dir, "ticks")[:-1] + "[t]", None, files_per_batch)
+
+
 def _run(spark: SparkSession, base_dir: str, job: str, derived: tuple[Derived, ...]) -> TickStore:
     store = TickStore(run_folder(spark, job))
-    run_tick_stream(spark, tick_stream(spark, base_dir, glob="ticks.parquet"), store, derived)
+    run_tick_stream(spark, table_stream(spark, base_dir), store, derived)
     return store
 
 

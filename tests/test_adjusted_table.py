@@ -33,3 +33,13 @@ def test_refresh_after_new_days_and_factors_equals_full_rebuild(spark):
     again = refresh_adjusted_table(spark, clean, factors, path, n_buckets=4)
     assert again == {"rewritten_buckets": 0, "appended_rows": 0}
     assert _rows(read_adjusted_table(spark, path)) == _rows(adjust.adjusted_bars(clean, factors))
+
+
+def test_refresh_drops_securities_that_vanished(spark):
+    md = MarketData(spark, data_dir("sf0.001"))
+    clean, factors = md.clean_quotes, md.table("adj_factors")
+    path = tempfile.mkdtemp(prefix="adjusted-") + "/table"
+    refresh_adjusted_table(spark, clean, factors, path)
+    left = clean.where(F.col("sec_code") != clean.agg(F.min("sec_code")).first()[0])
+    refresh_adjusted_table(spark, left, factors, path)
+    assert _rows(read_adjusted_table(spark, path)) == _rows(adjust.adjusted_bars(left, factors))

@@ -19,11 +19,14 @@ def _rows(df, cols):
 @pytest.mark.parametrize("scale", ["odd"])
 def test_incremental_upsert_equals_full_load_with_stop_and_resume(spark, scale):
     store = ingest.QuoteStore(tempfile.mkdtemp(prefix="quote-store-"))
-    first = ingest.upsert_quotes_incrementally(spark, data_dir(scale), store, max_batches=40)
-    assert first == 40
+    # A run that was stopped after some batches.
+    md = MarketData(spark, data_dir(scale))
+    raw = md.table("daily_quotes")
+    labels = sorted(r[0] for r in ingest.fetch_batches(raw).select("batch").distinct().collect())
+    for label in labels[:12]:
+        ingest.apply_quote_batch(ingest.batch_rows(raw, label), store, label)
     # Re-apply the last applied batch: nothing changes.
     label = ingest.applied_batches(spark, store)[-1]
-    md = MarketData(spark, data_dir(scale))
     before = _rows(ingest.curated_quotes(spark, store, md.calendar), quotes.QUOTE_COLUMNS)
     ingest.apply_quote_batch(ingest.batch_rows(md.table("daily_quotes"), label), store, label)
     assert _rows(ingest.curated_quotes(spark, store, md.calendar), quotes.QUOTE_COLUMNS) == before
@@ -75,3 +78,22 @@ def test_daily_refresh_scores_latest_day_and_reruns(spark):
     assert len(again) == len(first)
     cols = ["sec_code", "prob_up", "rank"]
     assert again.sort_values("sec_code")[cols].values.tolist() == first.sort_values("sec_code")[cols].values.tolist()
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_a_month_without_valid_rows_leaves_the_curated_table(spark, mode):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        md = MarketData(spark, data_dir("sf0.001"))
+        # Two rows made up from a valid one: its month's only row is corrected to an invalid price later.
+        row = md.table("daily_quotes").where("close > 0 and trade_date = '20230601'").limit(1)
+        store = ingest.QuoteStore(tempfile.mkdtemp(prefix="quote-store-"))
+        ingest.apply_quote_batch(row, store, "2023-06-01")
+        assert ingest.publish_curated(spark, store, md.calendar).count() == 1
+        later = row.withColumn("close", F.lit(-1.0)).withColumn("fetched_at", F.expr("fetched_at + interval 90 days"))
+        other = md.table("daily_quotes").where("close > 0 and trade_date = '20230703'").limit(1)
+        ingest.apply_quote_batch(later.union(other), store, "2023-09-01")
+        assert [r.trade_date.month for r in ingest.publish_curated(spark, store, md.calendar).collect()] == [7]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)

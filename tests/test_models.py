@@ -132,10 +132,11 @@ def test_walk_forward_never_predicts_with_a_model_that_saw_the_label(spark):
     assert not preds.duplicated(["sec_code", "trade_date"]).any()
     assert all(c == dt.date(d.year, d.month, 1) for c, d in zip(preds.train_cutoff, preds.trade_date))
     assert preds.prob_up.between(0, 1).all()
-    # Every label a month's model trained on ends before that month starts.
+    # What each month's model was trained on, as the job recorded it: every earlier label and none past the cutoff.
     for cutoff in preds.train_cutoff.unique():
-        used = complete[complete.label_date < cutoff]
-        assert (used.label_date < cutoff).all() and len(used) > 0
+        trained = pm.read_json(spark, f"{out}/trained_on/{cutoff:%Y%m}")
+        assert str(trained["last_label"]) < str(cutoff)
+        assert trained["rows"] == (complete.label_date < cutoff).sum() > 0
     # The model backtest holds at most 20 names, from the first day with holdings on.
     bt = pm.model_backtest(MarketData(spark, data_dir("sf0.01")),
                            spark.read.parquet(f"{out}/predictions").drop("month")).toPandas()
@@ -150,3 +151,25 @@ def test_feature_importance_ranks_every_feature(spark):
     assert sorted(out.feature) == sorted(ft.FEATURES)
     assert list(out["rank"]) == list(range(1, len(ft.FEATURES) + 1))
     assert abs(out.importance.sum() - 1) < 1e-9 and (out.importance.diff().dropna() <= 0).all()
+
+
+def test_hyperparameter_search_scores_each_round_count(spark, monkeypatch):
+    import tempfile
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from lodestar.operators import models as ml
+    from lodestar.plans import models as pm
+    monkeypatch.setattr(pm, "GRID_DEPTHS", (2,))
+    monkeypatch.setattr(pm, "GRID_ROUNDS", (1, 4))
+    out = pm.hyperparameter_search_table(spark, data_dir("sf0.01"), tempfile.mkdtemp(prefix="search-")).toPandas()
+    train = pm.date_ranges(pm.split_table(spark, data_dir("sf0.01")).where("split = 'train'")).cache()
+    starts = dict(train.groupBy("date_range").agg(F.min("trade_date")).collect())
+    for rounds, found in zip(out.n_rounds, out.mean_auc):
+        scores = []
+        for k in (1, 2, 3):
+            model = ml.fit_direction_gbt(pm.known_before(train.where(F.col("date_range") <= k), starts[k + 1]), max_depth=2, n_rounds=4)
+            valid = ml.tree_margins(model, train.where(F.col("date_range") == k + 1), [rounds]).withColumn(
+                "label", F.col("label_up").cast("double"))
+            scores.append(BinaryClassificationEvaluator(rawPredictionCol=f"margin_{rounds}", labelCol="label").evaluate(valid))
+        assert abs(found - sum(scores) / 3) < 1e-9

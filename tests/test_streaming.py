@@ -99,3 +99,20 @@ def test_compaction_keeps_rows_and_reduces_files(spark, deliveries):
     compact_partitions(spark, store.ticks, dates, store.staging("compact"), sort_cols=("sec_code", "trade_time"))
     assert _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS) == before
     assert len(glob.glob(f"{store.ticks}/trade_date=*/*.parquet")) <= min(n_before, len(dates))
+
+
+def test_table_stream_reads_a_folder_in_several_batches(spark, deliveries):
+    base = tempfile.mkdtemp(prefix="ticks-base-")
+    os.mkdir(os.path.join(base, "ticks.parquet"))
+    for f in deliveries:
+        os.link(f, os.path.join(base, "ticks.parquet", os.path.basename(f)))
+    store = st.TickStore(tempfile.mkdtemp(prefix="ticks-store-"))
+    query = st.run_tick_stream(spark, st.table_stream(spark, base, files_per_batch=2), store)
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 2
+    good = tk.good_ticks(read_table(spark, data_dir("odd"), "ticks"))
+    assert _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS) == _rows(good, tk.TICK_COLUMNS)
+    jobs = [(st.ingest_ticks_stream, good), (st.stream_minute_bars, tk.minute_bars(good)),
+            (st.stream_price_jump_alerts, tk.price_jumps(good)), (st.stream_volume_spike, tk.volume_spikes(good))]
+    for job, expected in jobs:
+        out = job(spark, base)
+        assert _rows(out, out.columns) == _rows(expected, out.columns)
