@@ -21,7 +21,7 @@ def report_versions(financials: DataFrame) -> DataFrame:
     return financials.distinct()
 
 
-def _version_order() -> F.Column:
+def version_order() -> F.Column:
     """Preference among versions of one period: later announcement, restated, larger profit."""
     return F.struct(F.col("ann_date"), (F.col("update_flag") == 1),
                     F.col("net_profit").isNotNull(), F.col("net_profit"),
@@ -30,7 +30,7 @@ def _version_order() -> F.Column:
 
 def latest_reports(versions: DataFrame) -> DataFrame:
     """One row per (sec_code, end_date) with the preferred version's values."""
-    chosen = F.max_by(F.struct("ann_date", *REPORT_VALUES, "update_flag"), _version_order())
+    chosen = F.max_by(F.struct("ann_date", *REPORT_VALUES, "update_flag"), version_order())
     return (versions.groupBy("sec_code", "end_date")
             .agg(chosen.alias("v"), F.min("ann_date").alias("first_ann_date"),
                  F.count(F.lit(1)).cast("int").alias("n_versions"))

@@ -37,6 +37,7 @@ SCHEMAS = {
         "cash_div_tax double, record_date date, ex_date date, pay_date date"
     ),
     "index_weights": "index_code string, con_code string, trade_date string, weight double",
+    "index_levels": "index_code string, trade_date string, level double",
     "ticks": (
         "tick_id bigint, sec_code string, trade_time timestamp_ntz, price double, "
         "volume bigint, side string, recv_time timestamp_ntz"

@@ -17,7 +17,7 @@ import pytest
 from lodestar.session import build_session
 
 TABLES = ["securities", "trade_calendar", "daily_quotes", "adj_factors", "daily_metrics",
-          "financials", "dividends", "index_weights", "ticks"]
+          "financials", "dividends", "index_weights", "index_levels", "ticks"]
 
 
 def data_dir(scale: str) -> str:
