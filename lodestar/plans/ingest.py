@@ -8,8 +8,9 @@ published (validation depends only on the kept row), so a key whose newest
 version is invalid has no curated row and appears in the quarantine instead.
 Because "greatest fetched_at wins" does not depend on the order of
 application, applying batches one by one gives the same table as a full
-load, re-applying a batch overwrites only its own folder, and the set of
-committed batch folders records progress for a restart.
+load, and re-applying a batch overwrites only its own folder.  The number of rows
+stored per batch records progress: a batch that was never written, was stopped
+half-way or has had rows added since is applied (again).
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from lodestar.operators import quotes
 from lodestar.operators.universe import clean_master
 from lodestar.plans.market import MarketData
 from lodestar.session import run_folder
-from lodestar.streaming.tables import read_optional
+from lodestar.streaming.tables import finish_replacement, read_optional, replace_from_staging
 
 
 class QuoteStore:
@@ -41,12 +42,12 @@ def apply_quote_batch(raw_batch: DataFrame, store: QuoteStore, label: str) -> No
         .parquet(f"{store.versions}/batch={label}")
 
 
-def applied_batches(spark: SparkSession, store: QuoteStore) -> list[str]:
-    """Labels of batches whose version folder was committed."""
+def applied_batches(spark: SparkSession, store: QuoteStore) -> dict[str, int]:
+    """Rows stored for each applied batch, by label in date order."""
     versions = read_optional(spark, store.versions)
     if versions is None:
-        return []
-    return sorted(str(r[0]) for r in versions.select("batch").distinct().collect())
+        return {}
+    return {str(label): n for label, n in sorted(versions.groupBy("batch").count().collect())}
 
 
 def current_versions(spark: SparkSession, store: QuoteStore, calendar: DataFrame) -> DataFrame:
@@ -93,16 +94,16 @@ def batch_rows(raw: DataFrame, label: str) -> DataFrame:
 
 def upsert_quotes_incrementally(spark: SparkSession, base_dir: str, store: QuoteStore,
                                 parallelism: int = 8) -> int:
-    """Apply the fetch-date batches not yet committed, in date order; returns how many ran.
+    """Apply the fetch-date batches that the store lacks or has only in part; returns how many ran.
 
     Batches write disjoint folders and the merge does not depend on their
-    order, so up to ``parallelism`` of them are written concurrently; a
-    restart applies exactly the batches whose folder was never committed.
+    order, so up to ``parallelism`` of them are written concurrently, the
+    earliest first.
     """
     raw = MarketData(spark, base_dir).table("daily_quotes")
-    labels = sorted(r[0] for r in fetch_batches(raw).select("batch").distinct().collect())
-    done = set(applied_batches(spark, store))
-    pending = [label for label in labels if label not in done]
+    done = applied_batches(spark, store)
+    pending = [label for label, n in sorted(fetch_batches(raw).where(F.col("batch").isNotNull()).groupBy("batch").count().collect())
+               if done.get(label) != n]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(lambda label: apply_quote_batch(batch_rows(raw, label), store, label), pending))
     return len(pending)
@@ -137,13 +138,13 @@ def upsert_master(spark: SparkSession, securities: DataFrame, master_path: str)
     The master holds one row per security (thousands of rows), so the merged
     table is staged and rewritten whole.
     """
+    staging = f"{master_path}_staging"
+    finish_replacement(spark, master_path, staging, None)
     fresh = clean_master(securities)
     existing = read_optional(spark, master_path)
     merged = fresh if existing is None else fresh.unionByName(
         existing.join(fresh.select("sec_code"), "sec_code", "left_anti"))
-    staging = f"{master_path}_staging"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(master_path)
+    replace_from_staging(merged, master_path, staging, None)
     return spark.read.parquet(master_path)
 
 

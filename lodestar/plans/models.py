@@ -8,9 +8,12 @@ returned frame no longer depends on the training lineage.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +24,7 @@ from lodestar.operators import models as ml
 from lodestar.operators import portfolio as pf
 from lodestar.plans import research
 from lodestar.plans.market import MarketData
-from lodestar.session import cut_lineage, run_folder
+from lodestar.session import checkpoint_root, cut_lineage, run_folder
 
 DIRECTION_COLUMNS = ["sec_code", "trade_date", "prob_up", "pred_up", "label_up"]
 
@@ -58,8 +61,25 @@ def train_direction_artifacts(spark: SparkSession, base_dir: str, out_dir: str,
             "metrics": f"{out_dir}/metrics"}
 
 
+def direction_model_home(spark: SparkSession, base_dir: str) -> str:
+    """Folder of the direction models trained on ``base_dir``, one subfolder per training run."""
+    return f"{checkpoint_root(spark)}/lodestar/direction_models/{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}"
+
+
+def saved_direction_model(spark: SparkSession, base_dir: str) -> str | None:
+    """Path of the newest complete direction model for ``base_dir``; the record beside a model is written after it."""
+    home = direction_model_home(spark, base_dir)
+    try:
+        newest = spark.read.text(f"{home}/run-*/model_info").agg(F.max("_metadata.file_path")).first()[0]
+    except AnalysisException:
+        return None
+    return newest and f"{home}/{newest.split('/')[-3]}/model"
+
+
 def train_gbt_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = train_direction_artifacts(spark, base_dir, run_folder(spark, "train_gbt_direction_model"))
+    """Train and save the direction model that ``score_daily_predictions`` uses; returns its test predictions."""
+    run = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    paths = train_direction_artifacts(spark, base_dir, f"{direction_model_home(spark, base_dir)}/{run}")
     return spark.read.parquet(paths["predictions"])
 
 
@@ -116,9 +136,11 @@ def score_latest_day(spark: SparkSession, feats: DataFrame, model_path: str, out
 
 
 def score_daily_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = run_folder(spark, "score_daily_predictions")
-    paths = train_direction_artifacts(spark, base_dir, f"{out}/direction_model")
-    return score_latest_day(spark, research.build_daily_features(spark, base_dir), paths["model"], out)
+    """Rank the latest day by the saved direction model, which is trained first if there is none."""
+    if saved_direction_model(spark, base_dir) is None:
+        train_gbt_direction_model(spark, base_dir)
+    return score_latest_day(spark, research.build_daily_features(spark, base_dir),
+                            saved_direction_model(spark, base_dir), direction_model_home(spark, base_dir))
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ Parquet has no MERGE, so updates follow two rules:
     so a replayed batch finds its rows already there and writes nothing;
   * derived tables are recomputed for the keys a batch touched, written to a
     staging folder, then swapped in with dynamic partition overwrite (a job
-    may not overwrite the partitions it is reading).  A touched date always
+    may not overwrite the partitions it is reading).  A note beside the staging
+    folder says when its copy is complete, so a swap that was stopped half-way
+    is repeated from that copy before anything reads the table.  A touched date always
     gets a marker row (null key) so that a partition whose last row vanished
     is still rewritten; readers drop marker rows.
 """
@@ -31,6 +33,37 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "trade_d
      .partitionBy(partition_col).parquet(path))
 
 
+def _note(spark: SparkSession, staging: str, state: str) -> None:
+    spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode("overwrite").text(f"{staging}_state")
+
+
+def replace_from_staging(df: DataFrame, path: str, staging: str, partition_col: str | None = "trade_date") -> None:
+    """Replace the partitions present in ``df`` (all of the table without a partition column), even if stopped half-way.
+
+    ``df`` may read the table itself.  After a stop, ``finish_replacement`` completes the swap.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(staging)
+    _note(spark, staging, "ready")
+    finish_replacement(spark, path, staging, partition_col)
+
+
+def finish_replacement(spark: SparkSession, path: str, staging: str, partition_col: str | None = "trade_date") -> None:
+    """Swap in a complete staged copy that has not been swapped in yet, if there is one."""
+    try:
+        state = spark.read.text(f"{staging}_state").first()
+    except AnalysisException:
+        return
+    if state is None or state["value"] != "ready":
+        return
+    staged = spark.read.parquet(staging)
+    if partition_col:
+        overwrite_partitions(staged, path, partition_col)
+    else:
+        staged.write.mode("overwrite").parquet(path)
+    _note(spark, staging, "done")
+
+
 def refresh_keys(spark: SparkSession, target: str, staging: str, affected: DataFrame,
                  fresh: DataFrame, key_col: str, dates: list) -> None:
     """Replace the rows of ``affected`` (trade_date, sec_code) pairs in ``target`` by ``fresh``.
@@ -49,8 +82,7 @@ def refresh_keys(spark: SparkSession, target: str, staging: str, affected: DataF
     for p in parts[1:]:
         merged = merged.unionByName(p, allowMissingColumns=True)
     merged = merged.unionByName(markers, allowMissingColumns=True)
-    merged.write.mode("overwrite").parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), target)
+    replace_from_staging(merged, target, staging)
 
 
 def read_current(spark: SparkSession, path: str, key_col: str, columns: list[str]) -> DataFrame:
@@ -66,11 +98,11 @@ def compact_partitions(spark: SparkSession, path: str, dates: list, staging: str
     keeps scans cheap.  Rows are unchanged; the rewrite goes through a staging
     copy because a job may not overwrite the partitions it reads.
     """
+    finish_replacement(spark, path, staging)
     part = spark.read.parquet(path).where(F.col("trade_date").isin(dates))
     # Rows of a date go to files by content, so a day of any size is rewritten by several tasks.
     file_no = F.pmod(F.xxhash64(*part.columns), F.lit(files_per_partition))
     out = part.repartition(files_per_partition * max(1, len(dates)), "trade_date", file_no)
     if sort_cols:
         out = out.sortWithinPartitions("trade_date", *sort_cols)
-    out.write.mode("overwrite").parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), path)
+    replace_from_staging(out, path, staging)

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from lodestar.operators import ticks as tk
 from lodestar.session import run_folder
 from lodestar.sources.tables import SCHEMAS, table_path
-from lodestar.streaming.tables import (overwrite_partitions, read_current, read_optional,
-                                       refresh_keys)
+from lodestar.streaming.tables import (finish_replacement, read_current, read_optional, refresh_keys,
+                                       replace_from_staging)
 
 TICK_COLUMNS = tk.TICK_COLUMNS
 
@@ -108,9 +108,8 @@ def _store_good_ticks(spark: SparkSession, good: DataFrame, dates: list, store:
                .unionByName(corrected.select(*TICK_COLUMNS, "trade_date"))
                .unionByName(new.where(F.col("trade_date").isin(fix_dates))
                             .select(*TICK_COLUMNS, "trade_date")))
-    rebuilt.write.mode("overwrite").parquet(store.staging("ticks"))
+    replace_from_staging(rebuilt, store.ticks, store.staging("ticks"))
     cmp.unpersist()
-    overwrite_partitions(spark.read.parquet(store.staging("ticks")), store.ticks)
     spark.read.parquet(store.staging("ticks_new")).write.mode("append") \
         .partitionBy("trade_date").parquet(store.ticks)
 
@@ -119,6 +118,8 @@ def apply_tick_batch(batch: DataFrame, batch_id: int, store: TickStore,
                      derived: tuple[Derived, ...] = ()) -> None:
     """Apply one micro-batch of raw deliveries to the tick table and derived tables."""
     spark = batch.sparkSession
+    for table in ("ticks", *(d.name for d in derived)):  # a run may have stopped while it replaced partitions
+        finish_replacement(spark, store.table(table), store.staging(table))
     batch = batch.persist()
     (tk.bad_prints(batch).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{store.quarantine}/batch_id={batch_id}"))

@@ -26,7 +26,7 @@ def test_incremental_upsert_equals_full_load_with_stop_and_resume(spark, scale):
     for label in labels[:12]:
         ingest.apply_quote_batch(ingest.batch_rows(raw, label), store, label)
     # Re-apply the last applied batch: nothing changes.
-    label = ingest.applied_batches(spark, store)[-1]
+    label = list(ingest.applied_batches(spark, store))[-1]
     before = _rows(ingest.curated_quotes(spark, store, md.calendar), quotes.QUOTE_COLUMNS)
     ingest.apply_quote_batch(ingest.batch_rows(md.table("daily_quotes"), label), store, label)
     assert _rows(ingest.curated_quotes(spark, store, md.calendar), quotes.QUOTE_COLUMNS) == before
@@ -97,3 +97,20 @@ def test_a_month_without_valid_rows_leaves_the_curated_table(spark, mode):
         assert [r.trade_date.month for r in ingest.publish_curated(spark, store, md.calendar).collect()] == [7]
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def test_rows_downloaded_later_on_an_applied_date_are_picked_up(spark):
+    base = tempfile.mkdtemp(prefix="quotes-base-")
+    raw = MarketData(spark, data_dir("sf0.001")).table("daily_quotes").where("fetched_at < timestamp_ntz'2023-01-10'")
+    MarketData(spark, data_dir("sf0.001")).calendar.write.parquet(f"{base}/trade_calendar.parquet")
+    noon = F.hour("fetched_at") * 3600 + F.minute("fetched_at") * 60 + F.second("fetched_at")
+    cut = raw.agg(F.median(noon)).first()[0]
+    raw.where(noon <= cut).write.parquet(f"{base}/daily_quotes.parquet")
+    store = ingest.QuoteStore(tempfile.mkdtemp(prefix="quote-store-"))
+    assert ingest.upsert_quotes_incrementally(spark, base, store) > 0
+    raw.where(noon > cut).write.mode("append").parquet(f"{base}/daily_quotes.parquet")
+    assert ingest.upsert_quotes_incrementally(spark, base, store) > 0
+    assert ingest.upsert_quotes_incrementally(spark, base, store) == 0
+    md = MarketData(spark, base)
+    cols = quotes.QUOTE_COLUMNS
+    assert _rows(ingest.publish_curated(spark, store, md.calendar), cols) == _rows(md.clean_quotes, cols)

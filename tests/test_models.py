@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import features as ft
 from lodestar.operators import models as ml
 from lodestar.plans import research
+from lodestar.plans import models as mp
 from tests.conftest import data_dir
 
 
@@ -173,3 +174,13 @@ def test_hyperparameter_search_scores_each_round_count(spark, monkeypatch):
                 "label", F.col("label_up").cast("double"))
             scores.append(BinaryClassificationEvaluator(rawPredictionCol=f"margin_{rounds}", labelCol="label").evaluate(valid))
         assert abs(found - sum(scores) / 3) < 1e-9
+
+
+def test_scoring_uses_the_saved_model_and_replaces_the_day(spark, monkeypatch):
+    base = data_dir("sf0.001")
+    mp.train_gbt_direction_model(spark, base)
+    saved = mp.saved_direction_model(spark, base)
+    monkeypatch.setattr(mp, "train_direction_artifacts", None)  # no further training
+    first = sorted(map(tuple, mp.score_daily_predictions(spark, base).collect()))
+    assert first and sorted(map(tuple, mp.score_daily_predictions(spark, base).collect())) == first
+    assert mp.saved_direction_model(spark, base) == saved

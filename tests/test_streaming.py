@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar.operators import ticks as tk
 from lodestar.sources import read_table
@@ -116,3 +117,27 @@ def test_table_stream_reads_a_folder_in_several_batches(spark, deliveries):
     for job, expected in jobs:
         out = job(spark, base)
         assert _rows(out, out.columns) == _rows(expected, out.columns)
+
+
+def test_a_replacement_stopped_half_way_is_completed_by_the_next_batch(spark, deliveries, monkeypatch):
+    import shutil
+
+    from lodestar.streaming import tables
+    store = st.TickStore(tempfile.mkdtemp(prefix="ticks-store-"))
+    # The first file is delivered twice; made-up receive times make the second delivery the earlier one.
+    batch = spark.read.parquet(deliveries[0])
+    earlier = batch.withColumn("recv_time", F.expr("recv_time - interval 1 minute"))
+    st.apply_tick_batch(batch, 0, store)
+
+    def stop(df, path, partition_col="trade_date"):
+        for folder in os.listdir(path):
+            if folder.startswith("trade_date="):
+                shutil.rmtree(os.path.join(path, folder))  # what a stopped overwrite may leave
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "overwrite_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            st.apply_tick_batch(earlier, 1, store)
+    st.apply_tick_batch(earlier, 1, store)
+    assert _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS) == _rows(tk.good_ticks(earlier), tk.TICK_COLUMNS)
