@@ -22,22 +22,19 @@ from pyspark.sql import functions as F
 PAIR_SCHEMA = "block_a int, pos_a int, block_b int, pos_b int, corr double, n_common bigint"
 
 
-def _block_matrix(cells: pd.Series, n_dates: int, size: int) -> np.ndarray:
+def _block_matrix(positions: pd.Series, returns: pd.Series, size: int) -> np.ndarray:
     """Dense (dates x size) matrix with NaN where a security has no return."""
-    m = np.full((n_dates, size), np.nan)
-    for t, row in enumerate(cells):
-        if row is None:
-            continue
-        for cell in row:
-            m[t, cell["pos"]] = cell["r"]
+    m = np.full((len(positions), size), np.nan)
+    date = np.repeat(np.arange(len(positions)), positions.map(len))
+    m[date, np.concatenate(positions.tolist())] = np.concatenate(returns.tolist())
     return m
 
 
 def _top_pairs(pdf: pd.DataFrame, k: int, min_common: int) -> pd.DataFrame:
     ba, bb = int(pdf["block_a"].iloc[0]), int(pdf["block_b"].iloc[0])
     na, nb = int(pdf["size_a"].iloc[0]), int(pdf["size_b"].iloc[0])
-    x = _block_matrix(pdf["cells_a"], len(pdf), na)
-    y = _block_matrix(pdf["cells_b"], len(pdf), nb)
+    x = _block_matrix(pdf["at_a"], pdf["r_a"], na)
+    y = _block_matrix(pdf["at_b"], pdf["r_b"], nb)
     mx, my = ~np.isnan(x), ~np.isnan(y)
     x0, y0 = np.where(mx, x, 0.0), np.where(my, y, 0.0)
     fx, fy = mx.astype(float), my.astype(float)
@@ -88,9 +85,9 @@ def top_correlated_peers(returns: DataFrame, k: int = 5, min_common: int = 120,
              .agg(F.collect_list(F.struct("pos", "r")).alias("cells"))
              .join(sizes, "block"))
     a = cells.select("trade_date", F.col("block").alias("block_a"),
-                     F.col("cells").alias("cells_a"), F.col("size").alias("size_a"))
+                     F.col("cells.pos").alias("at_a"), F.col("cells.r").alias("r_a"), F.col("size").alias("size_a"))
     b = cells.select("trade_date", F.col("block").alias("block_b"),
-                     F.col("cells").alias("cells_b"), F.col("size").alias("size_b"))
+                     F.col("cells.pos").alias("at_b"), F.col("cells.r").alias("r_b"), F.col("size").alias("size_b"))
     # Block pairs of one date: (number of blocks)^2 / 2 rows, not security pairs.
     grid = (a.join(b, "trade_date").where(F.col("block_a") <= F.col("block_b")))
     # Every block pair needs a row for each date even when one side is silent that day;
