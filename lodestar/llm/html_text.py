@@ -27,7 +27,8 @@ _MARKUP = re.compile(
       | <(?P<raw>script|style|noscript|template|textarea|title|svg|math|iframe|object|select|button)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
       | <(?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]{0,65536}+"|'[^']{0,65536}+')*+)>
       | <[a-z/!?][^>]*+(?:>|\Z)""", re.I | re.S | re.X)
-_NAMES = re.compile(r"""\b(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: An attribute's name and its value, which a quote that never closes takes to the end.
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s>"'][^\s>]*)))?""")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -86,10 +87,12 @@ class Paths:
 
     @staticmethod
     def _named(attributes: str, names: frozenset[str]) -> bool:
-        for kind, *values in _NAMES.findall(attributes):
-            if kind.lower() == "hidden":
-                return True
-            for name in "".join(values).split():
+        values = {kind.lower(): "".join(value) for kind, *value in reversed(_ATTRIBUTE.findall(attributes))}
+        # Text that is hidden until found is folded up for readers to open.
+        if values.get("hidden", "until-found").lower() != "until-found" or values.get("aria-hidden", "").lower() == "true":
+            return True
+        for kind in ("class", "id", "role"):
+            for name in values.get(kind, "").split():
                 parts = [p.lower() for p in _PARTS.findall(name)]
                 if not names.isdisjoint(parts) and parts[0] not in ("has", "with", "no"):
                     return True

@@ -192,6 +192,14 @@ def test_article_is_kept_and_furniture_dropped():
                                            "Second one, also with things to say.", "Short."]
 
 
+@pytest.mark.parametrize("attributes, kept", [
+    ('style="overflow:hidden"', True), ('aria-hidden="false"', True), ('data-id="menu" title="the hidden id=menu"', True),
+    ("hidden", False), ('aria-hidden="true"', False), ("data-x='1' CLASS=menu", False)])
+def test_only_real_attributes_mark_furniture(attributes, kept):
+    page = f"<body><div {attributes}><p>Some words, to be read.</p></div><p>Other words, which are longer, to be read too.</p></body>"
+    assert ("Some words, to be read." in html_text.main_blocks(page)) == kept
+
+
 def test_pipeline_stages_keep_columns(spark):
     import corpus_pipeline
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
