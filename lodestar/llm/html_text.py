@@ -47,11 +47,16 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr login menu modal nav navbar navigation newsletter "
     "notice notices pager pagination popup promo promoted promotion recommended related replies reply search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Marks of what readers wrote, which can be much longer than the article.
+READER_NAMES = frozenset("comment comments disqus replies reply".split())
 #: These hold the page's head outside an article and the article's title inside.
 HEADER_NAMES = frozenset({"header", "masthead"})
 #: What a whole page hangs on: names on these say nothing about their text.
 TRUNK = frozenset({"html", "body", "main", "article"})
+ARTICLE_TAGS = frozenset({"main", "article"})
 
+#: A mark counts for nothing if its parts hold more than half of the text and this share of it and all unmarked text.
+WRAPPER_SHARE, READER_SHARE = 0.8, 0.95
 #: A path is chosen if its fused ratio is at least this share of the page's best.
 THRESHOLD = 0.3
 #: The article is the deepest part of the page with this share of the text in chosen paths.
@@ -68,11 +73,16 @@ class Block:
 
 
 class Paths:
-    """Tag paths as a tree: a path is its last tag, with class and id, below the path of the tag around it."""
+    """Tag paths as a tree: a path is its last tag, with class and id, below the path of the tag around it.
+
+    ``marks`` are the tags and names at the end of a path that speak for furniture,
+    each with whether it stands for what readers wrote.
+    """
 
     def __init__(self):
         self.numbers: dict[tuple[int, str], int] = {}
-        self.parents, self.furniture, self.article = [0], [False], [False]
+        self.parents, self.tags, self.article = [0], [""], [False]
+        self.marks: list[dict[str, bool]] = [{}]
 
     def below(self, parent: int, tag: str, attributes: str) -> int:
         number = self.numbers.get((parent, tag + attributes))
@@ -80,23 +90,62 @@ class Paths:
             number = self.numbers[parent, tag + attributes] = len(self.parents)
             names = FURNITURE_NAMES if self.article[parent] else FURNITURE_NAMES | HEADER_NAMES
             self.parents.append(parent)
-            self.article.append(self.article[parent] or tag == "article")
-            self.furniture.append(self.furniture[parent] or tag in FURNITURE_TAGS or tag == "header" and not self.article[parent]
-                                  or tag not in TRUNK and self._named(attributes, names))
+            self.tags.append(tag)
+            self.article.append(self.article[parent] or tag in ARTICLE_TAGS)
+            marks = {} if tag in TRUNK else self._named(attributes, names)
+            if tag in FURNITURE_TAGS or tag == "header" and not self.article[parent]:
+                marks[f"<{tag}>"] = False
+            self.marks.append(marks)
         return number
 
     @staticmethod
-    def _named(attributes: str, names: frozenset[str]) -> bool:
+    def _named(attributes: str, names: frozenset[str]) -> dict[str, bool]:
+        found = {}
         values = {kind.lower(): "".join(value) for kind, *value in reversed(_ATTRIBUTE.findall(attributes))}
         # Text that is hidden until found is folded up for readers to open.
         if values.get("hidden", "until-found").lower() != "until-found" or values.get("aria-hidden", "").lower() == "true":
-            return True
+            found["<hidden>"] = False
         for kind in ("class", "id", "role"):
             for name in values.get(kind, "").split():
                 parts = [p.lower() for p in _PARTS.findall(name)]
                 if not names.isdisjoint(parts) and parts[0] not in ("has", "with", "no"):
-                    return True
-        return False
+                    found[name] = not READER_NAMES.isdisjoint(parts)
+        return found
+
+    def furniture(self, text: dict[int, int]) -> set[int]:
+        """Those of the paths in ``text`` that are furniture, given the length of each one's text outside links.
+
+        A mark on a wrapper says nothing if the wrapper holds the article: an article
+        or main element longer than all unmarked text, or most of the text of the
+        page's unmarked article or main element, or of the page if it has none.
+        """
+        chains = {p: self.chain(p) for p in text}
+        if not any(self.marks[part] for chain in chains.values() for part in chain):
+            return set()
+        held: dict[int, int] = {}
+        for p, chain in chains.items():
+            for part in chain:
+                held[part] = held.get(part, 0) + text[p]
+        lifted: set[int] = set()
+
+        def marks(path: int) -> dict[str, bool]:
+            return {name: reader for part in self.chain(path) if part not in lifted for name, reader in self.marks[part].items()}
+
+        articles = {p: marks(p) for p in held if self.tags[p] in ARTICLE_TAGS}
+        wrapped = max((p for p, m in articles.items() if m and not any(m.values())), key=held.get, default=None)
+        if wrapped is not None and held[wrapped] > sum(n for p, n in text.items() if not marks(p)):
+            lifted.update(self.chain(wrapped))
+        scope = max((p for p in articles if not marks(p)), key=held.get, default=0)
+        over = {p: marks(p) for p in text}
+        sizes: dict[str, int] = {}
+        for p, chain in chains.items():
+            for name in over[p] if scope in chain else ():
+                sizes[name] = sizes.get(name, 0) + text[p]
+        free = sum(n for p, n in text.items() if scope in chains[p] and not over[p])
+        readers = {name for found in over.values() for name, reader in found.items() if reader}
+        void = {name for name, size in sizes.items() if 2 * size > held[scope]
+                and size > (READER_SHARE if name in readers else WRAPPER_SHARE) * (size + free)}
+        return {p for p, found in over.items() if (found.keys() - void if scope in chains[p] else found)}
 
     def chain(self, path: int) -> list[int]:
         """The path and all that it hangs on, up to the root."""
@@ -171,7 +220,11 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 def main_blocks(page: str) -> list[str]:
     """The article's blocks in page order."""
     paths, found = blocks(page)
-    found = [b for b in found if not paths.furniture[b.path]]
+    plain: dict[int, int] = {}
+    for b in found:
+        plain[b.path] = plain.get(b.path, 0) + len(b.text) - b.linked
+    furniture = paths.furniture(plain)
+    found = [b for b in found if b.path not in furniture]
     if not found:
         return []
     path = np.array([b.path for b in found])

@@ -200,6 +200,18 @@ def test_only_real_attributes_mark_furniture(attributes, kept):
     assert ("Some words, to be read." in html_text.main_blocks(page)) == kept
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><article>{}</article></main><div class=sidebar>{other}</div></div>",
+    "<form><div class=top-menu>{other}</div><div class=post>{}</div></form>",
+    "<div class='elementor-widget-container'>{}</div><div class='widget'>{other}</div>",
+    "<main><div class='x-widget'><article>{}</article></div><div class=comments>{other}{other}{other}{other}</div></main>",
+    "<article>{}</article><div class=comments><article>{other}{other}{other}{other}</article></div>"])
+def test_wrapper_of_the_article_is_no_furniture(page):
+    article = [f"{prose(i, 20)}, and so on." for i in range(4)]
+    text = page.format("".join(f"<p>{t}</p>" for t in article), other="<p>Other words, to be left out.</p>" * 2)
+    assert html_text.main_blocks(f"<body>{text}<footer>The end, as ever.</footer></body>") == article
+
+
 def test_pipeline_stages_keep_columns(spark):
     import corpus_pipeline
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
