@@ -3,9 +3,10 @@
 The text blocks of a page are grouped by their path of tags from the root.
 Article paragraphs share a path that holds much text and punctuation per block;
 menus and other furniture have paths with little.  Both ratios are smoothed along
-the page, fused and compared with a threshold; the part of the page that holds
-the chosen paths is the article, and all its blocks are kept, short ones too,
-but for those whose tags or names say that they are no part of the article.
+the page, fused and compared with a threshold.  The article or main element
+around the chosen paths, or else the part of the page that holds them all, is the
+article, and all its blocks are kept, short ones too, but for those whose tags or
+names say that they are no part of the article.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ ARTICLE_TAGS = frozenset({"main", "article"})
 WRAPPER_SHARE, READER_SHARE = 0.8, 0.95
 #: A path is chosen if its fused ratio is at least this share of the page's best.
 THRESHOLD = 0.3
-#: The article is the deepest part of the page with this share of the text in chosen paths.
+#: The article element is sought around the deepest part of the page with this share of the text in chosen paths.
 ARTICLE_SHARE = 0.8
 #: Paths with more than this share of their text in links are menus.
 LINK_SHARE = 0.6
@@ -219,12 +220,12 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 
 def main_blocks(page: str) -> list[str]:
     """The article's blocks in page order."""
-    paths, found = blocks(page)
+    paths, every = blocks(page)
     plain: dict[int, int] = {}
-    for b in found:
+    for b in every:
         plain[b.path] = plain.get(b.path, 0) + len(b.text) - b.linked
     furniture = paths.furniture(plain)
-    found = [b for b in found if b.path not in furniture]
+    found = [b for b in every if b.path not in furniture]
     if not found:
         return []
     path = np.array([b.path for b in found])
@@ -240,16 +241,35 @@ def main_blocks(page: str) -> list[str]:
         fused += own / (own.max() or 1.0)
     fused[menus] = 0.0
     chosen = np.flatnonzero((fused >= THRESHOLD * fused.max()) & (fused > 0))
+    if not len(chosen):
+        return []
     held: dict[int, float] = {}
     chains = {int(p): paths.chain(int(p)) for p in np.unique(path)}
     for p in chosen.tolist():
         for part in chains[p]:
             held[part] = held.get(part, 0.0) + text[p]
     # Parts are numbered from the root down, so the deepest part that holds enough has the largest number.
-    article = max((part for part, size in held.items() if size >= ARTICLE_SHARE * text[chosen].sum()), default=None)
-    if article in chains and paths.parents[article]:
-        article = paths.parents[article]  # a single path of paragraphs: their headings and lists stand beside it
-    return [b.text for b in found if article in chains[b.path] and not menus[b.path]]
+    around = paths.chain(max(part for part, size in held.items() if size >= ARTICLE_SHARE * text[chosen].sum()))
+    article = next((part for tag in ("article", "main") for part in reversed(around) if paths.tags[part] == tag), None)
+    title: list[Block] = []
+    if article is None:
+        article = max(set.intersection(*(set(chains[p]) for p in chosen.tolist())))
+        if len(chosen) == 1 and paths.parents[article]:
+            article = paths.parents[article]  # a single path of paragraphs: their headings and lists stand beside it
+        if not any(paths.tags[p] == "h1" and article in chain for p, chain in chains.items()):
+            title = _title_before(paths, every, next(i for i, b in enumerate(every) if article in chains.get(b.path, ())),
+                                  furniture | set(np.flatnonzero(menus).tolist()))
+    return [b.text for b in title + [b for b in found if article in chains[b.path] and not menus[b.path]]]
+
+
+def _title_before(paths: Paths, every: list[Block], start: int, other: set[int]) -> list[Block]:
+    """The page's title and what follows it up to block ``start``, if no menu or other furniture stands between."""
+    for i in range(start - 1, -1, -1):
+        if every[i].path in other:
+            break
+        if paths.tags[every[i].path] == "h1":
+            return every[i:start]
+    return []
 
 
 def with_main_text(df: DataFrame, page: str = "html") -> DataFrame:

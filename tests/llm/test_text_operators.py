@@ -212,6 +212,18 @@ def test_wrapper_of_the_article_is_no_furniture(page):
     assert html_text.main_blocks(f"<body>{text}<footer>The end, as ever.</footer></body>") == article
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><div class=body>{0}</div></article>",
+    "<main><h1>Title</h1><div id=a><p>Lead.</p></div><section id=b>{0}</section><section id=c><p>End.</p></section></main>",
+    "<div class=post><h1>Title</h1><div class=body>{0}</div></div>",
+    "<div class=post><h1>Title</h1><div class=lead><p>{1}</p></div><div class=body>{0}</div></div>"])
+def test_parts_beside_the_longest_are_kept(page):
+    long, lead = [f"{prose(i, 40)}, and so on." for i in range(6)], f"{prose(9, 40)}, to begin with."
+    text = html_text.main_blocks("<body><ul class=top><li><a href=/>Home</a></ul>" + page.format("".join(f"<p>{t}</p>" for t in long), lead))
+    short = {"Lead.": "Lead." in page, lead: "{1}" in page}
+    assert text == ["Title", *(t for t, there in short.items() if there), *long, *["End."] * ("End." in page)]
+
+
 def test_pipeline_stages_keep_columns(spark):
     import corpus_pipeline
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
