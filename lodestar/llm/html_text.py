@@ -55,6 +55,9 @@ HEADER_NAMES = frozenset({"header", "masthead"})
 #: What a whole page hangs on: names on these say nothing about their text.
 TRUNK = frozenset({"html", "body", "main", "article"})
 ARTICLE_TAGS = frozenset({"main", "article"})
+#: What lies directly in these is the whole page, with its menus.
+PAGE_TAGS = frozenset({"", "html", "body", "form"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 #: A mark counts for nothing if its parts hold more than half of the text and this share of it and all unmarked text.
 WRAPPER_SHARE, READER_SHARE = 0.8, 0.95
@@ -62,7 +65,7 @@ WRAPPER_SHARE, READER_SHARE = 0.8, 0.95
 THRESHOLD = 0.3
 #: The article element is sought around the deepest part of the page with this share of the text in chosen paths.
 ARTICLE_SHARE = 0.8
-#: Paths with more than this share of their text in links are menus.
+#: Paths with more than this share of their text in links do not show where the article is.
 LINK_SHARE = 0.6
 
 
@@ -258,17 +261,23 @@ def main_blocks(page: str) -> list[str]:
             article = paths.parents[article]  # a single path of paragraphs: their headings and lists stand beside it
         if not any(paths.tags[p] == "h1" and article in chain for p, chain in chains.items()):
             title = _title_before(paths, every, next(i for i, b in enumerate(every) if article in chains.get(b.path, ())),
-                                  furniture | set(np.flatnonzero(menus).tolist()))
-    return [b.text for b in title + [b for b in found if article in chains[b.path] and not menus[b.path]]]
+                                  furniture, set(np.flatnonzero(menus).tolist()))
+    kept = [b for b in found if article in chains[b.path]]
+    if paths.tags[article] in PAGE_TAGS:
+        # Nothing parts the article from the page's menus but its first and last paragraph.
+        shown = set(chosen.tolist())
+        inner = [i for i, b in enumerate(kept) if b.path in shown]
+        kept = [b for i, b in enumerate(kept) if inner[0] < i < inner[-1] or not menus[b.path] or paths.tags[b.path] in HEADINGS]
+    return [b.text for b in title + kept]
 
 
-def _title_before(paths: Paths, every: list[Block], start: int, other: set[int]) -> list[Block]:
+def _title_before(paths: Paths, every: list[Block], start: int, furniture: set[int], menus: set[int]) -> list[Block]:
     """The page's title and what follows it up to block ``start``, if no menu or other furniture stands between."""
     for i in range(start - 1, -1, -1):
-        if every[i].path in other:
-            break
-        if paths.tags[every[i].path] == "h1":
+        if paths.tags[every[i].path] == "h1" and every[i].path not in furniture:
             return every[i:start]
+        if every[i].path in furniture or every[i].path in menus:
+            break
     return []
 
 

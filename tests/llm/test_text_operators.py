@@ -224,6 +224,14 @@ def test_parts_beside_the_longest_are_kept(page):
     assert text == ["Title", *(t for t, there in short.items() if there), *long, *["End."] * ("End." in page)]
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>", "{}"])
+def test_linked_headings_and_sources_are_kept(around):
+    first, last = f"{prose(1, 40)}, and so on.", f"{prose(2, 40)}, and so forth."
+    menu = "<ul class=top><li><a href=/>Home</a><li><a href=/b>Blog</a></ul>"
+    page = f"<h1><a href=/t>Title</a></h1><p>{first}</p><h2><a href=#x>Part</a></h2><ol><li><a href=/s>Source</a></ol><p>{last}</p>"
+    assert html_text.main_blocks(f"<body>{menu}{around.format(page)}{menu}") == ["Title", first, "Part", "Source", last]
+
+
 def test_pipeline_stages_keep_columns(spark):
     import corpus_pipeline
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
