@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.texts import append, struct_array
 
+#: All up to a tag's end.  Only after "=" does a quote open a value, of any length; one that never closes is like other characters.
+_INSIDE = r"""(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+(?:>|\Z)"""
 #: A comment, an element whose content is no text, a tag, or another declaration.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|noscript|template|textarea|title|svg|math|iframe|object|select|button)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
-      | <(?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]{0,65536}+"|'[^']{0,65536}+')*+)>
+    rf"""<!--.*?(?:-->|\Z)
+      | <(?P<raw>script|style|noscript|template|textarea|title|svg|math|iframe|object|select|button)(?=[\s/>]){_INSIDE}.*?(?:</(?P=raw)\s*+>|\Z)
+      | <(?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_INSIDE})
       | <[a-z/!?][^>]*+(?:>|\Z)""", re.I | re.S | re.X)
 #: An attribute's name and its value, which a quote that never closes takes to the end.
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s>"'][^\s>]*)))?""")
@@ -209,7 +211,7 @@ def blocks(page: str) -> tuple[Paths, list[Block]]:
             if open_[i][0] in ended:
                 del open_[i:]
                 break
-        open_.append((tag, paths.below(open_[-1][1], tag, m["attributes"].strip())))
+        open_.append((tag, paths.below(open_[-1][1], tag, m["attributes"].removesuffix(">").strip())))
     add(page[at:])
     end_block()
     return paths, found

@@ -232,6 +232,19 @@ def test_linked_headings_and_sources_are_kept(around):
     assert html_text.main_blocks(f"<body>{menu}{around.format(page)}{menu}") == ["Title", first, "Part", "Source", last]
 
 
+@pytest.mark.parametrize("tag", ["div class=menu data-x='{}'", 'div data-x="{}" class="menu"', "button title='{}'"])
+def test_attribute_values_of_any_length(tag):
+    name, value = tag.split()[0], "<p>Words in a value.</p></button>" * 5000
+    page = f"<article><p>First, to be read.</p><{tag.format(value)}>Menu</{name}><p>Last, to be read.</p></article>"
+    assert html_text.main_blocks(page) == ["First, to be read.", "Last, to be read."]
+
+
+def test_broken_quotes_end_with_their_tag():
+    # Deliberately broken markup, made up for this test.
+    assert html_text.main_blocks("<article><p class='a''>One, and</p><p title=\"b>two, and</p><p>three.</p>") == ["One, and", "two, and", "three."]
+    assert html_text.main_blocks("<p>One, two.</p>" + "<a x=\">\"" * 100_000) == ["One, two."]
+
+
 def test_pipeline_stages_keep_columns(spark):
     import corpus_pipeline
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
