@@ -1,16 +1,18 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
-Every source gets a target in words.  Within each shard of the corpus the words
-are allotted in equal blocks: the next block always goes to the source with the
-highest quotient target / (2 * blocks so far + 1).  Each source then takes its
-quota of blocks from its documents in the shard, in an order drawn from a seed;
-a quota beyond what is there goes through the same documents again.
+Every source gets a target in words.  The words of the mix are allotted in equal
+blocks: the next block always goes to the source with the highest quotient
+target / (2 * blocks so far + 1).  A source's blocks are spread over the shards of
+the corpus by its words there, to the word, so that none are lost to rounding.
+Each source then takes its quota from its documents in the shard, in an order drawn
+from a seed; a quota beyond what is there goes through the same documents again.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -91,17 +93,18 @@ def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source:
     # Sources are compared as text with a mark before it, so that null is a value of its own.
     rows = (rows.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "draw"), F.lit(shards)))
             .withColumn("source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
-    by_name = {"" if s is None else "=" + s: (sizes[s], targets[s]) for s in sizes}
+    blocks = apportion(list(targets.values()), round(sum(targets.values()) / block_words))
+    by_name = {"" if s is None else "=" + s: (sizes[s], targets[s], min(n * block_words, repeats * sizes[s]))
+               for s, n in zip(targets, blocks)}
 
     def quotas(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values("source")
-        totals = [by_name[s] for s in cells["source"]]
-        votes = [target * words / size if size else 0.0 for (size, target), words in zip(totals, cells["words"])]
-        given = apportion(votes, round(sum(votes) / block_words))
-        return cells.assign(quota=[g * block_words for g in given], source_size=[t[0] for t in totals],
-                            target=[float(t[1]) for t in totals])
-
-    cells = (rows.groupBy("shard", "source").agg(F.sum("size").alias("words")).groupBy("shard")
+        cells = cells.sort_values("shard")
+        size, target, quota = by_name[cells["source"].iloc[0]]
+        # Rounding what is due up to each shard carries the remainder to the next; whole numbers of any length keep it exact.
+        due = [quota * words // max(size, 1) for words in accumulate(cells["words"].tolist())]
+        return cells.assign(quota=[n - before for n, before in zip(due, [0, *due])], source_size=size, target=float(target))
+
+    cells = (rows.groupBy("shard", "source").agg(F.sum("size").alias("words")).groupBy("source")
              .applyInPandas(quotas, "shard bigint, source string, words bigint, quota bigint, source_size bigint, target double"))
     drawn = Window.partitionBy("shard", "source").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("start", F.sum("size").over(drawn) - F.col("size")).join(cells, ["shard", "source"])

@@ -120,6 +120,14 @@ def test_mix_meets_targets(spark):
     assert written.n.sum() == out.taken.sum()
 
 
+def test_small_source_keeps_its_target_over_many_shards(spark):
+    rows = [(i, prose(i, 200), "big") for i in range(300)] + [(1000 + i, prose(i, 5), "small") for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for shard_words in (1 << 23, 1000):
+        mixed = mixing.mix_sources(df, shard_words=shard_words).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"))
+        assert all(abs(r.taken - r.target) <= 64 for r in mixed.collect())
+
+
 def test_apportionment_gives_seats_to_highest_quotients():
     votes = [53_000, 24_000, 23_000, 0, 7]
     for seats in (0, 1, 7, 100, 1001):
