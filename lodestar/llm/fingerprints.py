@@ -22,8 +22,8 @@ from lodestar.llm.chunking import gear_hash
 
 #: Bytes of a chunk: at least, usually, at most.
 SHORTEST, USUAL, LONGEST = 8, 32, 128
-#: Hex digits of a digest and of a length in a fingerprint.
-DIGEST, LENGTH = 8, 4
+#: Hex digits of a digest and of a length in a fingerprint; a column's text has less than 2 ** 31 bytes.
+DIGEST, LENGTH = 8, 8
 
 
 def chunk_ends(text: bytes) -> list[int]:
@@ -56,8 +56,8 @@ def fingerprint(text: bytes) -> dict[int, int]:
 
 
 def to_string(weights: dict[int, int]) -> str:
-    """Digests in ascending order, each followed by its length (the largest 4-digit number if longer)."""
-    return "".join(f"{d:0{DIGEST}x}{min(w, 16 ** LENGTH - 1):0{LENGTH}x}" for d, w in sorted(weights.items()))
+    """Digests in ascending order, each followed by its length."""
+    return "".join(f"{d:0{DIGEST}x}{w:0{LENGTH}x}" for d, w in sorted(weights.items()))
 
 
 def from_string(packed: str) -> dict[int, int]:

@@ -191,6 +191,11 @@ def test_next_text_and_likeness(spark):
     assert fingerprints.likeness(same, same) == 1 and fingerprints.from_string(fingerprints.to_string(same)) == same
 
 
+def test_stored_fingerprint_keeps_lengths_of_long_repeats():
+    weights = fingerprints.fingerprint(b"a" * 200_000 + prose(1, 50).encode())
+    assert max(weights.values()) > 65_535 and fingerprints.from_string(fingerprints.to_string(weights)) == weights
+
+
 def test_article_is_kept_and_furniture_dropped():
     page = """<html><body><header><h1>Site</h1></header><nav><a>Home</a></nav><article><h2>Title</h2>
     <p>First &amp; longest  paragraph, with much to say; it goes on.<p>Second<br>one, also with things to say.<p>Short.</p>
