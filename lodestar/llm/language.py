@@ -109,14 +109,16 @@ class ContextTrees:
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_bytes: int = 3_000_000,
           seed: int = 1) -> ContextTrees:
-    """Count contexts in whole texts, about ``sample_bytes`` of them per language.
+    """Count contexts in whole texts, about ``sample_bytes`` of them per language, copies of a text once.
 
     The sample is a share of each language's texts, chosen by hash, so its size
     and that of the trees have a bound whatever the size of the table.  Rows with
     a null text or language are left out.  Without rows there is no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {r["lang"]: r["size"] for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    # Texts are told apart by hash here, so that only those drawn are shuffled.
+    distinct = rows.select("lang", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")).distinct()
+    sizes = {r["lang"]: r["size"] for r in distinct.groupBy("lang").agg(F.sum("size").alias("size")).collect()}
     if not any(sizes.values()):
         return ContextTrees({})
     shares = F.create_map(*(F.lit(x) for name, size in sizes.items() for x in (name, min(1.0, sample_bytes / max(size, 1)))))
@@ -129,7 +131,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_by
                 keys, counts = np.unique(np.concatenate([grams(t.encode()) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": name, "gram": keys, "n": counts})
 
-    counted = (rows.filter(chance < F.element_at(shares, F.col("lang"))).mapInPandas(count, "lang string, gram bigint, n bigint")
+    counted = (rows.filter(chance < F.element_at(shares, F.col("lang"))).distinct().mapInPandas(count, "lang string, gram bigint, n bigint")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     # At most one row per sampled byte.
     table = counted.toPandas().sort_values(["lang", "gram"])

@@ -125,13 +125,16 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_
           seed: int = 1) -> ToxicityModel:
     """Learn lexicon, trees and calibration from about ``sample_rows`` labelled texts, chosen by hash.
 
-    Equal texts share a fold. Trees learn from four folds and the calibration from the fifth; both see features
+    Copies with the same label count once, and equal texts share a fold. Trees learn from four folds and the calibration from the fifth; both see features
     from lexicons that do not know the text's own fold. Rows with a null label or text are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    share = min(1.0, sample_rows / max(rows.count(), 1))
+    # Texts are told apart by hash here, so that only those drawn are shuffled.
+    share = min(1.0, sample_rows / max(rows.select(F.xxhash64("text"), "label").distinct().count(), 1))
     chance = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1e6
-    sample = cut_lineage(rows.filter(chance < share).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")))
+    # Sorted, as the trees' splits depend on the order of rows.
+    drawn = rows.filter(chance < share).distinct().sortWithinPartitions("text", "label")
+    sample = cut_lineage(drawn.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

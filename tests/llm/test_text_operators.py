@@ -166,6 +166,13 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert (scored.toxic == scored.predicted).mean() > 0.97 and scored.score.between(0, 1).all()
 
 
+def test_copies_train_once(spark):
+    texts = [prose(i, 20) for i in range(10)]
+    df = spark.createDataFrame([(t, "x", 0) for t in texts + texts[:1] * 50], "text string, lang string, toxic int")
+    assert language.train(df).levels[0][language.ORDER][1].sum() == sum(map(len, texts))
+    assert toxicity.train(df).lexicon.texts.sum() == len(texts)
+
+
 def test_repetition_counts_equal_brute_force():
     rng = random.Random(11)
     for _ in range(200):
