@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import (byte_bpe, fingerprints, html_text, language, mixing, repetition, simhash, substring_dedup,
-                          toxicity, warc)
+from lodestar.llm import (byte_bpe, fingerprints, html_text, language, mixing, packing, repetition, simhash,
+                          substring_dedup, toxicity, warc)
 from lodestar.llm.texts import held_out, read
 from lodestar.session import run_folder
 
@@ -92,3 +92,14 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     bits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return simhash.near_duplicate_groups(docs).select("doc_id", bits.alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4096 tokens.
+
+    ``tokenizer`` is a tokenizer's file; its default is the 49k word vocabulary in the folder ``TOKENIZER_DIR`` names.
+    """
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
