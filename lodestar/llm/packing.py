@@ -8,11 +8,10 @@ steps.  Only documents longer than a sequence are cut, and a few that fill large
 
 from __future__ import annotations
 
-import os
 import re
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,44 +106,32 @@ def _powers_of_two(pieces: list[Piece]) -> list[list[Piece]]:
     return found
 
 
-class WordTokenizer:
-    """Token ids by a tokenizer that drops white space, so that each word's ids can be kept for later texts.
+class WordTokenizer(dict):
+    """Token ids by a tokenizer that drops white space and case; it holds each word's ids for later texts.
 
     A file of the ``tokenizers`` library describes it.  Strings of special tokens are
-    ordinary text.  ``memory`` bounds the words that are kept; it changes the speed only.
+    ordinary text.  ``memory`` bounds the words that are held; it changes the speed only.
     """
 
-    #: Signs at a word's end are split off by the tokenizer too, and it ignores case.
-    ENDING = re.compile(rb"(.*[a-z0-9])([.,;:!?]+)", re.S)
+    #: The tokenizer parts letters and digits from signs anyway, so a space between them changes nothing.
+    BEFORE_SIGN = re.compile(rb"[a-z0-9](?=[.,;:!?])")
 
-    def __init__(self, description: str, memory: int = 1_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallel part
+    def __init__(self, description: str, memory: int = 1_200_000):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
         self.memory = memory
-        self.words: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.memory:
+            self.clear()
+        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            return b"".join(map(self.words.__getitem__, words))
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.words) > self.memory:
-            self.words.clear()
-        parts = {}
-        for word in words.difference(self.words):
-            plain = word.lower()
-            ending = self.ENDING.fullmatch(plain)
-            parts[word] = ending.groups() if ending else (plain,)
-        new = list(set().union(*parts.values()).difference(self.words))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
-        self.words.update((w, b"".join(map(self.words.__getitem__, own))) for w, own in parts.items())
+        return b"".join(map(self.__getitem__, self.BEFORE_SIGN.sub(rb"\g<0> ", text.lower()).split()))
 
 
 #: Tokenizers by description: a worker keeps its words from task to task.
