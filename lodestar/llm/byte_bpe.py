@@ -13,6 +13,8 @@ of merges, so a pre-token of a million bytes is no problem.
 from __future__ import annotations
 
 import base64
+import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -213,28 +215,31 @@ class ByteBpe:
 def with_tokens(df: DataFrame, ranks: dict[bytes, int], text: str = "text", check: bool = False) -> DataFrame:
     """Append ``token_ids``, the text's ids as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
-    With ``check`` the ids are decoded again and ``decoded`` holds the bytes.  A
-    null or empty text has no ids.  Text that looks like a special token is
-    ordinary text.  ``ranks`` is a vocabulary, about a megabyte, and travels
-    with the task.
+    With ``check`` the ids are decoded again: ``intact`` tells whether they give the
+    same text, ``decoded_sha256`` is the digest of what they give.  A null or empty text
+    has no ids.  Text that looks like a special token is ordinary text.  ``ranks`` is a
+    vocabulary, about a megabyte, and travels with the task.  A task holds the ids of a
+    few hundred texts at a time.
     """
     shared = df.sparkSession.sparkContext.broadcast(ranks)
-    coders: list[ByteBpe] = []
-
-    def coder() -> ByteBpe:
-        if not coders:
-            coders.append(ByteBpe(shared.value))
-        return coders[0]
-
-    @F.arrow_udf("struct<token_ids:binary,n_tokens:bigint,decoded:binary>")
-    def encode(column: pa.Array) -> pa.Array:
-        ids = coder().encode([t or "" for t in column.to_pylist()])
-        return struct_array({
-            "token_ids": pa.array(ids, pa.binary()),
-            "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
-            "decoded": pa.array([coder().decode(x) for x in ids] if check else [None] * len(ids), pa.binary())})
-
-    return append(df, encode(F.col(text).cast("string")), ["token_ids", "n_tokens"] + ["decoded"] * check)
+    names = ["token_ids", "n_tokens"] + ["intact", "decoded_sha256"] * check
+
+    @F.arrow_udf("struct<token_ids:binary,n_tokens:bigint,intact:boolean,decoded_sha256:string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = ByteBpe(shared.value)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                texts = [t or "" for t in batch.slice(at, 500).to_pylist()]
+                ids = coder.encode(texts)
+                same, digests = [None] * len(texts), [None] * len(texts)
+                for i, text in enumerate(texts if check else ()):
+                    decoded = coder.decode(ids[i])
+                    same[i], digests[i] = decoded == text.encode(), hashlib.sha256(decoded).hexdigest()
+                yield struct_array({
+                    "token_ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    "intact": pa.array(same, pa.bool_()), "decoded_sha256": pa.array(digests, pa.string())})
+
+    return append(df, encode(F.col(text).cast("string")), names)
 
 
 def decode_tokens(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -> DataFrame:

@@ -78,18 +78,18 @@ def likeness(a: dict[int, int], b: dict[int, int]) -> float:
     return min(containment(a, b), containment(b, a))
 
 
-def with_next_text(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def with_next_text(df: DataFrame, key: str = "doc_id", text: str = "text", range_bytes: int = 1 << 25) -> DataFrame:
     """``key``, ``text`` and ``next_text``, that of the next row by ascending key; the last row gets the first's.
 
-    Keys are cut into ranges of about equal counts and each range is sorted by
-    itself; the first text of a range also goes to the end of the range before.
+    Keys are cut into ranges of equal counts, about ``range_bytes`` bytes of text each, and
+    each range is sorted by itself; the first text of a range also goes to the end of the range before.
     So one shuffle moves each text once, whatever the number of rows.  A null
     text counts as empty, null keys come last and equal keys are ordered by text.
     """
     spark = df.sparkSession
     rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range bounds are one number per shuffle partition.
+    # A range is one task's work; of more than 20,000 ranges the bounds would be much for one machine, so they grow instead.
+    parts = min(20_000, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes + 1)
     shares = F.array(*(F.lit(i / parts) for i in range(1, parts))) if parts > 1 else F.array(F.lit(0.5))
     bounds = np.unique(np.array(rows.agg(F.percentile_approx("key", shares, F.lit(100 * parts))).first()[0] or [], np.int64))
 
@@ -114,7 +114,7 @@ def with_next_text(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                                                          F.col("before").alias("range"), F.lit(True).alias("borrowed")))
     order = Window.partitionBy("range").orderBy("borrowed", F.col("key").asc_nulls_last(), "text")
     return (placed.select(F.col("key").cast("long"), "text", "range", F.lit(False).alias("borrowed")).union(borrowed)
-            .withColumn("next_text", F.lead("text").over(order)).filter(~F.col("borrowed"))
+            .repartition(parts, "range").withColumn("next_text", F.lead("text").over(order)).filter(~F.col("borrowed"))
             .select(F.col("key").alias(key), F.col("text").alias(text), "next_text"))
 
 

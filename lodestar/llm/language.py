@@ -11,12 +11,12 @@ The language with the shortest code wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex as re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from lodestar.llm.texts import append, struct_array, utf8
 
 ORDER = 4
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"\p{L}")
 
 
 def grams(text: bytes, order: int = ORDER) -> np.ndarray:
@@ -43,13 +43,18 @@ class ContextTrees:
     how often each occurred; shorter contexts are sums over these.
     """
 
-    SLOTS = 1 << 20
+    #: Costs at hand, for all languages together.
+    COSTS = 1 << 22
 
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(counts)
         self.levels = [[self._level(*counts[name], order) for order in range(ORDER + 1)] for name in self.languages]
-        self.keys = np.full(self.SLOTS, -1, dtype=np.int64)      # grams whose costs are at hand
-        self.costs = np.zeros((self.SLOTS, len(self.languages)), dtype=np.float32)
+        slots = 1 << (self.COSTS // max(len(self.languages), 1)).bit_length() - 1
+        self.keys = np.full(slots, -1, dtype=np.int64)           # grams whose costs are at hand
+        self.costs = np.zeros((slots, len(self.languages)))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * 0x9E3779B97F4A7C1 >> 40) & len(self.keys) - 1
 
     @staticmethod
     def _level(keys: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
@@ -82,20 +87,16 @@ class ContextTrees:
         for at in range(0, len(text), 1 << 20):
             lead = min(at, ORDER)
             keys = grams(text[at - lead:at + (1 << 20)])[lead:]
-            slot = (keys * 0x9E3779B97F4A7C1 >> 40) & self.SLOTS - 1
+            slot = self._slot(keys)
             new = np.flatnonzero(self.keys[slot] != keys)
-            missing = np.unique(keys[new])
-            if len(missing):
-                costs = np.stack([self._bits(levels, missing) for levels in self.levels], axis=1)
-                total += costs[np.searchsorted(missing, keys[new])].sum(axis=0)
-                keep = np.ones(len(keys), dtype=bool)
-                keep[new] = False
-                total += self.costs[slot[keep]].sum(axis=0, dtype=np.float64)
-                place = (missing * 0x9E3779B97F4A7C1 >> 40) & self.SLOTS - 1
-                place, first = np.unique(place, return_index=True)
-                self.keys[place], self.costs[place] = missing[first], costs[first]
-            else:
-                total += self.costs[slot].sum(axis=0, dtype=np.float64)
+            costs = self.costs[slot]
+            if len(new):
+                missing, which = np.unique(keys[new], return_inverse=True)
+                found = np.stack([self._bits(levels, missing) for levels in self.levels], axis=1)
+                costs[new] = found[which]
+                place, first = np.unique(self._slot(missing), return_index=True)
+                self.keys[place], self.costs[place] = missing[first], found[first]
+            total += costs.sum(axis=0)  # in the order of the text, whatever was at hand
         return total
 
     def predict(self, text: bytes) -> tuple[str, float]:
@@ -107,9 +108,9 @@ class ContextTrees:
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000.0)).sum())
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_bytes: int = 3_000_000,
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_bytes: int = 12_000_000,
           seed: int = 1) -> ContextTrees:
-    """Count contexts in whole texts, about ``sample_bytes`` of them per language, copies of a text once.
+    """Count contexts in whole texts, about ``sample_bytes`` of them shared by all languages, copies of a text once.
 
     The sample is a share of each language's texts, chosen by hash, so its size
     and that of the trees have a bound whatever the size of the table.  Rows with
@@ -121,7 +122,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_by
     sizes = {r["lang"]: r["size"] for r in distinct.groupBy("lang").agg(F.sum("size").alias("size")).collect()}
     if not any(sizes.values()):
         return ContextTrees({})
-    shares = F.create_map(*(F.lit(x) for name, size in sizes.items() for x in (name, min(1.0, sample_bytes / max(size, 1)))))
+    shares = F.create_map(*(F.lit(x) for name, size in sizes.items() for x in (name, min(1.0, sample_bytes / len(sizes) / max(size, 1)))))
     chance = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1e6
     names = sorted(sizes)
 

@@ -48,9 +48,9 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labelled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Text and toxicity label of the documents outside the held-out fifth."""
-    labels = read(spark, base_dir, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return read(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    """A sample of texts with their toxicity label, from the documents outside the held-out fifth."""
+    labels = read(spark, base_dir, "labels").filter(~held_out(F.col("doc_id")))
+    return toxicity.draw_labelled(read(spark, base_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document and digests of its token ids and of what they decode to."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     return byte_bpe.with_tokens(docs, vocabulary(), check=True).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,12 +58,9 @@ def remove_units(text: bytes, min_bytes: int, elsewhere: np.ndarray) -> tuple[by
     first, last, digests = units(text, min_bytes)
     own = np.array(digests, dtype=np.uint64)
     gone = np.isin(own, elsewhere)
-    _, earliest = np.unique(own, return_index=True)
-    repeat = np.ones(len(own), dtype=bool)
-    repeat[earliest] = False
-    for i in np.flatnonzero(repeat & ~gone).tolist():
-        # A repeat that overlaps its first occurrence (a long run of one sign) only goes as far as it is new.
-        gone[i] = first[i] >= last[np.flatnonzero(own == own[i])[0]]
+    _, earliest, which = np.unique(own, return_index=True, return_inverse=True)
+    # A repeat that overlaps its first occurrence (a long run of one sign) only goes as far as it is new.
+    gone |= first >= last[earliest[which]]
     spans: list[tuple[int, int]] = []
     for a, b in zip(first[gone].tolist(), last[gone].tolist()):
         if spans and a <= spans[-1][1]:

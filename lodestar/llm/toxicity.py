@@ -57,7 +57,7 @@ def features(text: str, weigh) -> list[float]:
     n, chars = max(len(own), 1), max(len(text), 1)
     near = sum(not SECOND_PERSON.isdisjoint(own[max(0, i - 3):i + 4]) for i in strong)
     letters = sum(map(len, own)) or 1
-    return [min(len(strong), 50), len(strong) / n, max(weights, default=0.0), sum(weights) / n, near / max(len(strong), 1),
+    return [len(strong), len(strong) / n, max(weights, default=0.0), sum(weights) / n, near / max(len(strong), 1),
             sum(map(str.isupper, text)) / letters if not text.islower() else 0.0,
             sum(map(text.count, ",.;:?!")) / chars, text.count("!") / chars,
             len(_DISGUISED.findall(text)) / n, len(_STRETCHED.findall(text)) / n]
@@ -121,19 +121,33 @@ def _with_features(df: DataFrame, lexicon: Lexicon, text: str, fold: str | None
     return df.withColumn("features", measure(F.col(text).cast("string"), F.col(fold) if fold else F.lit(0)))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 12_000,
-          seed: int = 1) -> ToxicityModel:
-    """Learn lexicon, trees and calibration from about ``sample_rows`` labelled texts, chosen by hash.
+def draw_labelled(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+                  sample_rows: int = 12_000, seed: int = 1) -> DataFrame:
+    """``text`` and ``label`` of about ``sample_rows`` labelled documents, chosen by hash; copies with the same label count once.
 
-    Copies with the same label count once, and equal texts share a fold. Trees learn from four folds and the calibration from the fifth; both see features
-    from lexicons that do not know the text's own fold. Rows with a null label or text are left out.
+    Labels are matched with ids and hashes only, so no text is moved but those drawn.
+    Rows with a null id, label or text are left out.
+    """
+    hashes = documents.filter(F.col(text).isNotNull()).select(F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
+    known = labels.select(F.col(key).alias("id"), F.col(label).alias("label")).dropna()
+    distinct = cut_lineage(hashes.join(known, "id").groupBy("hash", "label").agg(F.min("id").alias("id")))
+    share = min(1.0, sample_rows / max(distinct.count(), 1))
+    # As many rows as are drawn, so their number is bounded.
+    drawn = distinct.filter(F.pmod(F.xxhash64(F.lit(seed), "hash"), F.lit(1_000_000)) / 1e6 < share).select("id", "label")
+    texts = documents.select(F.col(key).alias("id"), F.col(text).alias(text)).join(F.broadcast(drawn), "id")
+    return texts.select(text, F.col("label").alias(label)).distinct()
+
+
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", seed: int = 1) -> ToxicityModel:
+    """Learn lexicon, trees and calibration from labelled texts, such as ``draw_labelled`` gives.
+
+    Copies with the same label count once, and equal texts share a fold. Trees learn from
+    four folds and the calibration from the fifth; both see features from lexicons that do
+    not know the text's own fold. Rows with a null label or text are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    # Texts are told apart by hash here, so that only those drawn are shuffled.
-    share = min(1.0, sample_rows / max(rows.select(F.xxhash64("text"), "label").distinct().count(), 1))
-    chance = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1e6
     # Sorted, as the trees' splits depend on the order of rows.
-    drawn = rows.filter(chance < share).distinct().sortWithinPartitions("text", "label")
+    drawn = rows.distinct().repartition("text").sortWithinPartitions("text", "label")
     sample = cut_lineage(drawn.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

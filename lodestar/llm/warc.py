@@ -156,9 +156,11 @@ def write_bundles(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     return pages.sparkSession.read.schema(INDEX).parquet(index)
 
 
-def read_records(index: DataFrame) -> DataFrame:
+def read_records(index: DataFrame, task_frames: int = 32) -> DataFrame:
     """The records that ``index`` lists, each frame being read once; filter the index to read a few.
 
+    The number of tasks follows that of the frames, about ``task_frames`` for each.
+
     Returns ``record, url, record_type, payload, payload_bytes, payload_digest, refers_to``.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,6 +176,8 @@ def read_records(index: DataFrame) -> DataFrame:
                         rows = [parse_record(plain[p["start"]:p["start"] + p["size"]]) for p in places]
                         yield pd.DataFrame(rows).astype({"record": "Int64", "refers_to": "Int64"})
 
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    # The index is small beside the records, so Spark would take it for the work of one task.
+    tasks = -(-index.select("bundle", "frame").distinct().count() // task_frames) or 1
+    frames = index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame").agg(F.collect_list(F.struct("start", "size")).alias("places"))
     return frames.mapInPandas(read, "record bigint, url string, record_type string, payload binary, payload_bytes bigint, "
                                     "payload_digest string, refers_to bigint")

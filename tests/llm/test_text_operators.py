@@ -148,6 +148,7 @@ def test_archive_round_trip_and_lookup(spark):
     for i, _, payload in pages:
         assert out[i].payload_digest == hashlib.sha1(payload or b"").hexdigest() and out[i].payload_bytes == len(payload or b"")
         assert i == 1 or bytes(out[i].payload) == (payload or b"")
+    assert warc.read_records(index, task_frames=1).rdd.getNumPartitions() == index.select("bundle", "frame").distinct().count() > 1
     one = warc.read_records(index.filter("record = 6")).collect()
     assert len(one) == 1 and bytes(one[0].payload) == other
 
@@ -166,6 +167,57 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert (scored.toxic == scored.predicted).mean() > 0.97 and scored.score.between(0, 1).all()
 
 
+def test_code_lengths_match_plain_counting():
+    """Each byte: with the longest context that knows it, after an escape from every longer one."""
+    texts = {"x": b"abracadabra abba", "y": b"banana bandana"}
+    trees = language.ContextTrees({name: np.unique(language.grams(t), return_counts=True) for name, t in texts.items()})
+
+    def plain(learnt: bytes, text: bytes) -> float:
+        pad, bits = b" " * language.ORDER, 0.0
+        learnt, text = pad + learnt, pad + text
+        for i in range(language.ORDER, len(text)):
+            for order in range(language.ORDER, -1, -1):
+                after = Counter(learnt[k] for k in range(language.ORDER, len(learnt)) if learnt[k - order:k] == text[i - order:i])
+                if not after:
+                    continue
+                weight = after.total() + len(after)
+                if text[i] in after:
+                    bits += np.log2(weight / after[text[i]])
+                    break
+                bits += np.log2(weight / len(after))
+            else:
+                bits += 8
+        return bits
+
+    for text in (b"abba", b"a banana", b"zz", b"cab abba cab"):
+        first = trees.code_lengths(text)
+        assert first == pytest.approx([plain(texts["x"], text), plain(texts["y"], text)])
+        assert (trees.code_lengths(text) == first).all()  # now from the costs at hand
+    assert trees.predict("½ ² Ⅷ 10".encode()) == ("und", 0.0)
+
+
+def test_labelled_sample(spark):
+    docs = spark.createDataFrame([(i, prose(i % 30, 20)) for i in range(60)] + [(60, None)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 30 = 0) as toxic")
+    drawn = toxicity.draw_labelled(docs, labels).toPandas()
+    assert sorted(zip(drawn.text, drawn.toxic)) == sorted((prose(i, 20), int(i == 0)) for i in range(30))
+    assert 2 < toxicity.draw_labelled(docs, labels, sample_rows=12).count() < 25
+
+
+def test_repeats_are_cut_from_a_long_text_in_proportion_to_its_length():
+    passage = prose(12, 40).encode() + b" "
+    rest, spans = substring_dedup.remove_units(passage * 40_000, 100, np.empty(0, np.uint64))
+    assert len(rest) < 3 * len(passage) and len(spans) == 1
+
+
+def test_next_text_over_many_ranges(spark):
+    rows = [(i * 7 % 101, prose(i, 5)) for i in range(101)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    found = {r.doc_id: (r.text, r.next_text) for r in fingerprints.with_next_text(df, range_bytes=300).collect()}
+    assert found == {i: (texts[i], texts[(i + 1) % 101]) for i in texts}
+
+
 def test_copies_train_once(spark):
     texts = [prose(i, 20) for i in range(10)]
     df = spark.createDataFrame([(t, "x", 0) for t in texts + texts[:1] * 50], "text string, lang string, toxic int")
@@ -268,8 +320,22 @@ def test_broken_quotes_end_with_their_tag():
 def test_pipeline_stages_keep_columns(spark):
     import corpus_pipeline
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    docs = spark.read.parquet(f"{base}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[1:-1]:
-        assert stage(spark, docs, base).columns == docs.columns
     out = corpus_pipeline.run(spark, base).toPandas()
     assert len(out) and out.intact.all() and (out.n_tokens == out.token_ids.str.len() // 4).all()
+
+
+def test_pipeline_stages_on_odd_rows(spark, odd):
+    """Columns named like those that stages add come through as they were."""
+    import corpus_pipeline
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    added = ["predicted", "component_id", "removed_spans", "removed_bytes", "source_size", "target", "taken", "columns", "nth pass"]
+    docs = odd.withColumns({"n_chars": F.length("text").cast("long")} | {c: F.lit(c) for c in added})
+    for name, stage in corpus_pipeline.STAGES:
+        for rows in (docs, docs.limit(0)):
+            out = stage(spark, rows, base)
+            found = out.toPandas()
+            assert len(found) or rows is not docs, name
+            if stage is not corpus_pipeline.encode:
+                assert out.columns == docs.columns
+                assert all((found[c] == c).all() for c in added), name
+                assert (found.text.str.len().fillna(-1) == found.n_chars.fillna(-1)).all(), name
