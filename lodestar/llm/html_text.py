@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +34,7 @@ _MARKUP = re.compile(
       | <[a-z/!?][^>]*+(?:>|\Z)""", re.I | re.S | re.X)
 #: An attribute's name and its value, which a quote that never closes takes to the end.
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s>"'][^\s>]*)))?""")
-_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_PARTS = re.compile(r"[A-Z]?[a-zß-ÿ]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
 #: Tags that stand inside a line of text and start no block.
@@ -44,14 +46,23 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 #: Tags that hold no article text.
 FURNITURE_TAGS = frozenset("head nav footer aside form menu dialog fieldset".split())
-#: Words in a class, id or role that mark menus, adverts, notices, reader comments and the like.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr login menu modal nav navbar navigation newsletter "
-    "notice notices pager pagination popup promo promoted promotion recommended related replies reply search share sharing "
-    "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
-#: Marks of what readers wrote, which can be much longer than the article.
-READER_NAMES = frozenset("comment comments disqus replies reply".split())
+#: Marks of what readers wrote, which can be much longer than the article; in English, German, French and Spanish.
+READER_NAMES = frozenset("comment comments disqus replies reply kommentar kommentare leserkommentare commentaire commentaires "
+                         "comentario comentarios".split())
+#: Marks of adverts; only these also take words out of a line of text.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored werbung anzeige anzeigen "
+                         "publicité publicite publicidad anuncio anuncios".split())
+#: Words in a class, id or role that mark menus, notices and the like, in the same languages.
+FURNITURE_NAMES = READER_NAMES | ADVERT_NAMES | frozenset(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr "
+    "login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion recommended "
+    "related search share sharing sidebar signup social subscribe subscription toolbar widget "
+    "anmeldung fusszeile fußzeile hinweis hinweise menü seitenleiste suche teilen "
+    "avis connexion partager recherche aviso avisos buscar compartir lateral menú".split())
+#: Words beside these that say nothing about content, only about place and form.
+LAYOUT_NAMES = frozenset("area bar block body bottom box button col container content form global group header icon inner item items "
+                         "left link links list main outer page panel post posts primary right row secondary section site text title "
+                         "top wrap wrapper".split())
 #: These hold the page's head outside an article and the article's title inside.
 HEADER_NAMES = frozenset({"header", "masthead"})
 #: What a whole page hangs on: names on these say nothing about their text.
@@ -78,17 +89,39 @@ class Block:
     linked: int
 
 
+def _marks(tag: str, attributes: str, names: frozenset[str]) -> tuple[dict[str, bool], bool]:
+    """Names that speak for furniture, each with whether it stands for what readers wrote; whether the text may overrule them.
+
+    A name with other words than furniture and layout may be taken from what the part is
+    about, as generated ids are, and so may any id of a section.  Ids of headings always are.
+    """
+    found, doubtful = {}, True
+    values = {kind.lower(): "".join(value) for kind, *value in reversed(_ATTRIBUTE.findall(attributes))}
+    # Text that is hidden until found is folded up for readers to open.
+    if values.get("hidden", "until-found").lower() != "until-found" or values.get("aria-hidden", "").lower() == "true":
+        found["<hidden>"], doubtful = False, False
+    for kind in ("class", "id", "role"):
+        for name in values.get(kind, "").split() if kind != "id" or tag not in HEADINGS else ():
+            parts = [p.lower() for p in _PARTS.findall(name)]
+            if not names.isdisjoint(parts) and parts[0] not in ("has", "with", "no"):
+                found[name] = not READER_NAMES.isdisjoint(parts)
+                doubtful &= (kind == "id" and tag == "section" and not found[name]
+                             or not all(p in names or p in LAYOUT_NAMES for p in parts))
+    return found, bool(found) and doubtful
+
+
 class Paths:
     """Tag paths as a tree: a path is its last tag, with class and id, below the path of the tag around it.
 
-    ``marks`` are the tags and names at the end of a path that speak for furniture,
-    each with whether it stands for what readers wrote.
+    Paths are numbered from the root down, so sums over all that a path holds take one
+    pass from the last number to the first, however deep the tree is.
     """
 
     def __init__(self):
         self.numbers: dict[tuple[int, str], int] = {}
         self.parents, self.tags, self.article = [0], [""], [False]
         self.marks: list[dict[str, bool]] = [{}]
+        self.doubtful: list[int] = []
 
     def below(self, parent: int, tag: str, attributes: str) -> int:
         number = self.numbers.get((parent, tag + attributes))
@@ -98,61 +131,28 @@ class Paths:
             self.parents.append(parent)
             self.tags.append(tag)
             self.article.append(self.article[parent] or tag in ARTICLE_TAGS)
-            marks = {} if tag in TRUNK else self._named(attributes, names)
+            marks, doubtful = _marks(tag, attributes, names) if attributes and tag not in TRUNK else ({}, False)
             if tag in FURNITURE_TAGS or tag == "header" and not self.article[parent]:
-                marks[f"<{tag}>"] = False
+                marks[f"<{tag}>"], doubtful = False, False
             self.marks.append(marks)
+            if doubtful:
+                self.doubtful.append(number)
         return number
 
-    @staticmethod
-    def _named(attributes: str, names: frozenset[str]) -> dict[str, bool]:
-        found = {}
-        values = {kind.lower(): "".join(value) for kind, *value in reversed(_ATTRIBUTE.findall(attributes))}
-        # Text that is hidden until found is folded up for readers to open.
-        if values.get("hidden", "until-found").lower() != "until-found" or values.get("aria-hidden", "").lower() == "true":
-            found["<hidden>"] = False
-        for kind in ("class", "id", "role"):
-            for name in values.get(kind, "").split():
-                parts = [p.lower() for p in _PARTS.findall(name)]
-                if not names.isdisjoint(parts) and parts[0] not in ("has", "with", "no"):
-                    found[name] = not READER_NAMES.isdisjoint(parts)
+    def held(self, own: Iterable[float]) -> list[float]:
+        """What each path and all below it have together."""
+        total = list(own)
+        for p in range(len(total) - 1, 0, -1):
+            total[self.parents[p]] += total[p]
+        return total
+
+    def within(self, chosen: Callable[[int], object]) -> list[bool]:
+        """Whether a path or one that it hangs on is chosen."""
+        found = [bool(chosen(0))]
+        for p in range(1, len(self.parents)):
+            found.append(found[self.parents[p]] or bool(chosen(p)))
         return found
 
-    def furniture(self, text: dict[int, int]) -> set[int]:
-        """Those of the paths in ``text`` that are furniture, given the length of each one's text outside links.
-
-        A mark on a wrapper says nothing if the wrapper holds the article: an article
-        or main element longer than all unmarked text, or most of the text of the
-        page's unmarked article or main element, or of the page if it has none.
-        """
-        chains = {p: self.chain(p) for p in text}
-        if not any(self.marks[part] for chain in chains.values() for part in chain):
-            return set()
-        held: dict[int, int] = {}
-        for p, chain in chains.items():
-            for part in chain:
-                held[part] = held.get(part, 0) + text[p]
-        lifted: set[int] = set()
-
-        def marks(path: int) -> dict[str, bool]:
-            return {name: reader for part in self.chain(path) if part not in lifted for name, reader in self.marks[part].items()}
-
-        articles = {p: marks(p) for p in held if self.tags[p] in ARTICLE_TAGS}
-        wrapped = max((p for p, m in articles.items() if m and not any(m.values())), key=held.get, default=None)
-        if wrapped is not None and held[wrapped] > sum(n for p, n in text.items() if not marks(p)):
-            lifted.update(self.chain(wrapped))
-        scope = max((p for p in articles if not marks(p)), key=held.get, default=0)
-        over = {p: marks(p) for p in text}
-        sizes: dict[str, int] = {}
-        for p, chain in chains.items():
-            for name in over[p] if scope in chain else ():
-                sizes[name] = sizes.get(name, 0) + text[p]
-        free = sum(n for p, n in text.items() if scope in chains[p] and not over[p])
-        readers = {name for found in over.values() for name, reader in found.items() if reader}
-        void = {name for name, size in sizes.items() if 2 * size > held[scope]
-                and size > (READER_SHARE if name in readers else WRAPPER_SHARE) * (size + free)}
-        return {p for p, found in over.items() if (found.keys() - void if scope in chains[p] else found)}
-
     def chain(self, path: int) -> list[int]:
         """The path and all that it hangs on, up to the root."""
         found = [path]
@@ -161,25 +161,110 @@ class Paths:
             found.append(path)
         return found
 
+    def furniture(self, blocks: list[Block]) -> list[bool]:
+        """Which paths are furniture.
+
+        A doubtful mark counts only if the part reads unlike the page's unmarked text:
+        mostly links, or much shorter blocks.  Any mark on a wrapper says nothing if the
+        wrapper holds the article: an article or main element longer than all unmarked
+        text, or most of the text of the page's unmarked article or main element, or of
+        the page if it has none.
+        """
+        marks = self.marks
+        if not any(marks):
+            return [False] * len(marks)
+        text, count, linked = ([0] * len(marks) for _ in range(3))
+        for b in blocks:
+            text[b.path] += len(b.text) - b.linked
+            linked[b.path] += b.linked
+            count[b.path] += 1
+        held, parts, links = self.held(text), self.held(count), self.held(linked)
+        marked = self.within(marks.__getitem__)
+        free = sum(n for n, m in zip(text, marked) if not m)
+        usual = free / max(1, sum(n for n, m in zip(count, marked) if not m))
+        void = {p for p in self.doubtful if self.tags[p] in HEADINGS or links[p] <= LINK_SHARE * (links[p] + held[p])
+                and held[p] >= THRESHOLD * usual * parts[p]}
+        marks = [{} if p in void else m for p, m in enumerate(marks)]
+
+        marked = self.within(marks.__getitem__)
+        free = sum(n for n, m in zip(text, marked) if not m)
+        readers = self.within(lambda p: any(marks[p].values()))
+        articles = [p for p, tag in enumerate(self.tags) if tag in ARTICLE_TAGS]
+        wrapped = max((p for p in articles if marked[p] and not readers[p]), key=held.__getitem__, default=None)
+        if wrapped is not None and held[wrapped] > free:
+            for p in self.chain(wrapped):
+                marks[p] = {}
+            marked = self.within(marks.__getitem__)
+        scope = max((p for p in articles if not marked[p]), key=held.__getitem__, default=0)
+        inside = self.within(scope.__eq__)
+        free = sum(n for n, m, i in zip(text, marked, inside) if i and not m)
+        sizes = self._named_sizes(marks, held, scope)
+        ignored = {name for name, (size, reader) in sizes.items() if 2 * size > held[scope]
+                   and size > (READER_SHARE if reader else WRAPPER_SHARE) * (size + free)}
+        return self.within(lambda p: marks[p].keys() - ignored if inside[p] else marks[p])
+
+    def _named_sizes(self, marks: list[dict[str, bool]], held: list[float], scope: int) -> dict[str, tuple[float, bool]]:
+        """Text under each name in ``scope``, parts inside others of that name counted once."""
+        below: list[list[int]] = [[] for _ in marks]
+        for p in range(1, len(marks)):
+            below[self.parents[p]].append(p)
+        sizes: dict[str, tuple[float, bool]] = {}
+        open_: Counter[str] = Counter()
+        waiting = [(scope, True)]
+        while waiting:
+            p, enter = waiting.pop()
+            for name, reader in marks[p].items():
+                if enter and not open_[name]:
+                    size, known = sizes.get(name, (0, False))
+                    sizes[name] = size + held[p], known or reader
+                open_[name] += 1 if enter else -1
+            if enter:
+                waiting.append((p, False))
+                waiting += [(child, True) for child in below[p]]
+        return sizes
+
+
+class OpenTags:
+    """The tags around a place in the page, with their paths."""
+
+    def __init__(self):
+        self.tags: list[tuple[str, int]] = [("", 0)]
+        self.count: Counter[str] = Counter()
+
+    def push(self, tag: str, path: int) -> None:
+        self.tags.append((tag, path))
+        self.count[tag] += 1
+
+    def close(self, tags: Collection[str], shields: Collection[str] = ()) -> None:
+        """Close the innermost tag of these and all in it, unless a shield stands between."""
+        if any(map(self.count.__getitem__, tags)):
+            depth = len(self.tags) - 1
+            while self.tags[depth][0] not in tags:
+                if self.tags[depth][0] in shields:
+                    return
+                depth -= 1
+            self.count.subtract(tag for tag, _ in self.tags[depth:])
+            del self.tags[depth:]
+
 
 def blocks(page: str) -> tuple[Paths, list[Block]]:
-    """Text blocks in page order; character references are decoded and white space is one space."""
-    paths, found = Paths(), []
-    open_: list[tuple[str, int]] = [("", 0)]
+    """Text blocks in page order; character references are decoded, white space is one space, adverts in a line are left out."""
+    paths, found, open_ = Paths(), [], OpenTags()
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
+    advert, nested = "", 0               # inline tag of an advert, and how many of that tag are open in it
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, advert
         text = _SPACE.sub(" ", "".join(pieces)).strip()
         if text:
-            found.append(Block(open_[-1][1], text, min(linked, len(text))))
+            found.append(Block(open_.tags[-1][1], text, min(linked, len(text))))
         pieces.clear()
-        linked = 0
+        linked, advert = 0, ""
 
     def add(text: str) -> None:
         nonlocal linked
-        if text:
+        if text and not advert:
             pieces.append(html.unescape(text) if "&" in text else text)
             linked += len(pieces[-1]) * in_link
 
@@ -190,6 +275,12 @@ def blocks(page: str) -> tuple[Paths, list[Block]]:
         if tag == "a":
             in_link = not m["end"]
         if not tag or tag in INLINE:
+            if advert and tag == advert:
+                nested += -1 if m["end"] else 1
+                advert = advert if nested else ""
+            elif tag and not advert and not m["end"] and tag not in VOID and len(m["attributes"]) > 1:
+                if (marked := _marks(tag, m["attributes"], ADVERT_NAMES))[0].keys() - {"<hidden>"} and not marked[1]:
+                    advert, nested = tag, 1
             continue
         if tag == "br":
             pieces.append(" ")
@@ -198,20 +289,12 @@ def blocks(page: str) -> tuple[Paths, list[Block]]:
         if tag in VOID:
             continue
         if m["end"]:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
-            if depth:
-                del open_[depth:]
+            open_.close((tag,))
             continue
-        if open_[-1][0] == "p":
-            open_.pop()
-        ended, shields = ENDS.get(tag, ((), ()))
-        for i in range(len(open_) - 1, 0, -1) if ended else ():
-            if open_[i][0] in shields:
-                break
-            if open_[i][0] in ended:
-                del open_[i:]
-                break
-        open_.append((tag, paths.below(open_[-1][1], tag, m["attributes"].removesuffix(">").strip())))
+        if open_.tags[-1][0] == "p":
+            open_.close(("p",))
+        open_.close(*ENDS.get(tag, ((), ())))
+        open_.push(tag, paths.below(open_.tags[-1][1], tag, m["attributes"].removesuffix(">").strip()))
     add(page[at:])
     end_block()
     return paths, found
@@ -226,59 +309,55 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 def main_blocks(page: str) -> list[str]:
     """The article's blocks in page order."""
     paths, every = blocks(page)
-    plain: dict[int, int] = {}
-    for b in every:
-        plain[b.path] = plain.get(b.path, 0) + len(b.text) - b.linked
-    furniture = paths.furniture(plain)
-    found = [b for b in every if b.path not in furniture]
+    furniture = paths.furniture(every)
+    found = [b for b in every if not furniture[b.path]]
     if not found:
         return []
     path = np.array([b.path for b in found])
     length = np.array([len(b.text) for b in found], dtype=float)
     marks = np.array([sum(map(b.text.count, ",.;:?!")) for b in found], dtype=float)
-    count = np.bincount(path)
-    text = np.bincount(path, weights=length)
-    menus = np.bincount(path, weights=[b.linked for b in found]) > LINK_SHARE * text
+    count = np.bincount(path, minlength=len(furniture))
+    text = np.bincount(path, weights=length, minlength=len(furniture))
+    menus = np.bincount(path, weights=[b.linked for b in found], minlength=len(furniture)) > LINK_SHARE * text
     fused = np.zeros(len(count))
-    for per_path in (text, np.bincount(path, weights=marks)):
+    for per_path in (text, np.bincount(path, weights=marks, minlength=len(furniture))):
         ratio = _smooth((per_path / np.maximum(count, 1))[path])
-        own = np.bincount(path, weights=ratio) / np.maximum(count, 1)
+        own = np.bincount(path, weights=ratio, minlength=len(furniture)) / np.maximum(count, 1)
         fused += own / (own.max() or 1.0)
     fused[menus] = 0.0
     chosen = np.flatnonzero((fused >= THRESHOLD * fused.max()) & (fused > 0))
     if not len(chosen):
         return []
-    held: dict[int, float] = {}
-    chains = {int(p): paths.chain(int(p)) for p in np.unique(path)}
-    for p in chosen.tolist():
-        for part in chains[p]:
-            held[part] = held.get(part, 0.0) + text[p]
+    shown = np.zeros(len(furniture))
+    shown[chosen] = text[chosen]
+    held = paths.held(shown.tolist())
     # Parts are numbered from the root down, so the deepest part that holds enough has the largest number.
-    around = paths.chain(max(part for part, size in held.items() if size >= ARTICLE_SHARE * text[chosen].sum()))
+    around = paths.chain(max(part for part, size in enumerate(held) if size >= ARTICLE_SHARE * held[0]))
     article = next((part for tag in ("article", "main") for part in reversed(around) if paths.tags[part] == tag), None)
     title: list[Block] = []
     if article is None:
-        article = max(set.intersection(*(set(chains[p]) for p in chosen.tolist())))
+        article = max(part for part, n in enumerate(paths.held((shown > 0).tolist())) if n == len(chosen))
         if len(chosen) == 1 and paths.parents[article]:
             article = paths.parents[article]  # a single path of paragraphs: their headings and lists stand beside it
-        if not any(paths.tags[p] == "h1" and article in chain for p, chain in chains.items()):
-            title = _title_before(paths, every, next(i for i, b in enumerate(every) if article in chains.get(b.path, ())),
-                                  furniture, set(np.flatnonzero(menus).tolist()))
-    kept = [b for b in found if article in chains[b.path]]
+        inside = paths.within(article.__eq__)
+        if not any(inside[b.path] and paths.tags[b.path] == "h1" for b in found):
+            start = next(i for i, b in enumerate(every) if inside[b.path] and not furniture[b.path])
+            title = _title_before(paths, every, start, furniture, menus)
+    inside = paths.within(article.__eq__)
+    kept = [b for b in found if inside[b.path]]
     if paths.tags[article] in PAGE_TAGS:
         # Nothing parts the article from the page's menus but its first and last paragraph.
-        shown = set(chosen.tolist())
-        inner = [i for i, b in enumerate(kept) if b.path in shown]
+        inner = [i for i, b in enumerate(kept) if shown[b.path]]
         kept = [b for i, b in enumerate(kept) if inner[0] < i < inner[-1] or not menus[b.path] or paths.tags[b.path] in HEADINGS]
     return [b.text for b in title + kept]
 
 
-def _title_before(paths: Paths, every: list[Block], start: int, furniture: set[int], menus: set[int]) -> list[Block]:
+def _title_before(paths: Paths, every: list[Block], start: int, furniture: list[bool], menus: np.ndarray) -> list[Block]:
     """The page's title and what follows it up to block ``start``, if no menu or other furniture stands between."""
     for i in range(start - 1, -1, -1):
-        if paths.tags[every[i].path] == "h1" and every[i].path not in furniture:
+        if paths.tags[every[i].path] == "h1" and not furniture[every[i].path]:
             return every[i:start]
-        if every[i].path in furniture or every[i].path in menus:
+        if furniture[every[i].path] or menus[every[i].path]:
             break
     return []
 

@@ -311,6 +311,27 @@ def test_attribute_values_of_any_length(tag):
     assert html_text.main_blocks(page) == ["First, to be read.", "Last, to be read."]
 
 
+@pytest.mark.parametrize("part, kept", [
+    ('<h2 id="related-work">Part</h2>', ["Part"]), ('<h2 id="comments">Part</h2>', ["Part"]),
+    ('<section id="search-methods"><h2>Part</h2><p>{0}</p></section>', ["Part", 0]),
+    ('<section id="copyright-law"><p>{0}</p><p>{1}</p></section>', [0, 1]), ('<section id="search"><p>{0}</p></section>', [0]),
+    ('<div class="related-reading"><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></div>', []),
+    ('<div class="seitenleiste"><p>{0}</p></div>', []), ('<div id="kommentare"><p>{0}</p></div>', []),
+    ('<section id="comments"><p>{0}</p></section>', []), ('<div class="publicité"><p>{0}</p></div>', []),
+    ('<p>One <span class="ad">buy <span>this</span> now </span>two.</p>', ["One two."]),
+    ('<p>One <span class="search-term">two</span>.</p>', ["One two."]), ('<p>One <span class="ad">two.</p><p>Three.</p>', ["One", "Three."])])
+def test_names_drop_no_section_that_reads_like_the_article(part, kept):
+    texts = [f"{prose(i, 30)}, and so on." for i in range(4)]
+    page = f"<article><p>{texts[2]}</p>{part.format(*texts)}<p>{texts[3]}</p></article>"
+    assert html_text.main_blocks(page) == [texts[2], *(k if isinstance(k, str) else texts[k] for k in kept), texts[3]]
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class='comment-{}'>", "<li>", "</b></p><div>", "<ul><li></td>"])
+def test_deeply_nested_pages(tag):
+    page = "".join(tag.format(i) for i in range(50_000)) + "<p>One, two, three.</p>"
+    assert html_text.main_blocks(page) == ["One, two, three."]
+
+
 def test_broken_quotes_end_with_their_tag():
     # Deliberately broken markup, made up for this test.
     assert html_text.main_blocks("<article><p class='a''>One, and</p><p title=\"b>two, and</p><p>three.</p>") == ["One, and", "two, and", "three."]
