@@ -6,11 +6,11 @@ micro-batch
      overwrites its own output),
   2. appends good ticks whose tick_id is not yet in the tick table and
      corrects stored ticks seen again with an earlier recv_time (the earliest
-     delivery wins whatever the arrival order), looking only at the trade
-     dates the batch touches,
+     delivery wins whatever the arrival order), also when the deliveries differ
+     in trade date or security,
   3. optionally recomputes derived tables for the (trade_date, sec_code)
-     pairs the batch touched, from the tick table itself, so late ticks revise
-     bars and alerts exactly and replays change nothing.
+     pairs that gained or lost a tick, from the tick table itself, so late ticks
+     revise bars and alerts exactly and replays change nothing.
 Progress is tracked by the query checkpoint; a restart resumes after the last
 committed batch.
 """
@@ -75,45 +75,66 @@ class TickStore:
         return f"{self.root}/_staging/{name}"
 
 
-def _store_good_ticks(spark: SparkSession, good: DataFrame, dates: list, store: TickStore) -> None:
+def _with_stored(good: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """The batch's good ticks beside the stored delivery of the same tick, whatever its trade date.
+
+    Ids rise with time, so the ranges of ids per trade date let the scan skip most of the table.
+    """
+    if existing is None:
+        return good.withColumns({"stored_recv": F.lit(None).cast("timestamp_ntz"), "stored_date": F.lit(None).cast("date"),
+                                 "stored_code": F.lit(None).cast("string")})
+    ranges = good.groupBy("trade_date").agg(F.min("tick_id"), F.max("tick_id")).collect()
+    near = F.lit(False)
+    for _, low, high in ranges:
+        near |= F.col("tick_id").between(low, high)
+    stored = existing.where(near).select("tick_id", F.col("recv_time").alias("stored_recv"),
+                                         F.col("trade_date").alias("stored_date"), F.col("sec_code").alias("stored_code"))
+    return good.join(stored, "tick_id", "left")
+
+
+def _store_good_ticks(spark: SparkSession, compared: DataFrame, existing: DataFrame | None, store: TickStore) -> None:
     """Add the batch's good ticks to the tick table, keeping the earliest delivery per tick_id.
 
     Ticks not yet stored are appended.  A stored tick seen again with an
     earlier ``recv_time`` (deliveries out of order across batches) is a
-    correction: the few trade-date partitions holding corrections are rebuilt
-    through a staging copy.  Replaying a batch finds nothing new to do.
+    correction: the few trade-date partitions that gain or lose one are rebuilt
+    through a staging copy, each with a marker row so that one left without ticks
+    is rewritten too.  Replaying a batch finds nothing new to do.
     """
-    existing = read_optional(spark, store.ticks)
-    if existing is None:
-        good.select(*TICK_COLUMNS, "trade_date").write.mode("append") \
-            .partitionBy("trade_date").parquet(store.ticks)
-        return
-    stored = existing.where(F.col("trade_date").isin(dates)).select(
-        "tick_id", F.col("recv_time").alias("stored_recv"))
-    cmp = good.join(stored, "tick_id", "left").persist()
-    new = cmp.where(F.col("stored_recv").isNull())
-    corrected = cmp.where(F.col("recv_time") < F.col("stored_recv"))
-    fix_dates = [r[0] for r in corrected.select("trade_date").distinct().collect()]
+    columns = [*TICK_COLUMNS, "trade_date"]
+    new = compared.where(F.col("stored_recv").isNull()).select(*columns)
+    corrected = compared.where(F.col("recv_time") < F.col("stored_recv"))
+    fixed = corrected.select(F.explode(F.array("trade_date", "stored_date")).alias("trade_date")).distinct()
+    fix_dates = [r[0] for r in fixed.collect()]
     if not fix_dates:
-        new.select(*TICK_COLUMNS, "trade_date").write.mode("append") \
-            .partitionBy("trade_date").parquet(store.ticks)
-        cmp.unpersist()
+        new.write.mode("append").partitionBy("trade_date").parquet(store.ticks)
         return
     # Everything derived from the stored partitions is staged before any of them is replaced.
-    (new.where(~F.col("trade_date").isin(fix_dates)).select(*TICK_COLUMNS, "trade_date")
-     .write.mode("overwrite").parquet(store.staging("ticks_new")))
-    replaced = corrected.select("tick_id")
-    rebuilt = (existing.where(F.col("trade_date").isin(fix_dates))
-               .join(replaced, "tick_id", "left_anti")
-               .unionByName(corrected.select(*TICK_COLUMNS, "trade_date"))
-               .unionByName(new.where(F.col("trade_date").isin(fix_dates))
-                            .select(*TICK_COLUMNS, "trade_date")))
+    in_fixed = F.col("trade_date").isin(fix_dates)
+    new.where(~in_fixed).write.mode("overwrite").parquet(store.staging("ticks_new"))
+    rebuilt = (existing.where(in_fixed & F.col("tick_id").isNotNull()).join(corrected.select("tick_id"), "tick_id", "left_anti")
+               .unionByName(corrected.select(*columns)).unionByName(new.where(in_fixed))
+               .unionByName(fixed, allowMissingColumns=True))
     replace_from_staging(rebuilt, store.ticks, store.staging("ticks"))
-    cmp.unpersist()
     spark.read.parquet(store.staging("ticks_new")).write.mode("append") \
         .partitionBy("trade_date").parquet(store.ticks)
 
 
+def _touched(compared: DataFrame, store: TickStore, batch_id: int) -> DataFrame:
+    """The (trade_date, sec_code) pairs that gain or lose a tick.
+
+    They are noted before the tick table changes: a replay of a stopped batch no
+    longer sees where a corrected tick was.
+    """
+    pairs = compared.select(F.explode(F.array(
+        F.struct("trade_date", "sec_code"),
+        F.when(F.col("recv_time") < F.col("stored_recv"), F.struct(
+            F.col("stored_date").alias("trade_date"), F.col("stored_code").alias("sec_code"))))).alias("pair"))
+    path = f"{store.staging('touched')}/{batch_id}"
+    pairs.where("pair is not null").select("pair.*").distinct().write.mode("append").parquet(path)
+    return compared.sparkSession.read.parquet(path).distinct()
+
+
 def apply_tick_batch(batch: DataFrame, batch_id: int, store: TickStore,
                      derived: tuple[Derived, ...] = ()) -> None:
     """Apply one micro-batch of raw deliveries to the tick table and derived tables."""
@@ -124,13 +145,15 @@ def apply_tick_batch(batch: DataFrame, batch_id: int, store: TickStore,
     (tk.bad_prints(batch).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{store.quarantine}/batch_id={batch_id}"))
     good = tk.good_ticks(batch).withColumn("trade_date", F.to_date("trade_time")).persist()
-    affected = good.select("trade_date", "sec_code").distinct().persist()
-    # A micro-batch touches a handful of trade dates; the list prunes partitions.
-    dates = [r[0] for r in affected.select("trade_date").distinct().collect()]
-    if dates:
-        _store_good_ticks(spark, good, dates, store)
+    existing = read_optional(spark, store.ticks)
+    compared = _with_stored(good, existing).persist()
+    if not compared.isEmpty():
+        affected = _touched(compared, store, batch_id).persist() if derived else None
+        _store_good_ticks(spark, compared, existing, store)
         if derived:
-            ticks = (spark.read.parquet(store.ticks).where(F.col("trade_date").isin(dates))
+            # A micro-batch touches a handful of trade dates; the list prunes partitions.
+            dates = [r[0] for r in affected.select("trade_date").distinct().collect()]
+            ticks = (spark.read.parquet(store.ticks).where(F.col("trade_date").isin(dates) & F.col("tick_id").isNotNull())
                      .join(affected, ["trade_date", "sec_code"], "left_semi")
                      .select(*TICK_COLUMNS)).persist()
             for d in derived:
@@ -138,7 +161,8 @@ def apply_tick_batch(batch: DataFrame, batch_id: int, store: TickStore,
                 refresh_keys(spark, store.table(d.name), store.staging(d.name), affected, fresh,
                              d.key_col, dates)
             ticks.unpersist()
-    for df in (affected, good, batch):
+            affected.unpersist()
+    for df in (compared, good, batch):
         df.unpersist()
 
 
@@ -156,7 +180,7 @@ def run_tick_stream(spark: SparkSession, source: DataFrame, store: TickStore,
 
 
 def read_ticks(spark: SparkSession, store: TickStore) -> DataFrame:
-    return spark.read.parquet(store.ticks).select(*TICK_COLUMNS)
+    return read_current(spark, store.ticks, "tick_id", TICK_COLUMNS)
 
 
 # --- derived tables -----------------------------------------------------------------

@@ -141,3 +141,45 @@ def test_a_replacement_stopped_half_way_is_completed_by_the_next_batch(spark, de
             st.apply_tick_batch(earlier, 1, store)
     st.apply_tick_batch(earlier, 1, store)
     assert _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS) == _rows(tk.good_ticks(earlier), tk.TICK_COLUMNS)
+
+
+@pytest.mark.parametrize("order", ["one batch", "as received", "reversed"])
+def test_a_tick_delivered_under_another_date_or_security_is_one_tick(spark, order):
+    """Made-up deliveries: ticks 2 and 4 change date, 3 changes security, and 5 is alone on its date until corrected."""
+    rows = [(i, code, f"2024-12-{day} 10:00:{i:02d}", price, 100, "B", f"2024-12-31 10:{received}:00") for i, code, day, price, received in [
+        (1, "A", 20, 10.0, "01"), (2, "A", 20, 11.0, "02"), (3, "A", 20, 12.0, "03"), (4, "B", 23, 13.0, "04"), (5, "B", 19, 14.0, "05"),
+        (2, "A", 23, 11.5, "12"), (3, "B", 20, 12.5, "00"), (4, "B", 20, 13.5, "02"), (5, "B", 23, 14.5, "01"), (6, "A", 19, 15.0, "16")]]
+    raw = spark.createDataFrame(rows, "tick_id long, sec_code string, trade_time string, price double, volume long, side string, "
+                                "recv_time string").withColumns({c: F.to_timestamp_ntz(c) for c in ("trade_time", "recv_time")})
+    raw = raw.select(*tk.TICK_COLUMNS)
+    halves = [raw.limit(5), raw.offset(5)]
+    store = st.TickStore(tempfile.mkdtemp(prefix="ticks-store-"))
+    derived = (st.MINUTE_BARS, st.price_jump_table(), st.VOLUME_SPIKES)
+    for number, batch in enumerate([raw] if order == "one batch" else halves if order == "as received" else halves[::-1]):
+        st.apply_tick_batch(batch, number, store, derived)
+    good = tk.good_ticks(raw)
+    assert _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS) == _rows(good, tk.TICK_COLUMNS)
+    for table, key, columns, expected in [("minute_bars", "sec_code", st.MINUTE_BAR_COLUMNS, tk.minute_bars(good)),
+                                          ("price_jumps", "tick_id", st.ALERT_COLUMNS, tk.price_jumps(good)),
+                                          ("volume_spikes", "sec_code", st.SPIKE_COLUMNS, tk.volume_spikes(good))]:
+        assert _rows(st.read_current(spark, store.table(table), key, columns), columns) == _rows(expected, columns)
+
+
+def test_a_batch_stopped_after_a_tick_moved_still_revises_where_it_was(spark, monkeypatch):
+    """Made-up deliveries; the run stops between the tick table and the bars."""
+    def delivery(day, received):
+        return spark.sql(f"""SELECT 1L AS tick_id, 'A' AS sec_code, timestamp_ntz'2024-12-{day} 10:00:00' AS trade_time, 10.0D AS price,
+                             100L AS volume, 'B' AS side, timestamp_ntz'2024-12-31 {received}:00:00' AS recv_time""")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    store = st.TickStore(tempfile.mkdtemp(prefix="ticks-store-"))
+    st.apply_tick_batch(delivery(20, 12), 0, store, (st.MINUTE_BARS,))
+    with monkeypatch.context() as patched:
+        patched.setattr(st, "refresh_keys", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            st.apply_tick_batch(delivery(23, 11), 1, store, (st.MINUTE_BARS,))
+    st.apply_tick_batch(delivery(23, 11), 1, store, (st.MINUTE_BARS,))
+    bars = st.read_current(spark, store.table("minute_bars"), "sec_code", st.MINUTE_BAR_COLUMNS).collect()
+    assert [b["bar_start"].day for b in bars] == [23]
