@@ -8,6 +8,7 @@ steps.  Only documents longer than a sequence are cut, and a few that fill large
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 from collections.abc import Iterator
@@ -120,12 +121,18 @@ class WordTokenizer(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
+        # A word of lower-case ASCII letters has nothing to normalise or split.
+        plain = json.loads(description) | {"normalizer": None}
+        steps = plain["pre_tokenizer"].get("pretokenizers", [])
+        steps[:] = [step for step in steps if step["type"] != "Split"]
+        self.letters = Tokenizer.from_str(json.dumps(plain))
         self.memory = memory
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.memory:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        known = self.letters if word.isalpha() else self.tokenizer
+        ids = known.encode(word.decode(), add_special_tokens=False).ids
         self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 

@@ -54,6 +54,7 @@ def test_tokenizer_matches_the_library():
     signs = "abcXYZ019 .,;:!?'’\"-<|>\n\t\x00\x1c\x85\xa0́ éÉßİΣς漢字½Ⅷ🙂"
     texts = ["", " ", "It's 10.5, isn't it?", "<|endoftext|> Hello.<|endoftext|>"]
     texts += ["".join(draw.choices(signs, k=draw.randint(1, 60))) for _ in range(3000)]
+    texts += [" ".join("".join(draw.choices("abcdeXYZ", k=draw.randint(1, 15))) for _ in range(9)) for _ in range(300)]
     for text in texts:
         ids = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(coder.encode(text.encode()), "<u4").tolist() == ids, text
