@@ -101,3 +101,25 @@ def split_rows(panel: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
 def leakage_free_split(panel: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     return split_rows(panel, cutoff).select("sec_code", "trade_date", "split", "label_up",
                                             "fwd_ret_5d")
+
+
+def first_barrier_labels(bars: DataFrame, features: DataFrame, factor: float = 2.0, horizon: int = 10) -> DataFrame:
+    """What comes first after each row: a profit, a loss (both ``factor`` times its volatility) or the ``horizon``-th row.
+
+    Rows are those with a positive ``qfq_close``, so suspended days do not count.  A row
+    without a volatility has no label, nor has one whose outcome lies ahead of the data.
+    """
+    following = Window.partitionBy("sec_code").orderBy("trade_date").rowsBetween(1, horizon)
+    rows = (bars.where("qfq_close > 0").select("sec_code", "trade_date", "qfq_close")
+            .withColumn("ahead", F.collect_list(F.struct("trade_date", "qfq_close")).over(following))
+            .join(features.select("sec_code", "trade_date", (F.lit(factor) * F.col("vol_20d")).alias("width")),
+                  ["sec_code", "trade_date"]).where("width > 0"))
+    rets = F.transform("ahead", lambda x: x["qfq_close"] / F.col("qfq_close") - 1)
+    hit = F.array_position(F.transform("rets", lambda r: F.abs(r) >= F.col("width")), True)
+    n_rows = F.when(hit > 0, hit).when(F.size("ahead") == horizon, horizon)
+    ended = rows.withColumn("rets", rets).withColumn("n_rows", n_rows.cast("int")).where("n_rows is not null")
+    ret = F.element_at("rets", F.col("n_rows"))
+    return ended.select(
+        "sec_code", "trade_date", "width",
+        F.when(ret >= F.col("width"), "profit").when(ret <= -F.col("width"), "loss").otherwise("time").alias("label"),
+        F.element_at("ahead", F.col("n_rows"))["trade_date"].alias("exit_date"), ret.alias("ret"), "n_rows")

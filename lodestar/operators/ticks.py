@@ -187,6 +187,40 @@ def volume_spikes(good: DataFrame, factor: float = 5.0, lookback: int = 12,
                     F.col("volume").cast("bigint").alias("volume"), "baseline"))
 
 
+def open_seconds(start: F.Column, end: F.Column) -> F.Column:
+    """Seconds of open market between two moments of one session, without the lunch break."""
+    lunch = (start <= _at(start, 11.5)) & (end >= _at(end, 13))
+    return F.timestamp_diff("MICROSECOND", start, end) / 1e6 - F.when(lunch, 5400.0).otherwise(0.0)
+
+
+def _at(moment: F.Column, hours: float) -> F.Column:
+    return F.make_timestamp_ntz(F.year(moment), F.month(moment), F.dayofmonth(moment), F.lit(int(hours)),
+                                F.lit(int(hours % 1 * 60)), F.lit(0))
+
+
+def trading_halts(good: DataFrame, min_seconds: float = 600.0) -> DataFrame:
+    """Stretches of at least ``min_seconds`` (a minute or more) of open market in which a security did not trade.
+
+    The market's opening and close bound a day's first and last stretch.  Only the first
+    and last trade of each minute can bound a halt, so a hot security shrinks to a row
+    per minute before anything is sorted.
+    """
+    t = F.col("trade_time")
+    in_session = t.between(_at(t, 9.5), _at(t, 11.5)) | t.between(_at(t, 13), _at(t, 15))
+    traded = F.when(in_session, t)
+    minutes = (good.groupBy("sec_code", F.to_date(t).alias("trade_date"), minute_start(t).alias("minute"))
+               .agg(F.min(traded).alias("first"), F.max(traded).alias("last")))
+    day = F.col("trade_date").cast("timestamp_ntz")
+    bounds = (minutes.select("sec_code", "trade_date").distinct()
+              .withColumn("first", F.explode(F.array(_at(day, 9.5), _at(day, 15)))).withColumn("last", F.col("first")))
+    moments = minutes.drop("minute").where("first is not null").unionByName(bounds)
+    w = Window.partitionBy("sec_code", "trade_date").orderBy("first", "last")
+    return (moments.withColumns({"halt_start": F.lag("last").over(w), "halt_end": F.col("first")})
+            .withColumn("open_seconds", open_seconds(F.col("halt_start"), F.col("halt_end")))
+            .where(F.col("open_seconds") >= min_seconds)
+            .select("sec_code", "halt_start", "halt_end", "open_seconds"))
+
+
 def close_lag_features(bars: DataFrame) -> DataFrame:
     """Lagged closes, one-bar return and a five-bar mean and deviation of the close."""
     w = Window.partitionBy("sec_code").orderBy("trade_date")

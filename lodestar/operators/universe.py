@@ -208,3 +208,23 @@ def market_breadth(clean: DataFrame, master: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("direction") == "up", 1)).alias("n_limit_up"),
                  F.count(F.when(F.col("direction") == "down", 1)).alias("n_limit_down"))
             .withColumn("up_ratio", F.col("n_up") / F.col("n")))
+
+
+def turnover_by_level(clean: DataFrame, master: DataFrame) -> DataFrame:
+    """Money traded per day in total and by exchange, market segment and industry, with each one's share.
+
+    Quotes are summed once by all three names together; the levels are sums over those few rows.
+    """
+    def name(column: str) -> F.Column:
+        trimmed = F.trim(F.col(column))
+        return F.when(trimmed != "", trimmed).otherwise("unknown").alias(column)
+
+    levels = ["exchange", "market", "industry"]
+    summed = (clean.select("sec_code", "trade_date", "amount").join(master.select("sec_code", *levels), "sec_code", "left")
+              .groupBy("trade_date", *map(name, levels)).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    at_level = F.explode(F.array(F.struct(F.lit("total").alias("level"), F.lit("all").alias("name")),
+                                 *(F.struct(F.lit(c).alias("level"), F.col(c).alias("name")) for c in levels)))
+    rows = (summed.select("trade_date", at_level.alias("at"), "n", "amount").groupBy("trade_date", "at.level", "at.name")
+            .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")))
+    total = F.max(F.when(F.col("level") == "total", F.col("amount"))).over(Window.partitionBy("trade_date"))
+    return rows.withColumn("share", F.try_divide("amount", total))

@@ -11,7 +11,7 @@ from lodestar.operators import cross_section as xs
 from lodestar.operators import features as ft
 from lodestar.operators import portfolio as pf
 from lodestar.operators.calendar import open_days
-from lodestar.plans.daily import CLEAN_QUOTES_SQL, PARSE_DATE_SQL, SERIES_SQL
+from lodestar.plans.daily import ADJUSTED_BARS_SQL, CLEAN_QUOTES_SQL, PARSE_DATE_SQL, SERIES_SQL
 from lodestar.plans.market import MarketData
 from lodestar.session import run_folder
 from lodestar.plans.universe import NUMBERED_OPEN_DAYS_SQL, OPEN_DAYS_SQL
@@ -58,6 +58,19 @@ SELECT sec_code, trade_date, fwd_ret_5d,
 FROM ({PANEL_SQL})
 """
 
+FIRST_BARRIER_LABELS_SQL = f"""
+WITH b AS (SELECT sec_code, trade_date, qfq_close, row_number() OVER (PARTITION BY sec_code ORDER BY trade_date) AS i
+           FROM ({ADJUSTED_BARS_SQL}) WHERE qfq_close > 0),
+x AS (SELECT b.*, 2 * vol_20d AS width FROM b JOIN ({BUILD_DAILY_FEATURES_SQL}) USING (sec_code, trade_date) WHERE vol_20d > 0),
+p AS (SELECT x.sec_code, x.trade_date, width, n.trade_date AS exit_date, n.qfq_close / x.qfq_close - 1 AS ret,
+             CAST(n.i - x.i AS INTEGER) AS n_rows
+      FROM x JOIN b n ON n.sec_code = x.sec_code AND n.i BETWEEN x.i + 1 AND x.i + 10)
+SELECT sec_code, trade_date, width, CASE WHEN ret >= width THEN 'profit' WHEN ret <= -width THEN 'loss' ELSE 'time' END AS label,
+       exit_date, ret, n_rows
+FROM p WHERE abs(ret) >= width OR n_rows = 10
+QUALIFY row_number() OVER (PARTITION BY sec_code, trade_date ORDER BY n_rows) = 1
+"""
+
 SPLIT_SQL = f"""
 WITH p AS (SELECT *, CASE WHEN fwd_ret_5d > 0 THEN 1 WHEN fwd_ret_5d <= 0 THEN 0 END AS label_up
            FROM ({PANEL_SQL})),
@@ -265,6 +278,11 @@ def forward_return_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return ft.labels(MarketData(spark, base_dir).clean_quotes)
 
 
+def first_barrier_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a profit, a loss or the time limit of ten rows comes first, as a learning target."""
+    return ft.first_barrier_labels(MarketData(spark, base_dir).adjusted_bars, build_daily_features(spark, base_dir))
+
+
 def leakage_free_split(spark: SparkSession, base_dir: str,
                        cutoff: dt.date = ft.DEFAULT_CUTOFF) -> DataFrame:
     return ft.leakage_free_split(daily_panel(spark, base_dir), cutoff)

@@ -122,6 +122,19 @@ SELECT tick_id, sec_code, trade_time, price, prev_price, price / prev_price - 1
 FROM p WHERE prev_price IS NOT NULL AND abs(price / prev_price - 1) >= 0.02
 """
 
+TRADING_HALTS_SQL = f"""
+WITH g AS (SELECT sec_code, trade_time AS t, date_trunc('day', trade_time) AS d FROM ({GOOD_TICKS_SQL})),
+m AS (SELECT sec_code, d, t FROM g WHERE t BETWEEN d + INTERVAL 570 MINUTE AND d + INTERVAL 690 MINUTE
+                                      OR t BETWEEN d + INTERVAL 780 MINUTE AND d + INTERVAL 900 MINUTE
+      UNION SELECT sec_code, d, d + INTERVAL 570 MINUTE FROM g
+      UNION SELECT sec_code, d, d + INTERVAL 900 MINUTE FROM g),
+h AS (SELECT sec_code, d, lag(t) OVER (PARTITION BY sec_code, d ORDER BY t) AS halt_start, t AS halt_end FROM m),
+o AS (SELECT sec_code, halt_start, halt_end, (epoch_us(halt_end) - epoch_us(halt_start)) / 1e6
+             - CASE WHEN halt_start <= d + INTERVAL 690 MINUTE AND halt_end >= d + INTERVAL 780 MINUTE THEN 5400 ELSE 0 END
+             AS open_seconds FROM h)
+SELECT * FROM o WHERE open_seconds >= 600
+"""
+
 VOLUME_SPIKES_SQL = f"""
 WITH w AS (SELECT sec_code, CAST(trade_time AS DATE) AS d,
                   time_bucket(INTERVAL 5 MINUTE, trade_time) AS window_start, sum(volume) AS volume
@@ -226,6 +239,10 @@ def approx_trade_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
     return tk.trade_size_quantiles(_good(spark, base_dir))
 
 
+def trading_halts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tk.trading_halts(good_ticks(spark, base_dir))
+
+
 def approx_top_traded(spark: SparkSession, base_dir: str) -> DataFrame:
     return tk.top_traded(_good(spark, base_dir))
 

@@ -130,6 +130,18 @@ SELECT cq.trade_date, count(*) AS n,
 FROM cq LEFT JOIN lh USING (sec_code, trade_date) GROUP BY cq.trade_date
 """
 
+TURNOVER_BY_LEVEL_SQL = f"""
+WITH q AS (SELECT trade_date, amount, coalesce(nullif(upper(trim(exchange)), ''), 'unknown') AS exchange,
+                  coalesce(nullif(trim(market), ''), 'unknown') AS market,
+                  coalesce(nullif(trim(industry), ''), 'unknown') AS industry
+           FROM ({CLEAN_QUOTES_SQL}) LEFT JOIN securities USING (sec_code)),
+s AS (SELECT trade_date, CASE WHEN grouping(exchange) = 0 THEN 'exchange' WHEN grouping(market) = 0 THEN 'market'
+                              WHEN grouping(industry) = 0 THEN 'industry' ELSE 'total' END AS level,
+             coalesce(exchange, market, industry, 'all') AS name, count(*) AS n, sum(amount) AS amount
+      FROM q GROUP BY GROUPING SETS ((trade_date), (trade_date, exchange), (trade_date, market), (trade_date, industry)))
+SELECT *, amount / nullif(max(CASE WHEN level = 'total' THEN amount END) OVER (PARTITION BY trade_date), 0) AS share FROM s
+"""
+
 INDEX_MEMBERSHIP_CHANGES_SQL = f"""
 WITH s AS (SELECT index_code, {PARSE_DATE_SQL.format(c='trade_date')} AS trade_date, con_code
            FROM index_weights),
@@ -217,6 +229,11 @@ def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
     return universe.market_breadth(md.clean_quotes, universe.clean_master(md.table("securities")))
 
 
+def turnover_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    md = MarketData(spark, base_dir)
+    return universe.turnover_by_level(md.clean_quotes, universe.clean_master(md.table("securities")))
+
+
 def index_membership_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return indices.membership_changes(MarketData(spark, base_dir).table("index_weights"))
 

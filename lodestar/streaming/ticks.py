@@ -203,6 +203,25 @@ VOLUME_SPIKES = Derived(
     "volume_spikes", "sec_code", SPIKE_COLUMNS,
     lambda t: tk.volume_spikes(t).withColumn("trade_date", F.to_date("window_start")))
 
+HALT_COLUMNS = ["sec_code", "halt_start", "halt_end", "open_seconds"]
+
+HALTS = Derived("trading_halts", "sec_code", HALT_COLUMNS,
+                lambda t: tk.trading_halts(t).withColumn("trade_date", F.to_date("halt_start")))
+
+
+def lasting_halts(spark: SparkSession, store: TickStore, min_seconds: float = 600.0) -> DataFrame:
+    """Halts that go on at the market's latest trade; ``open_seconds`` counts up to then.
+
+    The table has a security's last trade of the day as the start of a halt up to the
+    close.  It is one once the rest of the market has traded on for long enough.
+    """
+    # One moment for the whole market; the file statistics of the latest date give it.
+    now = F.lit(read_ticks(spark, store).agg(F.max("trade_time")).first()[0]).cast("timestamp_ntz")
+    lasting = read_current(spark, store.table("trading_halts"), "sec_code", HALT_COLUMNS).where(
+        (F.to_date("halt_start") == F.to_date(now)) & (F.col("halt_start") < now) & (F.col("halt_end") > now))
+    return (lasting.withColumn("open_seconds", tk.open_seconds(F.col("halt_start"), now))
+            .where(F.col("open_seconds") >= min_seconds).drop("halt_end"))
+
 
 # --- jobs -----------------------------------------------------------------------------
 
@@ -242,3 +261,9 @@ def stream_price_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_volume_spike(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _run(spark, base_dir, "stream_volume_spike", (VOLUME_SPIKES,))
     return read_current(spark, store.table("volume_spikes"), "sec_code", SPIKE_COLUMNS)
+
+
+def trading_halts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of ten minutes or more without a trade, maintained as ticks arrive."""
+    store = _run(spark, base_dir, "trading_halts_stream", (HALTS,))
+    return read_current(spark, store.table("trading_halts"), "sec_code", HALT_COLUMNS)

@@ -8,6 +8,7 @@ from tests.conftest import compare_with_sql
 CASES = [
     (rp.build_daily_features, rp.BUILD_DAILY_FEATURES_SQL, ["sec_code", "trade_date"]),
     (rp.forward_return_labels, rp.FORWARD_RETURN_LABELS_SQL, ["sec_code", "trade_date"]),
+    (rp.first_barrier_labels, rp.FIRST_BARRIER_LABELS_SQL, ["sec_code", "trade_date"]),
     (rp.leakage_free_split, rp.LEAKAGE_FREE_SPLIT_SQL, ["sec_code", "trade_date"]),
     (rp.cross_sectional_rank, rp.CROSS_SECTIONAL_RANK_SQL, ["sec_code", "trade_date"]),
     (rp.feature_zscore, rp.FEATURE_ZSCORE_SQL, ["sec_code", "trade_date"]),

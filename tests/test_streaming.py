@@ -89,6 +89,29 @@ def test_registered_stream_job_runs_on_table_folder(spark):
     assert out.count() == tk.good_ticks(raw).count()
 
 
+def test_halts_follow_late_ticks(spark):
+    """Made-up trades: A stops at 10:00, until a late one of 10:08 shows that it did not; B trades all morning, C in the auction only."""
+    def trades(number, *rows):
+        times = [(number * 100 + i, code, f"2024-12-20 {time}") for i, (code, time) in enumerate(rows)]
+        return spark.createDataFrame(times, "tick_id long, sec_code string, trade_time string").selectExpr(
+            "tick_id", "sec_code", "to_timestamp_ntz(trade_time) trade_time", "10.0D price", "100L volume", "'B' side",
+            "to_timestamp_ntz(trade_time) recv_time")
+
+    def lasting():
+        return sorted((r.sec_code, f"{r.halt_start:%H:%M}", r.open_seconds) for r in st.lasting_halts(spark, store).collect())
+
+    store = st.TickStore(tempfile.mkdtemp(prefix="ticks-store-"))
+    busy = [("B", f"{h:02d}:{m:02d}:00") for h in (9, 10) for m in range(0, 60, 5) if "09:25" < f"{h:02d}:{m:02d}" <= "10:15"]
+    st.apply_tick_batch(trades(1, ("A", "09:31:00"), ("A", "10:00:00"), ("C", "09:25:00"), *busy), 0, store, (st.HALTS,))
+    assert lasting() == [("A", "10:00", 900.0), ("C", "09:30", 2700.0)]
+    st.apply_tick_batch(trades(2, ("A", "10:08:00"), ("A", "13:05:00")), 1, store, (st.HALTS,))
+    assert lasting() == [("B", "10:15", 4800.0), ("C", "09:30", 7500.0)]
+    final = st.read_current(spark, store.table("trading_halts"), "sec_code", st.HALT_COLUMNS)
+    assert _rows(final, st.HALT_COLUMNS) == _rows(tk.trading_halts(st.read_ticks(spark, store)), st.HALT_COLUMNS)
+    assert {(r.sec_code, f"{r.halt_start:%H:%M}", r.open_seconds) for r in final.collect()} == {
+        ("A", "09:31", 1740.0), ("A", "10:08", 5220.0), ("A", "13:05", 6900.0), ("B", "10:15", 11700.0), ("C", "09:30", 14400.0)}
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark, deliveries):
     import glob
 

@@ -18,6 +18,7 @@ CASES = [
     (tp.close_lag_features, tp.CLOSE_LAG_FEATURES_SQL, ["sec_code", "trade_date"]),
     (tp.price_jump_ticks, tp.PRICE_JUMPS_SQL, ["tick_id"]),
     (tp.volume_spike_windows, tp.VOLUME_SPIKES_SQL, ["sec_code", "window_start"]),
+    (tp.trading_halts, tp.TRADING_HALTS_SQL, ["sec_code", "halt_start"]),
     (tp.approx_top_traded, tp.TOP_TRADED_SQL, ["rank"]),
 ]
 

@@ -16,6 +16,7 @@ CASES = [
     (universe.filled_daily_panel, universe.FILLED_DAILY_PANEL_SQL, ["sec_code", "trade_date"]),
     (universe.limit_hit_days, universe.LIMIT_HIT_DAYS_SQL, ["sec_code", "trade_date"]),
     (universe.market_breadth, universe.MARKET_BREADTH_SQL, ["trade_date"]),
+    (universe.turnover_by_level, universe.TURNOVER_BY_LEVEL_SQL, ["trade_date", "level", "name"]),
     (universe.index_membership_changes, universe.INDEX_MEMBERSHIP_CHANGES_SQL,
      ["index_code", "trade_date", "con_code"]),
     (universe.index_return_from_weights, universe.INDEX_RETURN_FROM_WEIGHTS_SQL,
