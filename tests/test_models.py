@@ -1,6 +1,7 @@
 """Models on planted signals, leakage laws of the split, and the tree-prefix scorer."""
 
 import datetime as dt
+import tempfile
 
 import numpy as np
 import pytest
@@ -184,3 +185,26 @@ def test_scoring_uses_the_saved_model_and_replaces_the_day(spark, monkeypatch):
     first = sorted(map(tuple, mp.score_daily_predictions(spark, base).collect()))
     assert first and sorted(map(tuple, mp.score_daily_predictions(spark, base).collect())) == first
     assert mp.saved_direction_model(spark, base) == saved
+
+
+@pytest.mark.parametrize("job", ["train_mlp_direction_model", "gbt_return_regressor"])
+def test_written_predictions_and_metrics(spark, planted, monkeypatch, job):
+    """Each test row is predicted once, and the metrics are those of the written predictions."""
+    out = tempfile.mkdtemp(prefix="model-run-")
+    monkeypatch.setattr(mp, "split_table", lambda *_: planted)
+    monkeypatch.setattr(mp, "run_folder", lambda *_: out)
+    returned = getattr(mp, job)(spark, "unused").toPandas()
+    written = spark.read.parquet(f"{out}/predictions").toPandas()
+    metrics = mp.read_json(spark, f"{out}/metrics")
+    keys = ["sec_code", "trade_date"]
+    test = planted.where("split = 'test'").toPandas()
+    assert returned.sort_values(keys).values.tolist() == written.sort_values(keys).values.tolist()
+    found = written.merge(test, on=keys, suffixes=("", "_true"))
+    assert len(found) == len(written) == len(test) == metrics["n"]
+    if job == "gbt_return_regressor":
+        error = found.pred_ret - found.fwd_ret_5d_true
+        constant = planted.where("split = 'train'").agg(F.avg("fwd_ret_5d")).first()[0]
+        assert metrics["rmse"] == pytest.approx(np.sqrt((error ** 2).mean()))
+        assert metrics["rmse"] < np.sqrt(((found.fwd_ret_5d_true - constant) ** 2).mean())
+    else:
+        assert metrics["accuracy"] == pytest.approx((found.pred_up == found.label_up_true).mean()) and metrics["accuracy"] > 0.85
