@@ -26,14 +26,14 @@ def parse_quote_dates(raw: DataFrame) -> DataFrame:
     return raw.withColumn("trade_date", parse_trade_date("trade_date"))
 
 
-def latest_versions(parsed: DataFrame) -> DataFrame:
-    """One row per (sec_code, trade_date): the version with the greatest fetched_at.
+def latest_versions(parsed: DataFrame, *within: F.Column) -> DataFrame:
+    """One row per (sec_code, trade_date), and per value of ``within`` if given: the one with the greatest fetched_at.
 
     Rows tied on fetched_at are identical, so the pick is deterministic.  The
     rank-1 filter lets Spark drop superseded versions within each partition
     before the shuffle.
     """
-    w = Window.partitionBy("sec_code", "trade_date").orderBy(F.desc("fetched_at"))
+    w = Window.partitionBy("sec_code", "trade_date", *within).orderBy(F.desc("fetched_at"))
     return (parsed.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).select(*QUOTE_COLUMNS))
 

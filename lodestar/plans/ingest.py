@@ -1,21 +1,24 @@
 """Ingestion jobs that maintain curated tables: quotes, security master, reports.
 
-Quotes.  The curated quote store keeps, per applied batch, the batch's rows
-with their parsed date (``versions/batch=<date>``); applying a batch is a
-map-only job.  The current table is the greatest ``fetched_at`` per key over
-all batches, validated against the calendar when the table is read or
-published (validation depends only on the kept row), so a key whose newest
-version is invalid has no curated row and appears in the quarantine instead.
-Because "greatest fetched_at wins" does not depend on the order of
-application, applying batches one by one gives the same table as a full
-load, and re-applying a batch overwrites only its own folder.  The number of rows
-stored per batch records progress: a batch that was never written, was stopped
-half-way or has had rows added since is applied (again).
+Quotes.  A batch is the downloads of one fetch date.  Applying batches writes
+the newest version of each key in a batch, with its validation outcome, to the
+batch's own folder and notes the batch in the progress table.  A backlog of
+dates is applied in one pass that keeps the dates apart: later dates only ever
+replace earlier ones, so this equals applying them one after the other.  The
+new versions are then merged into the current table, which holds the newest
+version of every key by trade month; only months that a batch touched are
+rewritten.  A key whose newest version is invalid stays there with the reason,
+so it has no curated row and an older version never returns.
+
+After a stop the next run goes on behind the last noted batch and merges
+whatever is noted as applied but not as merged.  Applying or merging a batch
+again changes nothing, because the greatest ``fetched_at`` wins either way.  A
+fetch date whose number of downloaded rows has changed since is applied again.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,104 +28,131 @@ from lodestar.operators import quotes
 from lodestar.operators.universe import clean_master
 from lodestar.plans.market import MarketData
 from lodestar.session import run_folder
-from lodestar.streaming.tables import finish_replacement, read_optional, replace_from_staging
+from lodestar.streaming.tables import (finish_replacement, overwrite_partitions, read_optional,
+                                       replace_from_staging)
+
+APPLIED, MERGED = "applied", "merged"
 
 
 class QuoteStore:
     def __init__(self, root: str):
-        self.root = root
-        self.versions = f"{root}/versions"
-        self.quarantine = f"{root}/quarantine"
-        self.curated = f"{root}/curated"
+        self.batches = f"{root}/batches"
+        self.progress = f"{root}/progress"
+        self.current = f"{root}/current"
+        self.staging = f"{root}/current_staging"
 
 
-def apply_quote_batch(raw_batch: DataFrame, store: QuoteStore, label: str) -> None:
-    """Record the batch's rows, dates parsed, under the batch label (overwrites a replay)."""
-    quotes.parse_quote_dates(raw_batch).write.mode("overwrite") \
-        .parquet(f"{store.versions}/batch={label}")
+def note_progress(spark: SparkSession, store: QuoteStore, batches: dict[str, int], step: str) -> None:
+    """Record that the batches, given with their number of downloaded rows, went through ``step``."""
+    rows = [(label, n, step) for label, n in batches.items()]
+    (spark.createDataFrame(rows, "label string, n_rows bigint, step string").coalesce(1)
+     .write.mode("append").parquet(store.progress))
 
 
-def applied_batches(spark: SparkSession, store: QuoteStore) -> dict[str, int]:
-    """Rows stored for each applied batch, by label in date order."""
-    versions = read_optional(spark, store.versions)
-    if versions is None:
+def noted_batches(spark: SparkSession, store: QuoteStore, step: str) -> dict[str, int]:
+    """Downloaded rows of each batch that went through ``step``, by label in date order."""
+    progress = read_optional(spark, store.progress)
+    if progress is None:
         return {}
-    return {str(label): n for label, n in sorted(versions.groupBy("batch").count().collect())}
+    last = progress.where(F.col("step") == step).groupBy("label").agg(F.max("n_rows").alias("n_rows"))
+    return {r.label: r.n_rows for r in last.orderBy("label").collect()}
 
 
-def current_versions(spark: SparkSession, store: QuoteStore, calendar: DataFrame) -> DataFrame:
-    """Latest version per key over every applied batch with its validation outcome."""
-    v = spark.read.parquet(store.versions).drop("batch")
-    return quotes.with_validation(quotes.latest_versions(v), calendar)
+def fetch_batches(raw: DataFrame) -> DataFrame:
+    """Raw quotes tagged with their batch: the calendar date of ``fetched_at``."""
+    return raw.withColumn("batch", F.to_date("fetched_at").cast("string"))
 
 
-def quarantined(spark: SparkSession, store: QuoteStore, calendar: DataFrame) -> DataFrame:
-    """Keys whose newest version failed validation, with the reason."""
-    return (current_versions(spark, store, calendar).where(F.col("invalid_reason").isNotNull())
-            .select(*quotes.QUOTE_COLUMNS, "invalid_reason"))
+def downloaded_batches(raw: DataFrame) -> dict[str, int]:
+    """Number of downloaded rows by fetch date, in date order."""
+    counts = fetch_batches(raw).where(F.col("batch").isNotNull()).groupBy("batch").count()
+    return {r.batch: r["count"] for r in counts.orderBy("batch").collect()}
 
 
-def curated_quotes(spark: SparkSession, store: QuoteStore, calendar: DataFrame) -> DataFrame:
-    return (current_versions(spark, store, calendar).where(F.col("invalid_reason").isNull())
-            .select(*quotes.QUOTE_COLUMNS))
+def batch_rows(raw: DataFrame, labels: list[str]) -> DataFrame:
+    """Rows fetched on the given dates; the scan can push down their span as a range on ``fetched_at``."""
+    first, last = F.to_timestamp_ntz(F.lit(min(labels))), F.to_timestamp_ntz(F.lit(max(labels)))
+    return (raw.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < last + F.expr("INTERVAL 1 DAY")))
+            .where(F.to_date("fetched_at").isin([date.fromisoformat(label) for label in labels])))
 
 
-def publish_curated(spark: SparkSession, store: QuoteStore, calendar: DataFrame) -> DataFrame:
-    """Write the curated snapshot (by trade month) and the quarantine; return the snapshot."""
-    current = current_versions(spark, store, calendar).persist()
-    (current.where(F.col("invalid_reason").isNull()).select(*quotes.QUOTE_COLUMNS)
-     .withColumn("month", F.date_format("trade_date", "yyyy-MM"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")  # a month without valid rows goes too
-     .partitionBy("month").parquet(store.curated))
-    (current.where(F.col("invalid_reason").isNotNull())
-     .write.mode("overwrite").parquet(store.quarantine))
-    current.unpersist()
-    return spark.read.parquet(store.curated).select(*quotes.QUOTE_COLUMNS)
+def apply_quote_batches(raw: DataFrame, store: QuoteStore, calendar: DataFrame, batches: dict[str, int]) -> None:
+    """Write the newest version of each key in each of the batches, validated, and note the batches in date order."""
+    versions = quotes.latest_versions(quotes.parse_quote_dates(batch_rows(raw, list(batches))), F.to_date("fetched_at"))
+    overwrite_partitions(fetch_batches(quotes.with_validation(versions, calendar)).hint("rebalance", "batch"),
+                         store.batches, "batch")
+    note_progress(raw.sparkSession, store, batches, APPLIED)
 
 
-def fetch_batches(raw: DataFrame) -> DataFrame:
-    """Raw quotes tagged with their batch: the calendar date of ``fetched_at``."""
-    return raw.withColumn("batch", F.to_date("fetched_at").cast("string"))
+def batch_quarantine(spark: SparkSession, store: QuoteStore) -> DataFrame:
+    """Versions that validation rejected, with the reason and the batch (a date) that brought them."""
+    return (spark.read.parquet(store.batches).where(F.col("invalid_reason").isNotNull())
+            .select("batch", *quotes.QUOTE_COLUMNS, "invalid_reason"))
 
 
-def batch_rows(raw: DataFrame, label: str) -> DataFrame:
-    """Rows fetched on the batch's date, as a range on ``fetched_at`` the scan can push down."""
-    start = F.to_timestamp_ntz(F.lit(label))
-    return raw.where((F.col("fetched_at") >= start)
-                     & (F.col("fetched_at") < start + F.expr("INTERVAL 1 DAY")))
+def merge_versions(spark: SparkSession, store: QuoteStore, versions: DataFrame, calendar: DataFrame) -> None:
+    """Merge quote versions into the current table, rewriting only the months they touch."""
+    month = F.coalesce(F.trunc("trade_date", "month"), F.lit("1900-01-01").cast("date"))  # unreadable dates share one
+    finish_replacement(spark, store.current, store.staging, "month")
+    stored = read_optional(spark, store.current)
+    if stored is not None:
+        touched = [r.month for r in versions.select(month.alias("month")).distinct().collect()]
+        versions = versions.unionByName(stored.where(F.col("month").isin(touched)).select(*quotes.QUOTE_COLUMNS))
+    merged = (quotes.with_validation(quotes.latest_versions(versions), calendar)
+              .withColumn("month", month).hint("rebalance", "month"))
+    if stored is None:  # nothing to read while writing; a stopped first load is merged again like any other
+        overwrite_partitions(merged, store.current, "month")
+    else:
+        replace_from_staging(merged, store.current, store.staging, "month")
 
 
-def upsert_quotes_incrementally(spark: SparkSession, base_dir: str, store: QuoteStore,
-                                parallelism: int = 8) -> int:
-    """Apply the fetch-date batches that the store lacks or has only in part; returns how many ran.
+def curated_quotes(spark: SparkSession, store: QuoteStore) -> DataFrame:
+    """The curated daily bars: keys whose newest version is valid."""
+    return spark.read.parquet(store.current).where(F.col("invalid_reason").isNull()).select(*quotes.QUOTE_COLUMNS)
 
-    Batches write disjoint folders and the merge does not depend on their
-    order, so up to ``parallelism`` of them are written concurrently, the
-    earliest first.
-    """
-    raw = MarketData(spark, base_dir).table("daily_quotes")
-    done = applied_batches(spark, store)
-    pending = [label for label, n in sorted(fetch_batches(raw).where(F.col("batch").isNotNull()).groupBy("batch").count().collect())
-               if done.get(label) != n]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(lambda label: apply_quote_batch(batch_rows(raw, label), store, label), pending))
+
+def quarantined(spark: SparkSession, store: QuoteStore) -> DataFrame:
+    """Keys whose newest version failed validation, with the reason."""
+    return (spark.read.parquet(store.current).where(F.col("invalid_reason").isNotNull())
+            .select(*quotes.QUOTE_COLUMNS, "invalid_reason"))
+
+
+def publish_curated(spark: SparkSession, store: QuoteStore, calendar: DataFrame) -> DataFrame:
+    """Merge the applied batches that the current table lacks; returns the curated rows."""
+    merged = noted_batches(spark, store, MERGED)
+    waiting = {label: n for label, n in noted_batches(spark, store, APPLIED).items() if merged.get(label) != n}
+    if waiting:
+        dates = [date.fromisoformat(label) for label in waiting]
+        versions = spark.read.parquet(store.batches).where(F.col("batch").isin(dates)).select(*quotes.QUOTE_COLUMNS)
+        merge_versions(spark, store, versions, calendar)
+        note_progress(spark, store, waiting, MERGED)
+    return curated_quotes(spark, store)
+
+
+def upsert_quotes_incrementally(spark: SparkSession, base_dir: str, store: QuoteStore) -> int:
+    """Apply the fetch dates that the store lacks or has only in part; returns how many there were."""
+    md = MarketData(spark, base_dir)
+    raw = md.table("daily_quotes")
+    done = noted_batches(spark, store, APPLIED)
+    pending = {label: n for label, n in downloaded_batches(raw).items() if done.get(label) != n}
+    if pending:
+        apply_quote_batches(raw, store, md.calendar, pending)
     return len(pending)
 
 
 def incremental_quote_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated quotes after applying every fetch-date batch in order."""
+    """Curated quotes after applying every fetch-date batch."""
     store = QuoteStore(run_folder(spark, "incremental_quote_upsert"))
     upsert_quotes_incrementally(spark, base_dir, store)
     return publish_curated(spark, store, MarketData(spark, base_dir).calendar)
 
 
-def ingest_daily_quotes_table(spark: SparkSession, base_dir: str, store_root: str,
-                              label: str = "full") -> DataFrame:
-    """Upsert a whole download into the curated store as one batch and publish it."""
+def ingest_daily_quotes_table(spark: SparkSession, base_dir: str, store_root: str) -> DataFrame:
+    """Upsert a whole download into the curated store at once."""
     md = MarketData(spark, base_dir)
     store = QuoteStore(store_root)
-    apply_quote_batch(md.table("daily_quotes"), store, label)
-    return publish_curated(spark, store, md.calendar)
+    merge_versions(spark, store, quotes.parse_quote_dates(md.table("daily_quotes")), md.calendar)
+    return curated_quotes(spark, store)
 
 
 def ingest_daily_quotes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily end-to-end run.
 
-1. apply the quote downloads not yet applied to the curated quote store;
+1. apply the quote downloads not yet applied to the curated quote store,
+   rewriting only the months they touch;
 2. bring the adjusted-bar table up to date: securities whose latest factor
    (or any stored row) changed get their history rewritten, the others gain
    their new days;

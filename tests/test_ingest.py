@@ -19,24 +19,59 @@ def _rows(df, cols):
 @pytest.mark.parametrize("scale", ["odd"])
 def test_incremental_upsert_equals_full_load_with_stop_and_resume(spark, scale):
     store = ingest.QuoteStore(tempfile.mkdtemp(prefix="quote-store-"))
-    # A run that was stopped after some batches.
     md = MarketData(spark, data_dir(scale))
     raw = md.table("daily_quotes")
-    labels = sorted(r[0] for r in ingest.fetch_batches(raw).select("batch").distinct().collect())
-    for label in labels[:12]:
-        ingest.apply_quote_batch(ingest.batch_rows(raw, label), store, label)
-    # Re-apply the last applied batch: nothing changes.
-    label = list(ingest.applied_batches(spark, store))[-1]
-    before = _rows(ingest.curated_quotes(spark, store, md.calendar), quotes.QUOTE_COLUMNS)
-    ingest.apply_quote_batch(ingest.batch_rows(md.table("daily_quotes"), label), store, label)
-    assert _rows(ingest.curated_quotes(spark, store, md.calendar), quotes.QUOTE_COLUMNS) == before
+    downloaded = ingest.downloaded_batches(raw)
+    # The earliest dates one after the other, the last of them not merged before the run stopped.
+    for i, label in enumerate(list(downloaded)[:4]):
+        if i:
+            ingest.publish_curated(spark, store, md.calendar)
+        ingest.apply_quote_batches(raw, store, md.calendar, {label: downloaded[label]})
+    seen = raw.where(F.to_date("fetched_at") <= F.lit(label).cast("date"))
+    before = _rows(quotes.clean_quotes(seen, md.calendar), quotes.QUOTE_COLUMNS)
+    assert _rows(ingest.publish_curated(spark, store, md.calendar), quotes.QUOTE_COLUMNS) == before
+    # Applying and merging the last batch again changes nothing.
+    ingest.apply_quote_batches(raw, store, md.calendar, {label: downloaded[label]})
+    ingest.merge_versions(spark, store, quotes.parse_quote_dates(ingest.batch_rows(raw, [label])), md.calendar)
+    assert _rows(ingest.publish_curated(spark, store, md.calendar), quotes.QUOTE_COLUMNS) == before
     # Resume after the stop and finish.
-    ingest.upsert_quotes_incrementally(spark, data_dir(scale), store)
+    assert ingest.upsert_quotes_incrementally(spark, data_dir(scale), store) == len(downloaded) - 4
     final = ingest.publish_curated(spark, store, md.calendar)
     full = daily.ingest_daily_quotes(spark, data_dir(scale))
     assert _rows(final, quotes.QUOTE_COLUMNS) == _rows(full, quotes.QUOTE_COLUMNS)
     held = daily.quarantined_daily_quotes(spark, data_dir(scale))
-    assert _rows(ingest.quarantined(spark, store, md.calendar), held.columns) == _rows(held, held.columns)
+    assert _rows(ingest.quarantined(spark, store), held.columns) == _rows(held, held.columns)
+    # Each batch keeps the versions that it brought and that were rejected.
+    parsed = quotes.with_validation(quotes.parse_quote_dates(raw), md.calendar).toPandas()
+    parsed["batch"] = parsed.fetched_at.dt.date
+    newest = parsed.sort_values("fetched_at").drop_duplicates(["sec_code", "trade_date", "batch"], keep="last")
+    expected = newest[newest.invalid_reason.notna()]
+    kept = ingest.batch_quarantine(spark, store).collect()
+    assert len(kept) > 0
+    assert (sorted((r.batch, r.sec_code, str(r.trade_date), r.invalid_reason) for r in kept)
+            == sorted((r.batch, r.sec_code, str(r.trade_date), r.invalid_reason) for r in expected.itertuples()))
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark):
+    md = MarketData(spark, data_dir("sf0.001"))
+    raw = md.table("daily_quotes")
+    store = ingest.QuoteStore(tempfile.mkdtemp(prefix="quote-store-"))
+    downloaded = ingest.downloaded_batches(raw)
+    *earlier, last = downloaded
+    ingest.apply_quote_batches(raw, store, md.calendar, {label: downloaded[label] for label in earlier})
+    ingest.publish_curated(spark, store, md.calendar)
+
+    def files():
+        return {f for f in spark.read.parquet(store.current).inputFiles()}
+
+    before = files()
+    assert ingest.upsert_quotes_incrementally(spark, data_dir("sf0.001"), store) == 1
+    final = ingest.publish_curated(spark, store, md.calendar)
+    touched = {str(r[0]) for r in quotes.parse_quote_dates(ingest.batch_rows(raw, [last]))
+               .select(F.trunc("trade_date", "month")).distinct().collect()}
+    rewritten = {f.split("month=")[1][:10] for f in before ^ files()}
+    assert rewritten == touched
+    assert _rows(final, quotes.QUOTE_COLUMNS) == _rows(md.clean_quotes, quotes.QUOTE_COLUMNS)
 
 
 def test_full_load_writer_matches_query(spark):
@@ -89,11 +124,12 @@ def test_a_month_without_valid_rows_leaves_the_curated_table(spark, mode):
         # Two rows made up from a valid one: its month's only row is corrected to an invalid price later.
         row = md.table("daily_quotes").where("close > 0 and trade_date = '20230601'").limit(1)
         store = ingest.QuoteStore(tempfile.mkdtemp(prefix="quote-store-"))
-        ingest.apply_quote_batch(row, store, "2023-06-01")
+        ingest.apply_quote_batches(row, store, md.calendar, ingest.downloaded_batches(row))
         assert ingest.publish_curated(spark, store, md.calendar).count() == 1
         later = row.withColumn("close", F.lit(-1.0)).withColumn("fetched_at", F.expr("fetched_at + interval 90 days"))
         other = md.table("daily_quotes").where("close > 0 and trade_date = '20230703'").limit(1)
-        ingest.apply_quote_batch(later.union(other), store, "2023-09-01")
+        corrected = later.union(other)
+        ingest.apply_quote_batches(corrected, store, md.calendar, ingest.downloaded_batches(corrected))
         assert [r.trade_date.month for r in ingest.publish_curated(spark, store, md.calendar).collect()] == [7]
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
