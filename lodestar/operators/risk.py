@@ -15,10 +15,12 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+LOWEST_VARIANCE = 1e-8  # of daily returns; keeps the cost of a period without price changes finite
 PAIR_SCHEMA = "block_a int, pos_a int, block_b int, pos_b int, corr double, n_common bigint"
 
 
@@ -204,3 +206,99 @@ def cluster_returns(vectors: DataFrame, k: int = 8, seed: int = 42) -> DataFrame
     size = F.count(F.lit(1)).over(Window.partitionBy("cluster"))
     return out.select("sec_code", F.col("cluster").cast("int").alias("cluster"),
                       size.alias("cluster_size"), "n_obs")
+
+
+def steady_periods(returns: np.ndarray, min_rows: int = 20, penalty: float = 3.0) -> list[int]:
+    """First row of each period in the cheapest division of a return series into periods of steady volatility.
+
+    A period of n rows costs ``n * ln(mean squared return)``, and each period
+    ``penalty * ln(all rows)`` more.  Every possible last period of every
+    prefix is compared, so the division is the best one, not only a good one.
+    """
+    n = len(returns)
+    squares = np.concatenate([[0.0], np.cumsum(returns * returns)])
+    cost, last_start = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=int)
+    cost[0] = 0.0
+    for end in range(min(min_rows, n), n + 1):
+        starts = np.arange(max(end - min_rows, 0) + 1)
+        rows = end - starts
+        level = np.maximum((squares[end] - squares[starts]) / np.maximum(rows, 1), LOWEST_VARIANCE)
+        total = cost[starts] + rows * np.log(level) + penalty * np.log(n)
+        last_start[end] = np.argmin(total)
+        cost[end] = total[last_start[end]]
+    periods, end = [], n
+    while end > 0:
+        end = int(last_start[end])
+        periods.append(end)
+    return periods[::-1]
+
+
+def volatility_regimes(returns: DataFrame, min_rows: int = 20) -> DataFrame:
+    """Periods of steady volatility per security; a task holds one security's daily returns at a time."""
+
+    def divide(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("trade_date", ignore_index=True)
+        starts = steady_periods(pdf["r"].to_numpy(), min_rows)
+        regime = pd.Series(np.searchsorted(starts, np.arange(len(pdf)), side="right"), name="regime_no")
+        out = (pdf.assign(square=pdf["r"] ** 2).groupby(["sec_code", regime], dropna=False)
+               .agg(start_date=("trade_date", "first"), end_date=("trade_date", "last"),
+                    n_rows=("r", "size"), volatility=("square", "mean")).reset_index())
+        out["volatility"] = np.sqrt(out["volatility"].clip(lower=LOWEST_VARIANCE))
+        return out
+
+    return returns.groupBy("sec_code").applyInPandas(
+        divide, "sec_code string, regime_no int, start_date date, end_date date, n_rows int, volatility double")
+
+
+def standardised_days(returns: DataFrame, securities: DataFrame, n_securities: int) -> DataFrame:
+    """One row per date: its standardised returns as a vector with a place for every security, 0 without a quote."""
+
+    @F.pandas_udf("array<double>")
+    def spread(places: pd.Series, values: pd.Series) -> pd.Series:
+        def one_day(at, z):
+            day = np.zeros(n_securities)
+            day[at] = z
+            return day
+        return pd.Series([one_day(at, z) for at, z in zip(places, values)])
+
+    z = (returns.join(securities, "sec_code")
+         .select("trade_date", "place", ((F.col("r") - F.col("mean")) / F.col("deviation")).alias("z")))
+    days = z.groupBy("trade_date").agg(F.collect_list(F.struct("place", "z")).alias("quoted"))
+    return days.select("trade_date", array_to_vector(spread("quoted.place", "quoted.z")).alias("z"))
+
+
+def return_components(returns: DataFrame, n_components: int = 5, min_quotes: int = 120) -> tuple[DataFrame, DataFrame]:
+    """Common movements behind all returns: each security's loadings, and each component's value per date.
+
+    Standardised returns average to zero, so their principal components are the
+    wanted eigenvectors.  Dates are spread over the tasks; what reaches one
+    place is the matrix of securities by securities (5,000 listed companies:
+    200 MB), whatever the length of the history.  The sign of a component makes
+    its first loading by security code positive.
+    """
+    spark = returns.sparkSession
+    usable = (returns.groupBy("sec_code")
+              .agg(F.count("r").alias("n"), F.avg("r").alias("mean"), F.stddev_samp("r").alias("deviation"),
+                   (F.max("r") > F.min("r")).alias("moves"))
+              .where((F.col("n") >= min_quotes) & F.col("moves"))
+              .withColumn("place", F.row_number().over(Window.orderBy("sec_code")) - 1)
+              .select("sec_code", "place", "mean", "deviation"))
+    codes = [r.sec_code for r in usable.orderBy("place").select("sec_code").collect()]
+    loading_schema = "component int, sec_code string, loading double, share double"
+    value_schema = "trade_date date, component int, value double"
+    if not codes:
+        return spark.createDataFrame([], loading_schema), spark.createDataFrame([], value_schema)
+    days = standardised_days(returns, usable, len(codes)).persist()
+    model = PCA(k=min(n_components, len(codes)), inputCol="z", outputCol="values").fit(days)
+    loadings, shares = model.pc.toArray(), model.explainedVariance.toArray()
+    loadings, shares = loadings[:, shares > 1e-12], shares[shares > 1e-12]
+    first = np.argmax(np.abs(loadings) > 1e-9, axis=0)
+    signs = np.sign(loadings[first, np.arange(len(shares))])
+    rows = [(c + 1, code, float(loadings[i, c] * signs[c]), float(shares[c]))
+            for c in range(len(shares)) for i, code in enumerate(codes)]
+    signed = F.transform(F.arrays_zip(vector_to_array("values").alias("v"), F.lit(signs.tolist()).alias("s")),
+                         lambda x: x["v"] * x["s"])
+    values = (model.transform(days).select("trade_date", F.posexplode(signed).alias("component", "value"))
+              .where(F.col("component") < len(shares))
+              .withColumn("component", F.col("component") + 1))
+    return spark.createDataFrame(rows, loading_schema), values

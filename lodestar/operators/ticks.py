@@ -169,6 +169,72 @@ def price_jumps(good: DataFrame, threshold: float = 0.02) -> DataFrame:
             .select("tick_id", "sec_code", "trade_time", "price", "prev_price", "change"))
 
 
+def state_at(good: DataFrame, points: DataFrame) -> DataFrame:
+    """``points`` with the day's last ``price`` and traded ``volume`` and ``trades`` up to and including ``at``.
+
+    Points name a ``sec_code``, a ``trade_date`` and a moment ``at``.  As in
+    ``with_previous_price`` the ordered scan covers one minute at a time, and
+    a row per minute carries the state over from the minutes before it.
+    """
+    ticks = good.select("sec_code", F.to_date("trade_time").alias("trade_date"), F.col("trade_time").alias("at"),
+                        F.col("tick_id").alias("_order"), "price", "volume", F.lit(1).alias("trades"))
+    asked = points.select("sec_code", "trade_date", "at", F.struct(*points.columns).alias("_point"))
+    rows = (ticks.unionByName(asked, allowMissingColumns=True)
+            .withColumn("_minute", minute_start("at")))
+    key = ["sec_code", "trade_date", "_minute"]
+    within = (Window.partitionBy(*key).orderBy("at", F.col("_point").isNotNull(), "_order")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = (Window.partitionBy("sec_code", "trade_date").orderBy("_minute")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    minutes = rows.groupBy(*key).agg(
+        F.max_by("price", F.when(F.col("price").isNotNull(), F.struct("at", "_order"))).alias("p"),
+        F.sum("volume").alias("v"), F.sum("trades").alias("n"))
+    carried = minutes.select(*key, F.last("p", ignorenulls=True).over(before).alias("_p"),
+                             F.sum("v").over(before).alias("_v"), F.sum("n").over(before).alias("_n"))
+    state = rows.select(*key, "_point", F.last("price", ignorenulls=True).over(within).alias("p"),
+                        F.sum("volume").over(within).alias("v"), F.sum("trades").over(within).alias("n"))
+
+    def total(now, earlier):
+        return F.coalesce(now, F.lit(0)) + F.coalesce(earlier, F.lit(0))
+
+    return (state.where("_point is not null").join(carried, key)
+            .select("_point.*", F.coalesce("p", "_p").alias("price"), total(F.col("v"), F.col("_v")).alias("volume"),
+                    total(F.col("n"), F.col("_n")).alias("trades")))
+
+
+def jump_contagion(good: DataFrame, securities: DataFrame, threshold: float = 0.01, minutes: int = 5) -> DataFrame:
+    """How the industry peers of a security trade in the minutes after its price jumps.
+
+    Each jump asks for the state of every peer at three moments (before, at and
+    after it), so ticks are never joined with jumps; the number of questions
+    grows with the jumps and the companies of an industry, not with the ticks.
+    A jump without peers, or whose peers do not trade, keeps its row.
+    """
+    jumps = price_jumps(good, threshold).select("tick_id", "sec_code", "trade_time", "change")
+    members = (securities.select("sec_code", F.trim("industry").alias("industry"))
+               .where("industry <> ''").distinct())
+    peers = members.withColumnRenamed("sec_code", "peer")
+    asked = (jumps.join(members, "sec_code").join(peers, "industry").where("peer <> sec_code")
+             .select("tick_id", F.col("peer").alias("sec_code"), F.to_date("trade_time").alias("trade_date"),
+                     "trade_time", F.explode(F.array(*[F.lit(step) for step in (-1, 0, 1)])).alias("step"))
+             .withColumn("at", F.col("trade_time") + F.col("step") * F.expr(f"INTERVAL {minutes} MINUTE")))
+    known = state_at(good, asked.drop("trade_time"))
+
+    def at(step: int, column: str) -> F.Column:
+        return F.max(F.when(F.col("step") == step, F.col(column)))
+
+    traded_after = at(1, "trades") > at(0, "trades")
+    per_peer = known.groupBy("tick_id", "sec_code").agg(
+        F.when(traded_after, at(1, "price") / at(0, "price") - 1).alias("ret"),
+        (at(0, "volume") - at(-1, "volume")).alias("before"), (at(1, "volume") - at(0, "volume")).alias("after"))
+    spread = per_peer.groupBy("tick_id").agg(
+        F.count("ret").alias("n_peers"), F.avg("ret").alias("mean_ret"),
+        F.sum("before").alias("volume_before"), F.sum("after").alias("volume_after"))
+    counts = ["n_peers", "volume_before", "volume_after"]
+    return (jumps.join(spread, "tick_id", "left").fillna(0, counts)
+            .select(*jumps.columns, "n_peers", "mean_ret", "volume_before", "volume_after"))
+
+
 def volume_spikes(good: DataFrame, factor: float = 5.0, lookback: int = 12,
                   min_history: int = 3) -> DataFrame:
     """Five-minute windows with volume above ``factor`` times the day's recent windows."""

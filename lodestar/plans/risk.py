@@ -11,6 +11,7 @@ from lodestar.operators.calendar import numbered_open_days
 from lodestar.operators.indices import snapshots
 from lodestar.plans.daily import CLEAN_QUOTES_SQL
 from lodestar.plans.market import MarketData
+from lodestar.session import run_folder
 
 RETURN_CORRELATION_PAIRS_SQL = f"""
 WITH r AS (SELECT sec_code, trade_date, close / pre_close - 1 AS r FROM ({CLEAN_QUOTES_SQL})),
@@ -64,3 +65,20 @@ def return_clustering(spark: SparkSession, base_dir: str, k: int = 8, seed: int
     n_days = days.count()
     vectors = risk.return_vectors(_returns(md), days, n_days)
     return risk.cluster_returns(vectors, k=k, seed=seed)
+
+
+def volatility_regimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each security's history divided into periods of steady volatility."""
+    return risk.volatility_regimes(_returns(MarketData(spark, base_dir)))
+
+
+def write_return_components(md: MarketData, values_path: str) -> DataFrame:
+    """Loadings of the common movements; writes each component's daily values to ``values_path``."""
+    loadings, values = risk.return_components(_returns(md))
+    values.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(values_path)
+    return loadings
+
+
+def return_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five strongest common movements behind all returns and how each security follows them."""
+    return write_return_components(MarketData(spark, base_dir), run_folder(spark, "return_components") + "/daily_values")

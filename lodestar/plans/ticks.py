@@ -135,6 +135,29 @@ o AS (SELECT sec_code, halt_start, halt_end, (epoch_us(halt_end) - epoch_us(halt
 SELECT * FROM o WHERE open_seconds >= 600
 """
 
+JUMP_CONTAGION_SQL = f"""
+WITH g AS ({GOOD_TICKS_SQL}),
+s AS (SELECT DISTINCT sec_code, trim(industry) AS industry FROM securities WHERE trim(industry) <> ''),
+p AS (SELECT *, price / lag(price) OVER (PARTITION BY sec_code, CAST(trade_time AS DATE)
+                                         ORDER BY trade_time, tick_id) - 1 AS change FROM g),
+j AS (SELECT tick_id, sec_code, trade_time, change FROM p WHERE abs(change) >= 0.01),
+x AS (SELECT j.tick_id, g.sec_code,
+             arg_max(g.price, (g.trade_time, g.tick_id)) FILTER (g.trade_time > j.trade_time)
+             / arg_max(g.price, (g.trade_time, g.tick_id)) FILTER (g.trade_time <= j.trade_time) - 1 AS ret,
+             sum(g.volume) FILTER (g.trade_time > j.trade_time) AS after,
+             sum(g.volume) FILTER (g.trade_time <= j.trade_time
+                                   AND g.trade_time > j.trade_time - INTERVAL 5 MINUTE) AS before
+      FROM j JOIN s a ON a.sec_code = j.sec_code
+             JOIN s b ON b.industry = a.industry AND b.sec_code <> j.sec_code
+             JOIN g ON g.sec_code = b.sec_code AND CAST(g.trade_time AS DATE) = CAST(j.trade_time AS DATE)
+                   AND g.trade_time <= j.trade_time + INTERVAL 5 MINUTE
+      GROUP BY 1, 2)
+SELECT j.tick_id, j.sec_code, j.trade_time, j.change, count(x.ret) AS n_peers, avg(x.ret) AS mean_ret,
+       CAST(coalesce(sum(x.before), 0) AS BIGINT) AS volume_before,
+       CAST(coalesce(sum(x.after), 0) AS BIGINT) AS volume_after
+FROM j LEFT JOIN x ON x.tick_id = j.tick_id GROUP BY ALL
+"""
+
 VOLUME_SPIKES_SQL = f"""
 WITH w AS (SELECT sec_code, CAST(trade_time AS DATE) AS d,
                   time_bucket(INTERVAL 5 MINUTE, trade_time) AS window_start, sum(volume) AS volume
@@ -243,6 +266,11 @@ def trading_halts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tk.trading_halts(good_ticks(spark, base_dir))
 
 
+def jump_contagion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peers' returns and volumes around every price jump of one percent or more."""
+    return tk.jump_contagion(good_ticks(spark, base_dir), MarketData(spark, base_dir).table("securities"))
+
+
 def approx_top_traded(spark: SparkSession, base_dir: str) -> DataFrame:
     return tk.top_traded(_good(spark, base_dir))
 

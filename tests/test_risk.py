@@ -1,11 +1,15 @@
 """Correlation peers against SQL; minimum variance by its optimality conditions;
 clustering on planted groups."""
 
+import itertools
+
 import numpy as np
 import pytest
 
 from lodestar.operators import risk
+from lodestar.plans import daily
 from lodestar.plans import risk as rk
+from lodestar.plans.market import MarketData
 from tests.conftest import compare_with_sql, data_dir
 
 
@@ -82,3 +86,58 @@ def test_clusters_recover_planted_groups(spark):
     groups = out.assign(g=out.sec_code.str[:2]).groupby("g").cluster.nunique()
     assert (groups == 1).all()
     assert out.cluster.nunique() == 3
+
+
+def _division_cost(r, starts, penalty=3.0):
+    parts = np.split(r, starts[1:])
+    return sum(len(p) * np.log(max(np.mean(p * p), 1e-8)) + penalty * np.log(len(r)) for p in parts)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_steady_periods_are_the_cheapest_division(seed):
+    rng = np.random.default_rng(seed)
+    r = rng.normal(size=13) * np.repeat([0.001, 0.1, 0.0], [5, 4, 4])[rng.permutation(13) if seed % 2 else slice(None)]
+    divisions = [[0, *cuts] for k in range(5) for cuts in itertools.combinations(range(3, 11), k)
+                 if all(b - a >= 3 for a, b in itertools.pairwise([0, *cuts, 13]))]
+    best = min(_division_cost(r, d) for d in divisions)
+    found = risk.steady_periods(r, min_rows=3)
+    assert found in divisions
+    assert np.isclose(_division_cost(r, found), best)
+    assert np.isclose(_division_cost(r[::-1], risk.steady_periods(r[::-1], min_rows=3)), best)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_volatility_regimes_cover_every_quote_once(spark, scale):
+    out = rk.volatility_regimes(spark, data_dir(scale)).toPandas()
+    clean = daily.ingest_daily_quotes(spark, data_dir(scale)).select("sec_code", "trade_date").toPandas()
+    assert out.n_rows.sum() == len(clean)
+    rows = clean.merge(out, on="sec_code")
+    inside = rows[(rows.trade_date >= rows.start_date) & (rows.trade_date <= rows.end_date)]
+    assert len(inside) == len(clean)
+    assert (inside.groupby(["sec_code", "regime_no"]).size() == out.set_index(["sec_code", "regime_no"]).n_rows).all()
+    several = out.groupby("sec_code").filter(lambda g: len(g) > 1)
+    assert (several.n_rows >= 20).all()
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_return_components_are_the_leading_eigenvectors(spark, scale, tmp_path):
+    md = MarketData(spark, data_dir(scale))
+    out = rk.write_return_components(md, str(tmp_path / "values")).toPandas()
+    quotes = md.clean_quotes.toPandas()
+    r = (quotes.close / quotes.pre_close - 1).groupby([quotes.trade_date, quotes.sec_code]).first().unstack()
+    r = r.loc[:, (r.count() >= 120) & (r.max() > r.min())]
+    z = ((r - r.mean()) / r.std()).fillna(0.0)
+    if z.shape[1] == 0:
+        assert len(out) == 0
+        return
+    values, vectors = np.linalg.eigh(z.to_numpy().T @ z.to_numpy())
+    k = min(5, len(values))
+    values, vectors = values[::-1], vectors[:, ::-1][:, :k]
+    vectors = vectors * np.sign(vectors[0])
+    found = out.pivot(index="sec_code", columns="component", values="loading")
+    assert found.index.tolist() == sorted(r.columns)
+    assert np.allclose(found.to_numpy(), vectors, atol=1e-6)
+    assert np.allclose(out.groupby("component").share.first(), values[:k] / values.sum())
+    daily_values = (spark.read.parquet(str(tmp_path / "values")).toPandas()
+                    .pivot(index="trade_date", columns="component", values="value"))
+    assert np.allclose(daily_values.to_numpy(), z.to_numpy() @ vectors, atol=1e-6)

@@ -19,6 +19,7 @@ CASES = [
     (tp.price_jump_ticks, tp.PRICE_JUMPS_SQL, ["tick_id"]),
     (tp.volume_spike_windows, tp.VOLUME_SPIKES_SQL, ["sec_code", "window_start"]),
     (tp.trading_halts, tp.TRADING_HALTS_SQL, ["sec_code", "halt_start"]),
+    (tp.jump_contagion, tp.JUMP_CONTAGION_SQL, ["tick_id"]),
     (tp.approx_top_traded, tp.TOP_TRADED_SQL, ["rank"]),
 ]
 
