@@ -78,7 +78,7 @@ def likeness(a: dict[int, int], b: dict[int, int]) -> float:
     return min(containment(a, b), containment(b, a))
 
 
-def with_next_text(df: DataFrame, key: str = "doc_id", text: str = "text", range_bytes: int = 1 << 25) -> DataFrame:
+def with_next_text(df: DataFrame, key: str = "doc_id", text: str = "text", range_bytes: int = 1 << 24) -> DataFrame:
     """``key``, ``text`` and ``next_text``, that of the next row by ascending key; the last row gets the first's.
 
     Keys are cut into ranges of equal counts, about ``range_bytes`` bytes of text each, and
@@ -114,7 +114,7 @@ def with_next_text(df: DataFrame, key: str = "doc_id", text: str = "text", range
                                                          F.col("before").alias("range"), F.lit(True).alias("borrowed")))
     order = Window.partitionBy("range").orderBy("borrowed", F.col("key").asc_nulls_last(), "text")
     return (placed.select(F.col("key").cast("long"), "text", "range", F.lit(False).alias("borrowed")).union(borrowed)
-            .repartition(parts, "range").withColumn("next_text", F.lead("text").over(order)).filter(~F.col("borrowed"))
+            .repartitionById(len(bounds) + 1, F.col("range")).withColumn("next_text", F.lead("text").over(order)).filter(~F.col("borrowed"))
             .select(F.col("key").alias(key), F.col("text").alias(text), "next_text"))
 
 
