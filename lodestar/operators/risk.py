@@ -15,8 +15,9 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -250,55 +251,69 @@ def volatility_regimes(returns: DataFrame, min_rows: int = 20) -> DataFrame:
         divide, "sec_code string, regime_no int, start_date date, end_date date, n_rows int, volatility double")
 
 
-def standardised_days(returns: DataFrame, securities: DataFrame, n_securities: int) -> DataFrame:
-    """One row per date: its standardised returns as a vector with a place for every security, 0 without a quote."""
+def standardised_histories(returns: DataFrame, dates: DataFrame, n_dates: int, min_quotes: int) -> DataFrame:
+    """One row per usable security: its standardised returns with a place for every date, 0 without a quote.
+
+    ``dates`` numbers the dates by ``place`` from 0.  Securities with fewer than
+    ``min_quotes`` returns, or with the same return every day, are left out.
+    """
 
     @F.pandas_udf("array<double>")
     def spread(places: pd.Series, values: pd.Series) -> pd.Series:
-        def one_day(at, z):
-            day = np.zeros(n_securities)
-            day[at] = z
-            return day
-        return pd.Series([one_day(at, z) for at, z in zip(places, values)])
+        def one_security(at, r):
+            history = np.zeros(n_dates)
+            history[at] = (r - r.mean()) / r.std(ddof=1)
+            return history
+        return pd.Series([one_security(at, r) for at, r in zip(places, values)])
 
-    z = (returns.join(securities, "sec_code")
-         .select("trade_date", "place", ((F.col("r") - F.col("mean")) / F.col("deviation")).alias("z")))
-    days = z.groupBy("trade_date").agg(F.collect_list(F.struct("place", "z")).alias("quoted"))
-    return days.select("trade_date", array_to_vector(spread("quoted.place", "quoted.z")).alias("z"))
+    usable = (returns.where("r is not null").join(F.broadcast(dates), "trade_date")
+              .groupBy("sec_code").agg(F.collect_list(F.struct("place", "r")).alias("quoted"),
+                                       (F.max("r") > F.min("r")).alias("moves"))
+              .where((F.size("quoted") >= min_quotes) & F.col("moves")))
+    return usable.select("sec_code", spread("quoted.place", "quoted.r").alias("z"))
 
 
 def return_components(returns: DataFrame, n_components: int = 5, min_quotes: int = 120) -> tuple[DataFrame, DataFrame]:
     """Common movements behind all returns: each security's loadings, and each component's value per date.
 
-    Standardised returns average to zero, so their principal components are the
-    wanted eigenvectors.  Dates are spread over the tasks; what reaches one
-    place is the matrix of securities by securities (5,000 listed companies:
-    200 MB), whatever the length of the history.  The sign of a component makes
-    its first loading by security code positive.
+    With one row per date and one column per security in Z, the products ZZ' and
+    Z'Z have the same positive eigenvalues, and an eigenvector of the first gives
+    that of the second.  Securities are spread over the tasks; what reaches one
+    place is the matrix of dates by dates (20 years: 200 MB), however many
+    securities there are.  The sign of a component makes its first loading by
+    security code positive.
     """
     spark = returns.sparkSession
-    usable = (returns.groupBy("sec_code")
-              .agg(F.count("r").alias("n"), F.avg("r").alias("mean"), F.stddev_samp("r").alias("deviation"),
-                   (F.max("r") > F.min("r")).alias("moves"))
-              .where((F.col("n") >= min_quotes) & F.col("moves"))
-              .withColumn("place", F.row_number().over(Window.orderBy("sec_code")) - 1)
-              .select("sec_code", "place", "mean", "deviation"))
-    codes = [r.sec_code for r in usable.orderBy("place").select("sec_code").collect()]
     loading_schema = "component int, sec_code string, loading double, share double"
     value_schema = "trade_date date, component int, value double"
-    if not codes:
+    quoted = sorted(row.trade_date for row in returns.select("trade_date").where("trade_date is not null").distinct().collect())
+    dates = spark.createDataFrame(list(zip(quoted, range(len(quoted)))), "trade_date date, place int")
+    histories = standardised_histories(returns, dates, len(quoted), min_quotes).persist()
+    if histories.isEmpty():
         return spark.createDataFrame([], loading_schema), spark.createDataFrame([], value_schema)
-    days = standardised_days(returns, usable, len(codes)).persist()
-    model = PCA(k=min(n_components, len(codes)), inputCol="z", outputCol="values").fit(days)
-    loadings, shares = model.pc.toArray(), model.explainedVariance.toArray()
-    loadings, shares = loadings[:, shares > 1e-12], shares[shares > 1e-12]
-    first = np.argmax(np.abs(loadings) > 1e-9, axis=0)
-    signs = np.sign(loadings[first, np.arange(len(shares))])
-    rows = [(c + 1, code, float(loadings[i, c] * signs[c]), float(shares[c]))
-            for c in range(len(shares)) for i, code in enumerate(codes)]
-    signed = F.transform(F.arrays_zip(vector_to_array("values").alias("v"), F.lit(signs.tolist()).alias("s")),
-                         lambda x: x["v"] * x["s"])
-    values = (model.transform(days).select("trade_date", F.posexplode(signed).alias("component", "value"))
-              .where(F.col("component") < len(shares))
-              .withColumn("component", F.col("component") + 1))
-    return spark.createDataFrame(rows, loading_schema), values
+    rows = MLUtils.convertVectorColumnsFromML(histories.select(array_to_vector("z").alias("z")), "z")
+    products = RowMatrix(rows).computeGramianMatrix().toArray()
+    powers, movements = np.linalg.eigh(products)
+    powers, movements = powers[::-1][:n_components], movements[:, ::-1][:, :n_components]
+    shares = powers / np.trace(products)
+    kept = shares > 1e-12
+    powers, movements, shares = powers[kept], movements[:, kept], shares[kept]
+    to_loadings = movements / np.sqrt(powers)
+
+    @F.pandas_udf("array<double>")
+    def project(z: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(z.to_numpy()) @ to_loadings))
+
+    loadings = histories.select("sec_code", F.posexplode(project("z")).alias("place", "loading"))
+    first = (loadings.where(F.abs("loading") > 1e-9).groupBy("place")
+             .agg(F.min_by("loading", "sec_code").alias("loading")).collect())
+    signs = np.ones(len(shares))
+    for row in first:
+        signs[row.place] = np.sign(row.loading)
+    components = spark.createDataFrame([(c, c + 1, float(signs[c]), float(shares[c])) for c in range(len(shares))],
+                                       "place int, component int, sign double, share double")
+    signed = (loadings.join(F.broadcast(components), "place")
+              .select("component", "sec_code", (F.col("loading") * F.col("sign")).alias("loading"), "share"))
+    daily = movements * np.sqrt(powers) * signs
+    values = [(day, c + 1, float(daily[t, c])) for t, day in enumerate(quoted) for c in range(len(shares))]
+    return signed, spark.createDataFrame(values, value_schema)

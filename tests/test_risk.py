@@ -1,6 +1,7 @@
 """Correlation peers against SQL; minimum variance by its optimality conditions;
 clustering on planted groups."""
 
+import datetime as dt
 import itertools
 
 import numpy as np
@@ -141,3 +142,20 @@ def test_return_components_are_the_leading_eigenvectors(spark, scale, tmp_path):
     daily_values = (spark.read.parquet(str(tmp_path / "values")).toPandas()
                     .pivot(index="trade_date", columns="component", values="value"))
     assert np.allclose(daily_values.to_numpy(), z.to_numpy() @ vectors, atol=1e-6)
+
+
+def test_return_components_reach_one_place_by_date_not_by_security(spark, monkeypatch):
+    """Made-up returns of many securities over few dates: the matrix in one place has a row per date."""
+    rng = np.random.default_rng(5)
+    days = [dt.date(2024, 1, 1 + t) for t in range(20)]
+    r = rng.normal(size=(20, 2)) @ rng.normal(size=(2, 300)) + rng.normal(scale=0.1, size=(20, 300))
+    rows = [(f"S{s:03d}", days[t], float(r[t, s])) for s in range(300) for t in range(20)]
+    returns = spark.createDataFrame(rows, "sec_code string, trade_date date, r double")
+    sizes, solve = [], np.linalg.eigh
+    monkeypatch.setattr(np.linalg, "eigh", lambda m: sizes.append(m.shape) or solve(m))
+    loadings, _ = risk.return_components(returns, n_components=2, min_quotes=20)
+    assert sizes == [(20, 20)]
+    z = (r - r.mean(axis=0)) / r.std(axis=0, ddof=1)
+    _, strengths, vectors = np.linalg.svd(z, full_matrices=False)
+    found = loadings.toPandas().pivot(index="sec_code", columns="component", values="loading").to_numpy()
+    assert np.allclose(found, (vectors[:2] * np.sign(vectors[:2, :1])).T, atol=1e-6)
