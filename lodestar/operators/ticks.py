@@ -5,12 +5,15 @@ Everything here is therefore either
   * an aggregate (bars, flows, profiles), which Spark combines map-side so a
     hot security collapses to one partial row per task before the shuffle, or
   * an ordered scan split into minute slices (``with_previous_price``), so no
-    single task has to hold a whole security-day.
+    single task has to hold a whole security-day; only ``peers_at`` holds one.
 Ordering within a security-day is (trade_time, tick_id) throughout.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,69 +172,84 @@ def price_jumps(good: DataFrame, threshold: float = 0.02) -> DataFrame:
             .select("tick_id", "sec_code", "trade_time", "price", "prev_price", "change"))
 
 
-def state_at(good: DataFrame, points: DataFrame) -> DataFrame:
-    """``points`` with the day's last ``price`` and traded ``volume`` and ``trades`` up to and including ``at``.
+FINE = 10 ** 15  # Parts of a return; whole numbers add up exactly, so a return leaves nothing behind when it ends.
 
-    Points name a ``sec_code``, a ``trade_date`` and a moment ``at``.  As in
-    ``with_previous_price`` the ordered scan covers one minute at a time, and
-    a row per minute carries the state over from the minutes before it.
+
+def _figures_at(at: np.ndarray, trades: pa.Table, span: int) -> np.ndarray:
+    """One security's figures at each moment: has a return, the return (whole, parts), volume before and after."""
+    times, price = trades["at"].to_numpy(), trades["price"].to_numpy()
+    volume = np.concatenate([[0], np.cumsum(trades["volume"].to_numpy())])
+    earlier, now, later = (np.searchsorted(times, at + shift, side="right") for shift in (-span, 0, span))
+    returns = (now > 0) & (later > now)
+    ret = np.zeros(len(at))
+    ret[returns] = price[later[returns] - 1] / price[now[returns] - 1] - 1
+    whole = np.rint(ret)
+    return np.array([returns, whole, np.rint((ret - whole) * FINE), volume[now] - volume[earlier], volume[later] - volume[now]],
+                    dtype=np.int64)
+
+
+def peers_at(good: DataFrame, members: DataFrame, points: DataFrame, minutes: int) -> DataFrame:
+    """What the other securities of an industry do in the ``minutes`` around each point.
+
+    ``members`` names the ``industry`` of each ``sec_code``; a point is a
+    ``tick_id`` of a ``sec_code`` at a ``trade_time``.  A return runs from a
+    security's last price at the point to its last price in the minutes after it.
+
+    A security's return and volumes change only when one of its trades enters or
+    leaves the minutes before or after.  These changes are added up over the
+    industry between one point and the next, and the point's own security is taken
+    off again.  The work grows with the ticks, not with points times peers.  A task
+    holds one security's trades of one day at a time.
     """
-    ticks = good.select("sec_code", F.to_date("trade_time").alias("trade_date"), F.col("trade_time").alias("at"),
-                        F.col("tick_id").alias("_order"), "price", "volume", F.lit(1).alias("trades"))
-    asked = points.select("sec_code", "trade_date", "at", F.struct(*points.columns).alias("_point"))
-    rows = (ticks.unionByName(asked, allowMissingColumns=True)
-            .withColumn("_minute", minute_start("at")))
-    key = ["sec_code", "trade_date", "_minute"]
-    within = (Window.partitionBy(*key).orderBy("at", F.col("_point").isNotNull(), "_order")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = (Window.partitionBy("sec_code", "trade_date").orderBy("_minute")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    minutes = rows.groupBy(*key).agg(
-        F.max_by("price", F.when(F.col("price").isNotNull(), F.struct("at", "_order"))).alias("p"),
-        F.sum("volume").alias("v"), F.sum("trades").alias("n"))
-    carried = minutes.select(*key, F.last("p", ignorenulls=True).over(before).alias("_p"),
-                             F.sum("v").over(before).alias("_v"), F.sum("n").over(before).alias("_n"))
-    state = rows.select(*key, "_point", F.last("price", ignorenulls=True).over(within).alias("p"),
-                        F.sum("volume").over(within).alias("v"), F.sum("trades").over(within).alias("n"))
-
-    def total(now, earlier):
-        return F.coalesce(now, F.lit(0)) + F.coalesce(earlier, F.lit(0))
-
-    return (state.where("_point is not null").join(carried, key)
-            .select("_point.*", F.coalesce("p", "_p").alias("price"), total(F.col("v"), F.col("_v")).alias("volume"),
-                    total(F.col("n"), F.col("_n")).alias("trades")))
+    span, figures = minutes * 60_000_000, ["n", "whole", "parts", "before", "after"]
+    day = F.to_date("trade_time")
+    clock = F.timestamp_diff("MICROSECOND", day.cast("timestamp_ntz"), F.col("trade_time")).alias("at")
+    asked = points.join(F.broadcast(members), "sec_code").select("industry", "sec_code", day.alias("trade_date"), clock, "tick_id")
+    trades = good.join(F.broadcast(members), "sec_code").select(
+        "industry", "sec_code", day.alias("trade_date"), clock, "tick_id", "price", "volume")
+
+    def changes(key: tuple, rows: pa.Table) -> pa.Table:
+        is_trade = rows["price"].is_valid()
+        own = rows.filter(is_trade).sort_by([("at", "ascending"), ("tick_id", "ascending")])
+        asked_here = rows.filter(pc.invert(is_trade))
+        times, asked_at = own["at"].to_numpy(), asked_here["at"].to_numpy()
+        at = np.unique(np.concatenate([times - span, times, times + span]))
+        values = np.concatenate([np.diff(_figures_at(at, own, span), prepend=0), _figures_at(asked_at, own, span)], axis=1)
+        point = pa.concat_arrays([pa.nulls(len(at), pa.int64()), asked_here["tick_id"].combine_chunks()])
+        return pa.table([pa.repeat(key[0], len(point)), pa.repeat(key[2], len(point)), np.concatenate([at, asked_at]), point, *values],
+                        names=["industry", "trade_date", "at", "point", *figures])
+
+    changed = (trades.unionByName(asked, allowMissingColumns=True).groupBy("industry", "sec_code", "trade_date")
+               .applyInArrow(changes, "industry string, trade_date date, at long, point long, "
+                                      + ", ".join(f"{c} long" for c in figures)))
+    minute = F.floor(F.col("at") / 60_000_000).alias("minute")
+    moments = asked.groupBy("industry", "trade_date", minute).agg(F.collect_set("at").alias("moments"))
+    next_moment = F.array_min(F.filter("moments", lambda m: m >= F.col("at")))
+    sums = (changed.withColumn("minute", minute).join(F.broadcast(moments), ["industry", "trade_date", "minute"], "left")
+            .groupBy("industry", "trade_date", "point",
+                     F.coalesce(next_moment, (F.col("minute") + 1) * 60_000_000).alias("until"))
+            .agg(*[F.sum(c).alias(c) for c in figures]))
+    # A row per minute and point of an industry's day.
+    up_to = (Window.partitionBy("industry", "trade_date").orderBy("until")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    others = sums.select("point", *[
+        (F.sum(F.when(F.col("point").isNull(), F.col(c))).over(up_to) - F.col(c)).alias(c) for c in figures])
+    total = F.col("whole") + F.col("parts") / FINE
+    return (others.where("point is not null")
+            .select(F.col("point").alias("tick_id"), F.col("n").alias("n_peers"), F.when(F.col("n") > 0, total / F.col("n")).alias("mean_ret"),
+                    F.col("before").alias("volume_before"), F.col("after").alias("volume_after")))
 
 
 def jump_contagion(good: DataFrame, securities: DataFrame, threshold: float = 0.01, minutes: int = 5) -> DataFrame:
     """How the industry peers of a security trade in the minutes after its price jumps.
 
-    Each jump asks for the state of every peer at three moments (before, at and
-    after it), so ticks are never joined with jumps; the number of questions
-    grows with the jumps and the companies of an industry, not with the ticks.
     A jump without peers, or whose peers do not trade, keeps its row.
     """
-    jumps = price_jumps(good, threshold).select("tick_id", "sec_code", "trade_time", "change")
+    jumps = price_jumps(good, threshold).select("tick_id", "sec_code", "trade_time", "change").persist()
     members = (securities.select("sec_code", F.trim("industry").alias("industry"))
                .where("industry <> ''").distinct())
-    peers = members.withColumnRenamed("sec_code", "peer")
-    asked = (jumps.join(members, "sec_code").join(peers, "industry").where("peer <> sec_code")
-             .select("tick_id", F.col("peer").alias("sec_code"), F.to_date("trade_time").alias("trade_date"),
-                     "trade_time", F.explode(F.array(*[F.lit(step) for step in (-1, 0, 1)])).alias("step"))
-             .withColumn("at", F.col("trade_time") + F.col("step") * F.expr(f"INTERVAL {minutes} MINUTE")))
-    known = state_at(good, asked.drop("trade_time"))
-
-    def at(step: int, column: str) -> F.Column:
-        return F.max(F.when(F.col("step") == step, F.col(column)))
-
-    traded_after = at(1, "trades") > at(0, "trades")
-    per_peer = known.groupBy("tick_id", "sec_code").agg(
-        F.when(traded_after, at(1, "price") / at(0, "price") - 1).alias("ret"),
-        (at(0, "volume") - at(-1, "volume")).alias("before"), (at(1, "volume") - at(0, "volume")).alias("after"))
-    spread = per_peer.groupBy("tick_id").agg(
-        F.count("ret").alias("n_peers"), F.avg("ret").alias("mean_ret"),
-        F.sum("before").alias("volume_before"), F.sum("after").alias("volume_after"))
     counts = ["n_peers", "volume_before", "volume_after"]
-    return (jumps.join(spread, "tick_id", "left").fillna(0, counts)
+    return (jumps.join(peers_at(good, members, jumps, minutes), "tick_id", "left").fillna(0, counts)
             .select(*jumps.columns, "n_peers", "mean_ret", "volume_before", "volume_after"))
 
 

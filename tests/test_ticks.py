@@ -1,8 +1,11 @@
 """Tick jobs against reference statements, plus bound checks of the approximate ones."""
 
+import re
+
 import numpy as np
 import pytest
 
+from lodestar.operators import ticks as tk
 from lodestar.plans import ticks as tp
 from tests.conftest import compare_with_sql, data_dir, duck
 
@@ -92,3 +95,19 @@ def test_results_do_not_depend_on_session_time_zone(spark, zone):
                          "sf0.01", rel=1e-7)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_jumps_are_not_paired_with_every_peer(spark, capsys):
+    """Made-up trades: 60 companies of one industry, each with a jump among its 10 trades."""
+    good = spark.range(600).selectExpr(
+        "id AS tick_id", "format_string('S%02d', id % 60) AS sec_code",
+        "timestamp_ntz'2024-12-20 10:00:00' + make_dt_interval(0, 0, 0, id) AS trade_time",
+        "IF(id >= 300, 11.0D, 10.0D) AS price", "100L AS volume", "'B' AS side", "timestamp_ntz'2024-12-20 16:00:00' AS recv_time")
+    securities = spark.range(60).selectExpr("format_string('S%02d', id) AS sec_code", "IF(id < 60, 'steel', 'port') AS industry")
+    out = tk.jump_contagion(good, securities)
+    out.explain()
+    assert not re.search(r"Join \[industry#\d+\],", capsys.readouterr().out)
+    rows = out.toPandas().sort_values("tick_id")
+    assert rows.tick_id.tolist() == list(range(300, 360)) and (rows.n_peers == 59).all()
+    assert np.allclose(rows.mean_ret, 0.1 * np.arange(59, -1, -1) / 59)
+    assert (rows.volume_after == 100 * (599 - rows.tick_id - (599 - rows.tick_id) // 60)).all()
