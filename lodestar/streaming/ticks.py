@@ -33,13 +33,15 @@ TICK_COLUMNS = tk.TICK_COLUMNS
 
 
 def tick_stream(spark: SparkSession, source_dir: str, glob: str | None = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw tick deliveries from Parquet files landing in ``source_dir``."""
     reader = spark.readStream.schema(SCHEMAS["ticks"])
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source_dir)
 
 
@@ -225,16 +227,18 @@ def lasting_halts(spark: SparkSession, store: TickStore, min_seconds: float = 60
 
 # --- jobs -----------------------------------------------------------------------------
 
-#: Files of a micro-batch, which bounds what one step of a backlog reads and persists.
-FILES_PER_BATCH = 32
+#: Bytes of files in a micro-batch, which bounds what one step of a backlog reads and persists.
+#: Every batch may rewrite the trade dates that it touches, so a backlog of small files is not cut by their number.
+BYTES_PER_BATCH = 8 * 1024 ** 3
 
 
-def table_stream(spark: SparkSession, base_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream over the ``ticks`` table of a base folder, be it one file or a folder of files.
 
     A file stream must be given a folder or a pattern; the pattern matches the table's own name only.
     """
-    return tick_stream(spark, table_path(base_dir, "ticks")[:-1] + "[t]", None, files_per_batch)
+    return tick_stream(spark, table_path(base_dir, "ticks")[:-1] + "[t]", None, files_per_batch,
+                       None if files_per_batch else BYTES_PER_BATCH)
 
 
 def _run(spark: SparkSession, base_dir: str, job: str, derived: tuple[Derived, ...]) -> TickStore:

@@ -206,3 +206,15 @@ def test_a_batch_stopped_after_a_tick_moved_still_revises_where_it_was(spark, mo
     st.apply_tick_batch(delivery(23, 11), 1, store, (st.MINUTE_BARS,))
     bars = st.read_current(spark, store.table("minute_bars"), "sec_code", st.MINUTE_BAR_COLUMNS).collect()
     assert [b["bar_start"].day for b in bars] == [23]
+
+
+def test_a_backlog_of_many_small_files_is_one_batch(spark):
+    base = tempfile.mkdtemp(prefix="ticks-base-")
+    os.mkdir(os.path.join(base, "ticks.parquet"))
+    for f in _deliveries("sf0.001", 40):
+        os.link(f, os.path.join(base, "ticks.parquet", os.path.basename(f)))
+    store = st.TickStore(tempfile.mkdtemp(prefix="ticks-store-"))
+    query = st.run_tick_stream(spark, st.table_stream(spark, base), store)
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 1
+    good = tk.good_ticks(read_table(spark, base, "ticks"))
+    assert _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS) == _rows(good, tk.TICK_COLUMNS)
