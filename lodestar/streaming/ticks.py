@@ -143,12 +143,13 @@ def apply_tick_batch(batch: DataFrame, batch_id: int, store: TickStore,
     spark = batch.sparkSession
     for table in ("ticks", *(d.name for d in derived)):  # a run may have stopped while it replaced partitions
         finish_replacement(spark, store.table(table), store.staging(table))
-    batch = batch.persist()
     (tk.bad_prints(batch).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{store.quarantine}/batch_id={batch_id}"))
     good = tk.good_ticks(batch).withColumn("trade_date", F.to_date("trade_time")).persist()
     existing = read_optional(spark, store.ticks)
-    compared = _with_stored(good, existing).persist()
+    compared = _with_stored(good, existing)
+    if existing is not None:  # else it is only a view of the kept good ticks
+        compared = compared.persist()
     if not compared.isEmpty():
         affected = _touched(compared, store, batch_id).persist() if derived else None
         _store_good_ticks(spark, compared, existing, store)
@@ -164,7 +165,7 @@ def apply_tick_batch(batch: DataFrame, batch_id: int, store: TickStore,
                              d.key_col, dates)
             ticks.unpersist()
             affected.unpersist()
-    for df in (compared, good, batch):
+    for df in (compared, good):
         df.unpersist()
 
 
