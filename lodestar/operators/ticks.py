@@ -4,8 +4,8 @@ Ticks are the largest table and one security may hold a large share of it.
 Everything here is therefore either
   * an aggregate (bars, flows, profiles), which Spark combines map-side so a
     hot security collapses to one partial row per task before the shuffle, or
-  * an ordered scan split into minute slices (``with_previous_price``), so no
-    single task has to hold a whole security-day; only ``peers_at`` holds one.
+  * an ordered scan split into hours (``price_jumps``), so no single task has
+    to hold a whole security-day; only ``peers_at`` holds one.
 Ordering within a security-day is (trade_time, tick_id) throughout.
 """
 
@@ -142,34 +142,24 @@ def late_tick_report(raw: DataFrame) -> DataFrame:
                     "n_late_1m", "n_late_next_day", "max_lateness_s", "n_bad"))
 
 
-def with_previous_price(good: DataFrame) -> DataFrame:
-    """Good ticks with the price of the preceding tick of the same security and day.
+def price_jumps(good: DataFrame, threshold: float = 0.02) -> DataFrame:
+    """Ticks whose price moved at least ``threshold`` from the previous trade that day.
 
-    The ordered scan is split into (security, day, minute) slices so a hot
-    security is spread over many tasks.  Inside a slice ``lag`` gives the
-    previous price; the first tick of a slice takes the last price of the
-    previous non-empty minute from a per-minute aggregate (one row per
-    security-minute, tiny next to the ticks).
+    The ordered scan is split into (security, day, hour) slices so a hot security
+    is spread over many tasks.  Only jumps and the first and last tick of each hour
+    go on to the scan of the whole day, where an hour's first tick follows the
+    last one of the hour before.
     """
-    t = good.withColumns({"trade_date": F.to_date("trade_time"),
-                          "minute": minute_start("trade_time")})
-    slice_w = Window.partitionBy("sec_code", "trade_date", "minute").orderBy("trade_time", "tick_id")
-    t = t.withColumn("prev_in_slice", F.lag("price").over(slice_w))
-    minute_last = (t.groupBy("sec_code", "trade_date", "minute")
-                   .agg(F.max_by("price", _order()).alias("last_price")))
-    day_w = Window.partitionBy("sec_code", "trade_date").orderBy("minute")
-    carry = minute_last.select("sec_code", "trade_date", "minute",
-                               F.lag("last_price").over(day_w).alias("carry_price"))
-    return (t.join(carry, ["sec_code", "trade_date", "minute"])
-            .withColumn("prev_price", F.coalesce("prev_in_slice", "carry_price"))
-            .drop("prev_in_slice", "carry_price", "minute"))
-
-
-def price_jumps(good: DataFrame, threshold: float = 0.02) -> DataFrame:
-    """Ticks whose price moved at least ``threshold`` from the previous trade that day."""
-    p = with_previous_price(good).withColumn("change", F.col("price") / F.col("prev_price") - 1)
-    return (p.where(F.col("prev_price").isNotNull() & (F.abs("change") >= threshold))
-            .select("tick_id", "sec_code", "trade_time", "price", "prev_price", "change"))
+    t = (good.where("sec_code is not null and trade_time is not null")
+         .select("tick_id", "sec_code", "trade_time", "price", F.to_date("trade_time").alias("trade_date"), F.hour("trade_time").alias("hour")))
+    hour = Window.partitionBy("sec_code", "trade_date", "hour").orderBy("trade_time", "tick_id")
+    day = Window.partitionBy("sec_code", "trade_date").orderBy("trade_time", "tick_id")
+    change = F.col("price") / F.col("prev_price") - 1
+    kept = (t.withColumns({"prev_price": F.lag("price").over(hour), "next_price": F.lead("price").over(hour)})
+            .where(F.col("prev_price").isNull() | F.col("next_price").isNull() | (F.abs(change) >= threshold)))
+    return (kept.withColumn("prev_price", F.coalesce("prev_price", F.lag("price").over(day)))
+            .where(F.abs(change) >= threshold)
+            .select("tick_id", "sec_code", "trade_time", "price", "prev_price", change.alias("change")))
 
 
 FINE = 10 ** 15  # Parts of a return; whole numbers add up exactly, so a return leaves nothing behind when it ends.

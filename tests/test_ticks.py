@@ -1,6 +1,7 @@
 """Tick jobs against reference statements, plus bound checks of the approximate ones."""
 
 import re
+import tempfile
 
 import numpy as np
 import pytest
@@ -111,3 +112,16 @@ def test_jumps_are_not_paired_with_every_peer(spark, capsys):
     assert rows.tick_id.tolist() == list(range(300, 360)) and (rows.n_peers == 59).all()
     assert np.allclose(rows.mean_ret, 0.1 * np.arange(59, -1, -1) / 59)
     assert (rows.volume_after == 100 * (599 - rows.tick_id - (599 - rows.tick_id) // 60)).all()
+
+
+def test_price_jumps_read_the_ticks_once(spark):
+    """Made-up trades; a price is compared with the trade before it, be it in the same hour or hours earlier."""
+    rows = [(1, "A", "20 09:30:00", 10.0), (2, "A", "20 09:30:00", 10.3), (3, "A", "20 09:59:59", 10.3), (4, "A", "20 13:00:00", 11.0),
+            (5, "A", "20 14:10:00", 11.0), (6, "A", "23 09:30:00", 20.0), (7, "B", "20 13:30:00", 5.0)]
+    good = spark.createDataFrame(rows, "tick_id long, sec_code string, trade_time string, price double").selectExpr(
+        "tick_id", "sec_code", "to_timestamp_ntz('2024-12-' || trade_time) trade_time", "price")
+    path = tempfile.mkdtemp(prefix="ticks-") + "/ticks"
+    good.write.parquet(path)
+    jumps = tk.price_jumps(spark.read.parquet(path))
+    assert sorted((j.tick_id, j.prev_price) for j in jumps.collect()) == [(2, 10.0), (4, 10.3)]
+    assert jumps._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
