@@ -77,14 +77,11 @@ class TickStore:
         return f"{self.root}/_staging/{name}"
 
 
-def _with_stored(good: DataFrame, existing: DataFrame | None) -> DataFrame:
+def _with_stored(good: DataFrame, existing: DataFrame) -> DataFrame:
     """The batch's good ticks beside the stored delivery of the same tick, whatever its trade date.
 
     Ids rise with time, so the ranges of ids per trade date let the scan skip most of the table.
     """
-    if existing is None:
-        return good.withColumns({"stored_recv": F.lit(None).cast("timestamp_ntz"), "stored_date": F.lit(None).cast("date"),
-                                 "stored_code": F.lit(None).cast("string")})
     ranges = good.groupBy("trade_date").agg(F.min("tick_id"), F.max("tick_id")).collect()
     near = F.lit(False)
     for _, low, high in ranges:
@@ -94,7 +91,7 @@ def _with_stored(good: DataFrame, existing: DataFrame | None) -> DataFrame:
     return good.join(stored, "tick_id", "left")
 
 
-def _store_good_ticks(spark: SparkSession, compared: DataFrame, existing: DataFrame | None, store: TickStore) -> None:
+def _store_good_ticks(spark: SparkSession, compared: DataFrame, existing: DataFrame, store: TickStore) -> None:
     """Add the batch's good ticks to the tick table, keeping the earliest delivery per tick_id.
 
     Ticks not yet stored are appended.  A stored tick seen again with an
@@ -145,30 +142,47 @@ def apply_tick_batch(batch: DataFrame, batch_id: int, store: TickStore,
         finish_replacement(spark, store.table(table), store.staging(table))
     (tk.bad_prints(batch).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{store.quarantine}/batch_id={batch_id}"))
-    good = tk.good_ticks(batch).withColumn("trade_date", F.to_date("trade_time")).persist()
+    good = tk.good_ticks(batch).withColumn("trade_date", F.to_date("trade_time"))
     existing = read_optional(spark, store.ticks)
-    compared = _with_stored(good, existing)
-    if existing is not None:  # else it is only a view of the kept good ticks
-        compared = compared.persist()
+    if existing is None:
+        _start_tables(spark, good, store, derived)
+        return
+    good = good.persist()
+    compared = _with_stored(good, existing).persist()
     if not compared.isEmpty():
         affected = _touched(compared, store, batch_id).persist() if derived else None
         _store_good_ticks(spark, compared, existing, store)
         if derived:
             # A micro-batch touches a handful of trade dates; the list prunes partitions.
             dates = [r[0] for r in affected.select("trade_date").distinct().collect()]
-            ticks = (spark.read.parquet(store.ticks).where(F.col("trade_date").isin(dates) & F.col("tick_id").isNotNull())
-                     .join(affected, ["trade_date", "sec_code"], "left_semi")
-                     .select(*TICK_COLUMNS)).persist()
+            ticks = _stored_ticks(spark, store, dates).join(affected, ["trade_date", "sec_code"], "left_semi").select(*TICK_COLUMNS)
             for d in derived:
-                fresh = d.compute(ticks)
-                refresh_keys(spark, store.table(d.name), store.staging(d.name), affected, fresh,
-                             d.key_col, dates)
-            ticks.unpersist()
+                refresh_keys(spark, store.table(d.name), store.staging(d.name), affected, d.compute(ticks), d.key_col, dates)
             affected.unpersist()
     for df in (compared, good):
         df.unpersist()
 
 
+def _stored_ticks(spark: SparkSession, store: TickStore, dates: list) -> DataFrame:
+    return spark.read.parquet(store.ticks).where(F.col("trade_date").isin(dates) & F.col("tick_id").isNotNull())
+
+
+def _start_tables(spark: SparkSession, good: DataFrame, store: TickStore, derived: tuple[Derived, ...]) -> None:
+    """Fill a store without ticks, often with a long backlog: there is nothing to compare, and all securities are touched.
+
+    Ticks are written as they are sorted out, and each derived table reads back only the columns it
+    needs.  After a stop, the replayed batch is compared with what was written, like any later one.
+    """
+    good.write.mode("append").partitionBy("trade_date").parquet(store.ticks)
+    stored = read_optional(spark, store.ticks) if derived else None
+    if stored is None:  # also after a batch without good ticks
+        return
+    dates = [r[0] for r in stored.select("trade_date").distinct().collect()]
+    for d in derived:
+        refresh_keys(spark, store.table(d.name), store.staging(d.name), stored.select("trade_date", "sec_code"),
+                     d.compute(_stored_ticks(spark, store, dates).select(*TICK_COLUMNS)), d.key_col, dates)
+
+
 def run_tick_stream(spark: SparkSession, source: DataFrame, store: TickStore,
                     derived: tuple[Derived, ...] = (), available_now: bool = True):
     """Start (or resume) the stream; with ``available_now`` it stops when caught up."""

@@ -218,3 +218,28 @@ def test_a_backlog_of_many_small_files_is_one_batch(spark):
     assert len([p for p in query.recentProgress if p.numInputRows]) == 1
     good = tk.good_ticks(read_table(spark, base, "ticks"))
     assert _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS) == _rows(good, tk.TICK_COLUMNS)
+
+
+def test_a_first_batch_is_written_without_keeping_copies(spark, deliveries, monkeypatch):
+    """A long backlog would not fit in memory.  The first run stops before the second derived table; the replay completes it."""
+    def refuse(*_):
+        raise AssertionError("kept a copy")
+
+    def stop_at_spikes(spark, target, *rest):
+        if target.endswith("volume_spikes"):
+            raise RuntimeError("stopped")
+        refresh(spark, target, *rest)
+
+    store, derived = st.TickStore(tempfile.mkdtemp(prefix="ticks-store-")), (st.price_jump_table(), st.VOLUME_SPIKES)
+    batch, refresh = spark.read.parquet(deliveries[0]), st.refresh_keys
+    with monkeypatch.context() as patched:
+        for keep in ("persist", "cache"):
+            patched.setattr(type(batch), keep, refuse)
+        patched.setattr(st, "refresh_keys", stop_at_spikes)
+        with pytest.raises(RuntimeError, match="stopped"):
+            st.apply_tick_batch(batch, 0, store, derived)
+    st.apply_tick_batch(batch, 0, store, derived)
+    good = tk.good_ticks(batch)
+    assert _rows(st.read_ticks(spark, store), tk.TICK_COLUMNS) == _rows(good, tk.TICK_COLUMNS)
+    for table, key, expected in [("price_jumps", "tick_id", tk.price_jumps(good)), ("volume_spikes", "sec_code", tk.volume_spikes(good))]:
+        assert _rows(st.read_current(spark, store.table(table), key, expected.columns), expected.columns) == _rows(expected, expected.columns)
