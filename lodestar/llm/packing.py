@@ -9,11 +9,12 @@ steps.  Only documents longer than a sequence are cut, and a few that fill large
 from __future__ import annotations
 
 import json
-import re
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -110,35 +111,76 @@ def _powers_of_two(pieces: list[Piece]) -> list[list[Piece]]:
 class WordTokenizer(dict):
     """Token ids by a tokenizer that drops white space and case; it holds each word's ids for later texts.
 
-    A file of the ``tokenizers`` library describes it.  Strings of special tokens are
-    ordinary text.  ``memory`` bounds the words that are held; it changes the speed only.
+    A file of the ``tokenizers`` library describes it: a pattern splits the text, and byte
+    pairs are merged in each part.  Strings of special tokens are ordinary text.  ``memory``
+    bounds the words that are held; it changes the speed only.
     """
 
-    #: The tokenizer parts letters and digits from signs anyway, so a space between them changes nothing.
-    BEFORE_SIGN = re.compile(rb"[a-z0-9](?=[.,;:!?])")
+    #: White space, lower-case letters and digits, signs that often follow a word, all else.
+    SPACE, LETTER, SIGN, OTHER = range(4)
+    KINDS = np.full(256, OTHER, np.uint8)
+    KINDS[list(b" \t\n\r\x0b\f")] = SPACE
+    KINDS[list(b"abcdefghijklmnopqrstuvwxyz0123456789")] = LETTER
+    KINDS[list(b".,;:!?")] = SIGN
+    LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+    #: ASCII and Latin letters have one form each, so there is nothing to normalise but case.
+    PLAIN = regex.compile("[!-~\xaa-\u024f]+")
+    #: Byte-level tokenizers show bytes that are no visible Latin-1 sign as the characters from 256 on.
+    SHOWN = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
 
     def __init__(self, description: str, memory: int = 1_200_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
-        # A word of lower-case ASCII letters has nothing to normalise or split.
-        plain = json.loads(description) | {"normalizer": None}
-        steps = plain["pre_tokenizer"].get("pretokenizers", [])
-        steps[:] = [step for step in steps if step["type"] != "Split"]
-        self.letters = Tokenizer.from_str(json.dumps(plain))
+        self.model = self.tokenizer.model
+        steps = json.loads(description)["pre_tokenizer"]["pretokenizers"]
+        self.parts = regex.compile(next(step["pattern"]["Regex"] for step in steps if step["type"] == "Split"))
         self.memory = memory
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.memory:
             self.clear()
-        known = self.letters if word.isalpha() else self.tokenizer
-        ids = known.encode(word.decode(), add_special_tokens=False).ids
+        text = word.decode()
+        lower = text.lower()
+        if self.PLAIN.fullmatch(lower):
+            ids = [token.id for part in self.parts.findall(lower)
+                   for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.SHOWN))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, self.BEFORE_SIGN.sub(rb"\g<0> ", text.lower()).split()))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text; a word that is frequent in these texts is looked up once.
+
+        The tokenizer parts letters and digits from signs anyway, so a word may end before a sign.
+        """
+        ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
+        signs = self.LOWER[np.frombuffer(b"".join(texts), np.uint8)]
+        kind = self.KINDS[signs]
+        before = np.empty(len(kind) + 1, np.uint8)
+        before[0], before[1:] = self.SPACE, kind
+        before[ends] = self.SPACE
+        before = before[:-1]
+        visible = kind != self.SPACE
+        first = visible & ((before == self.SPACE) | (before == self.LETTER) & (kind == self.SIGN))
+        signs = signs[visible]
+        offsets = np.append(np.flatnonzero(first[visible]), len(signs)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(signs)]).dictionary_encode()
+        known = [self[word] for word in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        size = np.array([len(ids) // 4 for ids in known], np.int32)
+        word = words.indices.to_numpy()
+        sizes = size[word]
+        stops = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        # The place of each id among those of the different words.
+        place = np.repeat((np.cumsum(size, dtype=np.int32) - size)[word] - stops[:-1], sizes) + np.arange(stops[-1], dtype=np.int32)
+        ids = np.frombuffer(b"".join(known), "<u4")[place].tobytes()
+        cuts = [4 * stop for stop in stops[np.searchsorted(np.flatnonzero(first), ends)].tolist()]
+        return [ids[start:stop] for start, stop in zip([0, *cuts], cuts)]
 
 
 #: Tokenizers by description: a worker keeps its words from task to task.
@@ -176,9 +218,10 @@ def pack_documents(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str
             _TOKENIZERS.clear()
             coder = _TOKENIZERS[description.value] = WordTokenizer(description.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
-                ids = [coder.encode(t) + end for t in utf8(some.column(1))]
+            step = max(1, batch.num_rows * group_bytes // max(batch.nbytes, 1))
+            for at in range(0, batch.num_rows, step):
+                some = batch.slice(at, step)
+                ids = [t + end for t in coder.encode_all(utf8(some.column(1)))]
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, pa.binary())], schema=tokens_arrow)
 
     def place(documents: list[tuple[object, bytes]], first: int) -> tuple[int, pa.RecordBatch]:

@@ -60,6 +60,23 @@ def test_tokenizer_matches_the_library():
         assert np.frombuffer(coder.encode(text.encode()), "<u4").tolist() == ids, text
 
 
+def test_texts_encoded_together_look_up_each_word_once():
+    class Counting(WordTokenizer):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    plain = Tokenizer.from_file(TOKENIZER)
+    coder = Counting(open(TOKENIZER, encoding="utf-8").read())
+    texts = ["", "One word", ".", "\n one WORD. ", "", "word,one!? Éé$$$", " ", ""] * 50
+    found = coder.encode_all([text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain.encode(text).ids for text in texts]
+    assert coder.looked_up <= 7
+    assert coder.encode_all([]) == []
+
+
 def test_documents_with_odd_rows(spark):
     long = "word " * 20_000
     rows = [(1, "one two three", 5), (1, "one two three", 5), (2, None, 5), (3, "", 5), (None, long, 5), (None, None, 5), (4, long, 5)]
