@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators import boosting
 from lodestar.operators.features import FEATURES
 
 SEED = 42
@@ -37,6 +38,13 @@ def fit_direction_gbt(train: DataFrame, max_depth: int = 4, n_rounds: int = 50,
     return Pipeline(stages=[_assembler(features), gbt]).fit(_with_label(train, "label_up"))
 
 
+def fit_direction_gbts(train: DataFrame, depths: list[int], n_rounds: int,
+                       seed: int = SEED, features=FEATURES) -> list[PipelineModel]:
+    """The models of ``fit_direction_gbt`` for several depths, fitted side by side; made for many rounds and rows."""
+    return [PipelineModel([_assembler(features), gbt])
+            for gbt in boosting.classifiers(train, list(features), "label_up", depths, n_rounds, seed)]
+
+
 def fit_direction_mlp(train: DataFrame, hidden=(16, 8), max_iter: int = 200,
                       seed: int = SEED, features=FEATURES) -> PipelineModel:
     """Feed-forward network; features scaled with train-split mean and deviation only."""
@@ -97,19 +105,6 @@ def tree_margins(model: PipelineModel, rows: DataFrame, prefixes: list[int],
     """Boosting margins after the first ``m`` trees for each ``m`` in ``prefixes``.
 
     A boosted model with N rounds contains the models with fewer rounds as its
-    first trees (no subsampling), so one fit scores every round count.  Each
-    tree is applied as its own JVM transformer in one projection chain.
+    first trees (no subsampling), so one fit scores every round count.
     """
-    assembled = model.stages[0].transform(rows)
-    gbt = model.stages[-1]
-    weights = gbt.treeWeights
-    cols = []
-    out = assembled
-    for i, tree in enumerate(gbt.trees[:max(prefixes)]):
-        name = f"_t{i}"
-        out = tree.copy().setPredictionCol(name).transform(out)
-        cols.append(F.col(name) * F.lit(weights[i]))
-    trees = F.array(*cols)
-    margins = [F.aggregate(F.slice(trees, 1, m), F.lit(0.0), lambda acc, x: acc + x)
-               .alias(f"margin_{m}") for m in prefixes]
-    return out.select(*keep, *margins)
+    return boosting.margins(model.stages[-1], rows, model.stages[0].getInputCols(), prefixes, keep)

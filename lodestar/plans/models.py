@@ -246,31 +246,30 @@ def date_ranges(train: DataFrame, n_ranges: int = N_RANGES) -> DataFrame:
 
 
 def hyperparameter_search_table(spark: SparkSession, base_dir: str, out_dir: str,
-                                parallelism: int = 9) -> DataFrame:
+                                parallelism: int = N_RANGES - 1) -> DataFrame:
     rows = split_table(spark, base_dir)
     train = cut_lineage(date_ranges(rows.where(F.col("split") == "train")))
     starts = dict(train.groupBy("date_range").agg(F.min("trade_date")).collect())
     max_rounds = max(GRID_ROUNDS)
 
-    def fold_scores(task):
-        depth, k = task
+    def fold_scores(k):
         start = starts[k + 1]
         fit_rows = train.where((F.col("date_range") <= k) & (F.col("label_date") < F.lit(start)))
         valid = train.where(F.col("date_range") == k + 1)
-        model = ml.fit_direction_gbt(fit_rows, max_depth=depth, n_rounds=max_rounds)
-        margins = ml.tree_margins(model, valid, list(GRID_ROUNDS)).withColumn(
-            "label", F.col("label_up").cast("double")).cache()
-        # An evaluator of its own for each score: folds run at the same time.
-        out = {(depth, r, k): BinaryClassificationEvaluator(
-                   rawPredictionCol=f"margin_{r}", labelCol="label", metricName="areaUnderROC").evaluate(margins)
-               for r in GRID_ROUNDS}
-        margins.unpersist()
+        out = {}
+        for depth, model in zip(GRID_DEPTHS, ml.fit_direction_gbts(fit_rows, list(GRID_DEPTHS), max_rounds)):
+            margins = ml.tree_margins(model, valid, list(GRID_ROUNDS)).withColumn(
+                "label", F.col("label_up").cast("double")).cache()
+            # An evaluator of its own for each score: folds run at the same time.
+            for r in GRID_ROUNDS:
+                out[(depth, r, k)] = BinaryClassificationEvaluator(
+                    rawPredictionCol=f"margin_{r}", labelCol="label", metricName="areaUnderROC").evaluate(margins)
+            margins.unpersist()
         return out
 
-    tasks = [(d, k) for d in GRID_DEPTHS for k in range(1, N_RANGES)]
     scores: dict = {}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for part in pool.map(fold_scores, tasks):
+        for part in pool.map(fold_scores, range(1, N_RANGES)):
             scores.update(part)
     grid = [(d, r, sum(scores[(d, r, k)] for k in range(1, N_RANGES)) / (N_RANGES - 1))
             for d in GRID_DEPTHS for r in GRID_ROUNDS]
@@ -278,8 +277,7 @@ def hyperparameter_search_table(spark: SparkSession, base_dir: str, out_dir: str
     table = [(d, r, a, (d, r) == best[:2]) for d, r, a in grid]
     result = spark.createDataFrame(table, "max_depth int, n_rounds int, mean_auc double, chosen boolean")
     result.write.mode("overwrite").parquet(f"{out_dir}/grid")
-    final = ml.fit_direction_gbt(rows.where(F.col("split") == "train"), max_depth=best[0],
-                                 n_rounds=best[1])
+    final, = ml.fit_direction_gbts(rows.where(F.col("split") == "train"), [best[0]], best[1])
     final.write().overwrite().save(f"{out_dir}/model")
     return spark.read.parquet(f"{out_dir}/grid")
 

@@ -5,9 +5,11 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from lodestar.operators import boosting
 from lodestar.operators import features as ft
 from lodestar.operators import models as ml
 from lodestar.plans import research
@@ -88,6 +90,37 @@ def test_tree_prefix_margins_match_full_model(planted):
     assert np.allclose(merged["margin_5"], merged["m5"], rtol=1e-9, atol=1e-12)
 
 
+def test_models_fitted_side_by_side_are_those_fitted_alone(planted, tmp_path):
+    train, test = planted.where("split = 'train'"), planted.where("split = 'test'")
+    for depth, model in zip((2, 5), ml.fit_direction_gbts(train, [2, 5], 6)):
+        model.save(f"{tmp_path}/{depth}")
+        kept = PipelineModel.load(f"{tmp_path}/{depth}")
+        alone = ml.fit_direction_gbt(train, max_depth=depth, n_rounds=6)
+        found, expected = (ml.score_direction(m, test).orderBy("sec_code", "trade_date").toPandas() for m in (kept, alone))
+        assert np.allclose(found.prob_up, expected.prob_up, rtol=1e-12)
+        assert np.allclose(kept.stages[-1].featureImportances.toArray(), alone.stages[-1].featureImportances.toArray())
+        assert kept.stages[-1].treeWeights == alone.stages[-1].treeWeights
+
+
+def test_models_of_several_depths_share_the_passes_over_the_rows(spark, planted):
+    sc = spark.sparkContext
+    sc.setJobGroup("side-by-side", "fit three models")
+    boosting.fit_trees(planted.where("split = 'train'"), ft.FEATURES, "label_up", [2, 3, 4], 5, ml.SEED)
+    sc.setJobGroup("other", "")
+    assert len(sc.statusTracker().getJobIdsForGroup("side-by-side")) <= 5 * 4 + 5  # a job a level, and the thresholds
+
+
+def test_thresholds_from_a_sample_are_those_of_the_model_fitted_alone(spark):
+    # Made-up rows, more than the thresholds are taken from; half of one feature is zero, one is constant.
+    rows = spark.range(0, 25_000, 1, 3).select(
+        F.rand(1).alias("a"), F.greatest(F.randn(2), F.lit(0.0)).alias("b"), F.lit(2.0).alias("c"), F.rand(4).alias("noise"))
+    rows = rows.withColumn("label_up", (F.col("a") + F.col("b") + F.col("noise") > 1.4).cast("int")).cache()
+    found, = ml.fit_direction_gbts(rows, [4], 3, features=["a", "b", "c"])
+    alone = ml.fit_direction_gbt(rows, 4, 3, features=["a", "b", "c"])
+    a, b = ([r[0] for r in m.transform(rows).select(vector_to_array("probability")[1]).collect()] for m in (found, alone))
+    assert np.allclose(a, b, rtol=1e-12)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_split_laws(spark, scale):
     panel = research.daily_panel(spark, data_dir(scale)).cache()
